@@ -70,18 +70,20 @@ def batch_word_counts(records: DataFrame, languages: list[str] | DataFrame = TRA
             .agg(F.count(F.lit(1)).alias("word_count")))
 
 
-WORD_ORDER = [F.col("word_count").desc(), F.col("word").asc()]
+def word_order() -> list:
+    """Most frequent first, ties by word in binary order."""
+    return [F.col("word_count").desc(), F.col("word").asc()]
 
 
 def top_words(word_counts: DataFrame, k: int = TOP_WORDS, by: tuple[str, ...] = ("language",)) -> DataFrame:
     """The k most frequent words per group, ties by word in binary order."""
-    ranked = top_k(word_counts, list(by), WORD_ORDER, k)
+    ranked = top_k(word_counts, list(by), word_order(), k)
     return ranked.select(*by, F.col("rank").cast("int").alias("rank"), "word", "word_count")
 
 
 def rank_words(word_counts: DataFrame) -> DataFrame:
     """Rank a language's whole vocabulary, spread over range partitions."""
-    ranked = rank_within(word_counts, ["language"], WORD_ORDER)
+    ranked = rank_within(word_counts, ["language"], word_order())
     return ranked.select("language", "rank", "word", "word_count")
 
 
