@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repotide.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
@@ -32,11 +34,13 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column],
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(c) for c in group_cols] + list(order)
     ranged = (df.repartitionByRange(n, *sort_cols)
-              .sortWithinPartitions(*sort_cols)
               .withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order)
-    local = ranged.withColumn("_local", F.row_number().over(local_w))
-    sizes = ranged.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    # Range bounds come from a sample, so partition ids are only stable within
+    # one evaluation; a reliable checkpoint pins them for both uses below.
+    ensure_checkpoint_dir(spark)
+    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint(eager=True)
+    sizes = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
     before = (Window.partitionBy(*group_cols).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_part", *group_cols,
