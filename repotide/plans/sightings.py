@@ -247,3 +247,35 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     # Seven rows: a single ordered file is the point of this output.
     summary.orderBy("line_no").coalesce(1).select("line").write.text(path)
     return summary
+
+
+# ---- approximate figures ------------------------------------------------------
+
+def approx_distinct_repos(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct repositories per language, estimated; exact where small."""
+    from repotide.operators.approx import approx_distinct
+
+    s = rec.drop_null_language(_sightings(spark, folder).select("language", "full_name"))
+    return approx_distinct(s, ["language"], "full_name").withColumnRenamed("approx", "approx_repos")
+
+
+def approx_distinct_repos_per_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct repositories per (batch, language), estimated from one sketch per group."""
+    from repotide.operators.approx import approx_distinct
+
+    s = metrics.with_batches(rec.drop_null_language(
+        _sightings(spark, folder).select("observed_at", "language", "full_name")))
+    return approx_distinct(s, ["batch_end", "language"], "full_name", exact_below=None) \
+        .withColumnRenamed("approx", "approx_repos")
+
+
+def approx_star_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from repotide.operators.approx import approx_quantiles
+
+    return approx_quantiles(_records(spark, folder), ["language"], "stars", {"p50": 0.5, "p90": 0.9})
+
+
+def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
+    from repotide.operators.approx import heavy_hitters
+
+    return heavy_hitters(wd.words(_records(spark, folder)), phi)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from repotide.session import ship_by_value
+
 
 def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str]):
     cols = list(dict.fromkeys([*pref_cols, *value_cols]))
@@ -55,11 +57,7 @@ def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str]):
 
 def _ship_by_value() -> None:
     """Serialize this module's state function by value, so executors need not install the package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_by_value(__name__)
 
 
 def first_sighting_changes(stream: DataFrame, epoch_col: str, name_col: str, pref_cols: list[str],
