@@ -244,9 +244,11 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     records = _records(spark, folder)
     summary = panels.run_summary(records, wd.top_words(wd.running_word_counts(records)))
     path = new_work_dir(spark, "run_summary")
-    # Seven rows: a single ordered file is the point of this output.
-    summary.orderBy("line_no").coalesce(1).select("line").write.text(path)
-    return summary
+    summary.write.parquet(f"{path}/table")
+    written = spark.read.schema("line_no int, line string").parquet(f"{path}/table")
+    # Seven rows: a single ordered text file is the point of this output.
+    written.orderBy("line_no").coalesce(1).select("line").write.text(f"{path}/text")
+    return written
 
 
 # ---- approximate figures ------------------------------------------------------
