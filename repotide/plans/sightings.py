@@ -281,3 +281,20 @@ def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> Dat
     from repotide.operators.approx import heavy_hitters
 
     return heavy_hitters(wd.words(_records(spark, folder)), phi)
+
+
+def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,
+                      block: int | None = None) -> DataFrame:
+    """Each tracked language's running top k words after every batch, idle batches included."""
+    from repotide.operators.history import running_top_k
+
+    records = metrics.with_batches(_records(spark, folder))
+    bi = (F.unix_seconds("batch_end") / 60).cast("bigint")
+    span = records.agg(F.min(bi), F.max(bi)).first()
+    if span[0] is None:
+        return spark.createDataFrame([], "batch_end timestamp, language string, rank int, word string, word_count bigint")
+    inc = (wd.words(records, keep=("batch_end",))
+           .select(F.col("language").alias("g"), bi.alias("bi"), "word", F.lit(1).cast("bigint").alias("n")))
+    top = running_top_k(inc, int(span[0]), int(span[1]), k, **({"block": block} if block else {}))
+    return top.select(F.timestamp_seconds(F.col("bi") * 60).alias("batch_end"), F.col("g").alias("language"),
+                      "rank", "word", "word_count")

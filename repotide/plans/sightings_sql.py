@@ -225,3 +225,13 @@ SELECT i + 2, label || ':' || CAST(coalesce(n, 0) AS VARCHAR) || ':' ||
 FROM langs LEFT JOIN stats USING (language)
 UNION ALL
 SELECT i + 5, label || ':' || coalesce(p, '') FROM langs LEFT JOIN pairs USING (language)""")
+
+TOP_WORDS_HISTORY_SQL = _with("""
+, span AS (SELECT min(batch_end) AS f, max(batch_end) AS l FROM batched),
+grid AS (SELECT unnest(generate_series(f, l, INTERVAL 60 SECOND)) AS batch_end FROM span),
+per_batch AS (SELECT language, batch_end, word, count(*) AS n FROM words GROUP BY ALL),
+cum AS (SELECT g.batch_end, w.language, w.word, sum(w.n)::BIGINT AS word_count
+        FROM grid g JOIN per_batch w ON w.batch_end <= g.batch_end GROUP BY ALL)
+SELECT batch_end, language, CAST(rank AS INTEGER) AS rank, word, word_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch_end, language ORDER BY word_count DESC, word) AS rank FROM cum)
+WHERE rank <= 10""")

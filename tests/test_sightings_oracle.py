@@ -48,6 +48,7 @@ CASES = {
     "recent_per_language": (job.recent_per_language, sql.RECENT_PER_LANGUAGE_SQL),
     "line_sink": (job.line_sink, sql.LINE_SINK_SQL),
     "run_summary": (job.run_summary, sql.RUN_SUMMARY_SQL),
+    "top_words_history": (job.top_words_history, sql.TOP_WORDS_HISTORY_SQL),
 }
 
 
@@ -60,3 +61,10 @@ def test_matches_duckdb(spark, name, scale):
     want = duck_rows(duck(folder), statement, cols)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("block", [1, 4])
+def test_top_words_history_across_blocks(spark, block):
+    folder = scale_folder("sf0.01")
+    cols, got = spark_rows(job.top_words_history(spark, folder, block=block))
+    assert got == duck_rows(duck(folder), sql.TOP_WORDS_HISTORY_SQL, cols)
