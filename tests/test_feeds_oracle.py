@@ -19,6 +19,7 @@ CASES = {
     "quarantine_bad_lines": (lines.quarantine_bad_lines, lines_sql.QUARANTINE_BAD_LINES_SQL),
     "line_running_counts": (lines.line_running_counts, lines_sql.LINE_RUNNING_COUNTS_SQL),
     "line_top_words": (lines.line_top_words, lines_sql.LINE_TOP_WORDS_SQL),
+    "dashboard_batch_panels": (lines.dashboard_batch_panels, lines_sql.DASHBOARD_BATCH_PANELS_SQL),
     "latest_snapshot": (posts.latest_snapshot, posts_sql.LATEST_SNAPSHOT_SQL),
     "panel_staleness": (posts.panel_staleness, posts_sql.PANEL_STALENESS_SQL),
 }
