@@ -79,13 +79,28 @@ def epoch_dedup(sightings: DataFrame, polls_per_epoch: int | None = POLLS_PER_EP
     return first_sightings(drop_null_language(sightings), polls_per_epoch)
 
 
+# Columns the first-sighting rule itself reads.
+DEDUP_COLUMNS = ["seq", "poll_id", "full_name", "language", "pushed_at"]
+
+
 def clean_records(kept: DataFrame) -> DataFrame:
-    """Apply the wire cleaning to kept sightings and return the record columns."""
-    return kept.withColumn("description", wire_description("description")).select(*RECORD_COLUMNS)
+    """Apply the wire cleaning to kept sightings and return the record columns present."""
+    if "description" in kept.columns:
+        kept = kept.withColumn("description", wire_description("description"))
+    return kept.select(*[c for c in RECORD_COLUMNS if c in kept.columns])
 
 
-def sightings_to_records(sightings: DataFrame, polls_per_epoch: int | None = POLLS_PER_EPOCH) -> DataFrame:
-    """Raw sightings to records: drop null language, epoch dedup, clean descriptions."""
+def sightings_to_records(sightings: DataFrame, polls_per_epoch: int | None = POLLS_PER_EPOCH,
+                         columns: list[str] | None = None) -> DataFrame:
+    """Raw sightings to records: drop null language, epoch dedup, clean descriptions.
+
+    `columns` limits the record columns carried through the dedup shuffle (the
+    rule's own columns are always read), so a job that needs only languages
+    does not read or shuffle descriptions.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys([*DEDUP_COLUMNS, *columns]))
+        sightings = sightings.select(*[c for c in RECORD_COLUMNS if c in keep])
     return clean_records(epoch_dedup(sightings, polls_per_epoch))
 
 

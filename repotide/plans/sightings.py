@@ -18,8 +18,9 @@ def _sightings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "repo_sightings")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return rec.sightings_to_records(_sightings(spark, folder))
+def _records(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Records of the sightings in `folder`, carrying only `columns` (all when none are named)."""
+    return rec.sightings_to_records(_sightings(spark, folder), columns=list(columns) or None)
 
 
 def _tracked(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,58 +69,58 @@ def default_description(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.tokenize(_records(spark, folder)).select(
+    return wd.tokenize(_records(spark, folder, "description")).select(
         "seq", F.col("token_pos").cast("int"), "token")
 
 
 def drop_empty_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.drop_empty_tokens(wd.tokenize(_records(spark, folder))).select(
+    return wd.drop_empty_tokens(wd.tokenize(_records(spark, folder, "description"))).select(
         "seq", F.col("token_pos").cast("int"), "word")
 
 
 def filter_languages(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.filter_languages(_records(spark, folder), _tracked(spark, folder)).select("seq", "language")
+    return wd.filter_languages(_records(spark, folder, "language"), _tracked(spark, folder)).select("seq", "language")
 
 
 def drop_blank_description(spark: SparkSession, folder: str) -> DataFrame:
-    kept = wd.drop_blank_description(wd.filter_languages(_records(spark, folder), _tracked(spark, folder)))
+    kept = wd.drop_blank_description(wd.filter_languages(_records(spark, folder, "description"), _tracked(spark, folder)))
     return kept.select("seq", "language", "description")
 
 
 def language_label(spark: SparkSession, folder: str) -> DataFrame:
-    langs = _records(spark, folder).select("language").distinct()
+    langs = _records(spark, folder, "language").select("language").distinct()
     return attach_label(langs, read_table(spark, folder, "query_languages")).select("language", "label")
 
 
 def tumbling_batches(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
-    return metrics.with_batches(_records(spark, folder), seconds).select("seq", "batch_start", "batch_end")
+    return metrics.with_batches(_records(spark, folder, "observed_at"), seconds).select("seq", "batch_start", "batch_end")
 
 
 def batch_time_label(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
-    ends = metrics.with_batches(_records(spark, folder).select("observed_at"), seconds).select("batch_end").distinct()
+    ends = metrics.with_batches(_records(spark, folder, "observed_at").select("observed_at"), seconds).select("batch_end").distinct()
     return ends.select("batch_end", time_of_day_label("batch_end").alias("label"))
 
 
 # ---- batch and running figures ---------------------------------------------
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.batch_counts(_records(spark, folder))
+    return metrics.batch_counts(_records(spark, folder, "observed_at", "stars"))
 
 
 def batch_complement(spark: SparkSession, folder: str, capacity: int = metrics.CAPACITY) -> DataFrame:
-    return metrics.batch_complement(_records(spark, folder), capacity)
+    return metrics.batch_complement(_records(spark, folder, "observed_at", "stars"), capacity)
 
 
 def batch_avg_stars(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.batch_avg_stars(_records(spark, folder))
+    return metrics.batch_avg_stars(_records(spark, folder, "observed_at", "stars"))
 
 
 def running_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.running_counts(_records(spark, folder))
+    return metrics.running_counts(_records(spark, folder, "language"))
 
 
 def running_avg_stars(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.running_avg_stars(_records(spark, folder))
+    return metrics.running_avg_stars(_records(spark, folder, "stars"))
 
 
 def recently_pushed_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +128,7 @@ def recently_pushed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_state_history(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.running_state_history(_records(spark, folder))
+    return metrics.running_state_history(_records(spark, folder, "observed_at", "stars"))
 
 
 def all_time_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +137,7 @@ def all_time_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_language_metrics(spark: SparkSession, folder: str, capacity: int = metrics.CAPACITY) -> DataFrame:
-    stats = metrics.batch_stats(_records(spark, folder))
+    stats = metrics.batch_stats(_records(spark, folder, "observed_at", "stars"))
     pushed = metrics.recently_pushed_counts(_sightings(spark, folder))
     return panels.batch_language_metrics(stats, pushed, capacity)
 
@@ -144,56 +145,56 @@ def batch_language_metrics(spark: SparkSession, folder: str, capacity: int = met
 # ---- words --------------------------------------------------------------------
 
 def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.running_word_counts(_records(spark, folder))
+    return wd.running_word_counts(_records(spark, folder, "description"))
 
 
 def batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.batch_word_counts(_records(spark, folder))
+    return wd.batch_word_counts(_records(spark, folder, "observed_at", "description"))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS) -> DataFrame:
-    return wd.top_words(wd.running_word_counts(_records(spark, folder)), k)
+    return wd.top_words(wd.running_word_counts(_records(spark, folder, "description")), k)
 
 
 def rank_words(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.rank_words(wd.running_word_counts(_records(spark, folder)))
+    return wd.rank_words(wd.running_word_counts(_records(spark, folder, "description")))
 
 
 def top_words_per_batch(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS) -> DataFrame:
-    counts = wd.batch_word_counts(_records(spark, folder))
+    counts = wd.batch_word_counts(_records(spark, folder, "observed_at", "description"))
     return wd.top_words(counts, k, by=("batch_end", "language"))
 
 
 def word_count_map(spark: SparkSession, folder: str) -> DataFrame:
-    return wd.word_count_map(wd.top_words(wd.running_word_counts(_records(spark, folder))))
+    return wd.word_count_map(wd.top_words(wd.running_word_counts(_records(spark, folder, "description"))))
 
 
 # ---- panels -------------------------------------------------------------------
 
 def totals_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return panels.totals_wide(metrics.running_counts(_records(spark, folder)))
+    return panels.totals_wide(metrics.running_counts(_records(spark, folder, "language")))
 
 
 def fill_missing_languages(spark: SparkSession, folder: str) -> DataFrame:
-    return panels.fill_missing_languages(metrics.running_counts(_records(spark, folder)),
+    return panels.fill_missing_languages(metrics.running_counts(_records(spark, folder, "language")),
                                          read_table(spark, folder, "query_languages"))
 
 
 def star_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return panels.star_panel(metrics.running_avg_stars(_records(spark, folder)),
+    return panels.star_panel(metrics.running_avg_stars(_records(spark, folder, "stars")),
                              read_table(spark, folder, "query_languages"))
 
 
 def trailing_history(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
-    return panels.trailing_history(metrics.batch_complement(_records(spark, folder)), n)
+    return panels.trailing_history(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), n)
 
 
 def history_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return panels.history_wide(metrics.batch_complement(_records(spark, folder)))
+    return panels.history_wide(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")))
 
 
 def q2_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
-    series = metrics.batch_complement(_records(spark, folder))
+    series = metrics.batch_complement(_records(spark, folder, "observed_at", "stars"))
     return panels.history_wide(panels.trailing_history(series, n))
 
 
@@ -203,7 +204,7 @@ def pushed_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTO
 
 
 def order_by_count(spark: SparkSession, folder: str) -> DataFrame:
-    return panels.order_by_count(metrics.running_counts(_records(spark, folder)))
+    return panels.order_by_count(metrics.running_counts(_records(spark, folder, "language")))
 
 
 def recent_per_language(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
@@ -274,13 +275,13 @@ def approx_distinct_repos_per_batch(spark: SparkSession, folder: str) -> DataFra
 def approx_star_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     from repotide.operators.approx import approx_quantiles
 
-    return approx_quantiles(_records(spark, folder), ["language"], "stars", {"p50": 0.5, "p90": 0.9})
+    return approx_quantiles(_records(spark, folder, "stars"), ["language"], "stars", {"p50": 0.5, "p90": 0.9})
 
 
 def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     from repotide.operators.approx import heavy_hitters
 
-    return heavy_hitters(wd.words(_records(spark, folder)), phi)
+    return heavy_hitters(wd.words(_records(spark, folder, "description")), phi)
 
 
 def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,
@@ -288,7 +289,7 @@ def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,
     """Each tracked language's running top k words after every batch, idle batches included."""
     from repotide.operators.history import running_top_k
 
-    records = metrics.with_batches(_records(spark, folder))
+    records = metrics.with_batches(_records(spark, folder, "observed_at", "description"))
     bi = (F.unix_seconds("batch_end") / 60).cast("bigint")
     span = records.agg(F.min(bi), F.max(bi)).first()
     if span[0] is None:
