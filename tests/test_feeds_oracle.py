@@ -34,3 +34,15 @@ def test_matches_duckdb(spark, name, scale):
     want = duck_rows(duck(folder), statement, cols)
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("block_polls", [1, 2, 3])
+def test_carry_forward_across_scan_blocks(spark, block_polls):
+    from repotide.sources import responses as rs
+    from repotide.sources.tables import read_table
+
+    folder = scale_folder("odd")
+    items = rs.carry_forward_items(read_table(spark, folder, "search_responses"), block_polls)
+    df = items.select("response_id", "item_index", "poll_id", "query_language", "source_response_id", "full_name")
+    cols, got = spark_rows(df)
+    assert got == duck_rows(duck(folder), responses_sql.CARRY_FORWARD_PAGES_SQL, cols)

@@ -68,3 +68,17 @@ def test_top_words_history_across_blocks(spark, block):
     folder = scale_folder("sf0.01")
     cols, got = spark_rows(job.top_words_history(spark, folder, block=block))
     assert got == duck_rows(duck(folder), sql.TOP_WORDS_HISTORY_SQL, cols)
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 32])
+def test_rank_words_any_partitioning(spark, partitions):
+    from pyspark.sql import functions as F
+
+    from repotide.operators.ranking import rank_within
+    from repotide.operators.words import running_word_counts, word_order
+
+    folder = scale_folder("odd")
+    counts = running_word_counts(job._records(spark, folder, "description"))
+    ranked = rank_within(counts, ["language"], word_order(), partitions=partitions)
+    cols, got = spark_rows(ranked.select("language", F.col("rank").cast("int"), "word", "word_count"))
+    assert got == duck_rows(duck(folder), sql.RANK_WORDS_SQL, cols)
