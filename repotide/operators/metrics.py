@@ -71,23 +71,26 @@ def recently_pushed_counts(sightings: DataFrame, seconds: int = BATCH_SECONDS) -
             .agg(F.count(F.lit(1)).alias("pushed_count")))
 
 
-def running_state_history(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+def running_state_history(records: DataFrame, seconds: int = BATCH_SECONDS,
+                          block_batches: int = 1440) -> DataFrame:
     """Every language's running total after each batch, idle batches included.
 
-    The input is first reduced to one row per (language, batch); each
-    language's minute grid from its first batch to the last batch of the run
-    is generated with `sequence`, and the running sum is taken per language.
+    The input is first reduced to one row per (language, batch). Each
+    language's batch grid, from its first batch to the last batch of the run,
+    is generated block by block, and the running sum is a blocked prefix sum,
+    so neither step puts a language's whole run in one task.
     """
+    from repotide.operators.scan import minute_grid, running_sum
+
     counts = batch_counts(records, seconds)
     # One row per language (a small domain), so the run-wide maximum can be
     # taken with an unpartitioned window over it.
     spans = (counts.groupBy("language")
              .agg(F.min("batch_end").alias("first_end"), F.max("batch_end").alias("lang_last"))
              .withColumn("last_end", F.max("lang_last").over(Window.partitionBy())))
-    grid = spans.select("language", F.explode(F.sequence(
-        "first_end", "last_end", F.expr(f"make_dt_interval(0, 0, 0, {seconds})"))).alias("batch_end"))
-    w = (Window.partitionBy("language").orderBy("batch_end")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (grid.join(counts, ["language", "batch_end"], "left")
-            .select("batch_end", "language",
-                    F.sum(F.coalesce("repo_count", F.lit(0))).over(w).cast("bigint").alias("repo_count")))
+    grid = minute_grid(spans, ["language"], "first_end", "last_end", seconds, block_batches)
+    width = seconds * block_batches
+    filled = grid.join(counts, ["language", "batch_end"], "left")
+    summed = running_sum(filled, ["language"], "batch_end", F.coalesce("repo_count", F.lit(0)),
+                         F.floor(F.unix_seconds("batch_end") / width), "running")
+    return summed.select("batch_end", "language", F.col("running").cast("bigint").alias("repo_count"))

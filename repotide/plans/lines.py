@@ -79,12 +79,14 @@ def dashboard_batch_panels(spark: SparkSession, folder: str, capacity: int = met
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"))
     per_batch = Window.partitionBy("batch_end")
 
-    firsts = stats.groupBy("language").agg(F.min("batch_end").alias("first_end"))
-    grid = firsts.select("language", F.explode(F.sequence(
-        "first_end", F.timestamp_seconds(F.lit(last_bi * 60)), F.expr("INTERVAL 60 SECONDS"))).alias("batch_end"))
-    running = Window.partitionBy("language").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, 0)
-    totals = (grid.join(stats, ["language", "batch_end"], "left")
-              .withColumn("count", F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint")))
+    from repotide.operators.scan import minute_grid, running_sum
+
+    spans = (stats.groupBy("language").agg(F.min("batch_end").alias("first_end"))
+             .withColumn("last_end", F.timestamp_seconds(F.lit(last_bi * 60))))
+    grid = minute_grid(spans, ["language"], "first_end", "last_end", 60, 1440)
+    totals = running_sum(grid.join(stats, ["language", "batch_end"], "left"), ["language"], "batch_end",
+                         F.coalesce("n", F.lit(0)), F.floor(F.unix_seconds("batch_end") / (60 * 1440)), "count") \
+        .withColumn("count", F.col("count").cast("bigint"))
     data = totals.select(
         "batch_end", F.lit("data").alias("panel"),
         F.row_number().over(per_batch.orderBy("count", "language")).cast("int").alias("position"),

@@ -82,3 +82,13 @@ def test_rank_words_any_partitioning(spark, partitions):
     ranked = rank_within(counts, ["language"], word_order(), partitions=partitions)
     cols, got = spark_rows(ranked.select("language", F.col("rank").cast("int"), "word", "word_count"))
     assert got == duck_rows(duck(folder), sql.RANK_WORDS_SQL, cols)
+
+
+@pytest.mark.parametrize("block_batches", [1, 7])
+def test_state_history_across_blocks(spark, block_batches):
+    from repotide.operators.metrics import running_state_history
+
+    folder = scale_folder("odd")
+    records = job._records(spark, folder, "observed_at", "stars")
+    cols, got = spark_rows(running_state_history(records, block_batches=block_batches))
+    assert got == duck_rows(duck(folder), sql.RUNNING_STATE_HISTORY_SQL, cols)
