@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repotide.operators import panels
 from repotide.session import new_work_dir
 from repotide.streaming import lines_stream, records_stream, sightings_streams
-from repotide.streaming.common import latest_batch, read_batches
+from repotide.streaming.common import SNAPSHOT_EVERY, latest_batch, read_batches
 
 
 def records_from_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -44,35 +44,35 @@ def stream_search_responses(spark: SparkSession, folder: str, root: str | None =
 
 
 def stream_running_counts(spark: SparkSession, folder: str, root: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     root = root or new_work_dir(spark, "stream_totals")
     records_stream.run_records_stream(spark, folder, root, outputs=("totals",),
-                                      max_files_per_trigger=max_files_per_trigger)
+                                      max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
     return records_stream.running_totals(spark, root)
 
 
 def checkpointed_totals(spark: SparkSession, folder: str, root: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Running totals kept across stops: rerun with the same `root` to resume."""
     return stream_running_counts(spark, folder, root or new_work_dir(spark, "checkpointed_totals"),
-                                 max_files_per_trigger)
+                                 max_files_per_trigger, snapshot_every)
 
 
 def stream_top_words(spark: SparkSession, folder: str, root: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     root = root or new_work_dir(spark, "stream_top_words")
     records_stream.run_records_stream(spark, folder, root, outputs=("words", "top"),
-                                      max_files_per_trigger=max_files_per_trigger)
+                                      max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
     top = read_batches(spark, root, "top", "language string, rank int, word string, word_count bigint")
     last = top.agg(F.max("batch_id")).first()[0]
     return top.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None, capacity: int = 150) -> DataFrame:
+                         max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY, capacity: int = 150) -> DataFrame:
     root = root or new_work_dir(spark, "stream_batch_metrics")
     records_stream.run_records_stream(spark, folder, root, outputs=("batches",),
-                                      max_files_per_trigger=max_files_per_trigger)
+                                      max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
     b = records_stream.batch_figures(spark, root)
     return b.select("batch_end", "language", "repo_count",
                     (F.lit(capacity) - F.col("repo_count")).cast("bigint").alias("complement"),
@@ -80,9 +80,10 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
 
 
 def publish_batches(spark: SparkSession, folder: str, root: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     root = root or new_work_dir(spark, "publish")
-    records_stream.run_records_stream(spark, folder, root, max_files_per_trigger=max_files_per_trigger)
+    records_stream.run_records_stream(spark, folder, root, max_files_per_trigger=max_files_per_trigger,
+                                      snapshot_every=snapshot_every)
     snaps = read_batches(spark, root, "snapshots", "panel string, payload string")
     return latest_batch(snaps, ["panel"]).select("panel", F.col("batch_id").cast("bigint"), "payload")
 
@@ -128,9 +129,9 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_stream_job(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
     """Run the analysis stream; return each panel's latest published snapshot."""
     root = root or new_work_dir(spark, "dashboard")
-    lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger)
+    lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger, snapshot_every=snapshot_every)
     snaps = read_batches(spark, root, "snapshots", lines_stream.PANEL_SCHEMA)
     return latest_batch(snaps, ["panel"]).drop("batch_id")

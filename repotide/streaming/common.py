@@ -53,3 +53,56 @@ def latest_batch(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of the highest batch_id per key group (the current snapshot)."""
     newest = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return df.join(newest, [*keys, "batch_id"], "left_semi")
+
+
+# Micro-batches between snapshots of a running table.
+SNAPSHOT_EVERY = 32
+
+
+def _snapshot_ids(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Batch ids covered by the snapshots of `table` written so far."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}_snapshots")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name[len("upto="):]))
+    return sorted(ids)
+
+
+def running_table(spark: SparkSession, root: str, table: str, keys: list[str], values: list[str],
+                  schema: str, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame:
+    """Running sums of `values` per `keys`: the newest snapshot plus later batch deltas.
+
+    Reads only delta folders newer than the snapshot (partition pruning on
+    batch_id), so the cost of a read stays bounded as the run grows.
+    """
+    snaps = [s for s in _snapshot_ids(spark, root, table)
+             if (upto is None or s <= upto) and (snapshot_before is None or s < snapshot_before)]
+    deltas = read_batches(spark, root, table, schema)
+    if upto is not None:
+        deltas = deltas.where(F.col("batch_id") <= upto)
+    parts = deltas.drop("batch_id")
+    if snaps:
+        base = spark.read.schema(schema).parquet(f"{root}/{table}_snapshots/upto={snaps[-1]}")
+        parts = base.unionByName(deltas.where(F.col("batch_id") > snaps[-1]).drop("batch_id"))
+    return parts.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+
+
+def maybe_snapshot(spark: SparkSession, root: str, table: str, keys: list[str], values: list[str],
+                   schema: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
+    """Write the running table as of `batch_id` when the newest snapshot is `every` batches old.
+
+    A retried batch rewrites its own snapshot from the snapshot before it, so
+    the result is the same however often the batch runs.
+    """
+    snaps = [s for s in _snapshot_ids(spark, root, table) if s < batch_id]
+    last = snaps[-1] if snaps else -1
+    if batch_id - last < every:
+        return
+    current = running_table(spark, root, table, keys, values, schema, upto=batch_id, snapshot_before=batch_id)
+    current.write.mode("overwrite").parquet(f"{root}/{table}_snapshots/upto={batch_id}")

@@ -23,7 +23,8 @@ from repotide.operators import panels
 from repotide.operators import words as wd
 from repotide.sources import responses as rs
 from repotide.sources.tables import read_stream_table
-from repotide.streaming.common import for_each_nonempty, read_batches, run_available, write_batch
+from repotide.streaming.common import (for_each_nonempty, maybe_snapshot, read_batches, run_available,
+                                       SNAPSHOT_EVERY, running_table, write_batch)
 from repotide.streaming.dedup import first_sighting_changes
 
 RECORD_VALUES = ["seq", "poll_id", "observed_us", "full_name", "language", "stars", "description", "pushed_us"]
@@ -83,25 +84,51 @@ def _deltas(changes: DataFrame, root: str, batch_id: int, outputs: tuple[str, ..
         write_batch(b, root, "batches", batch_id)
 
 
+TOTALS_SCHEMA = "language string, n bigint"
+WORDS_SCHEMA = "language string, word string, n bigint"
+BATCHES_SCHEMA = "batch_end timestamp, language string, n bigint, star_sum bigint"
+# Running tables kept by the stream: name, keys, summed values, schema.
+RUNNING_TABLES = {
+    "totals": (["language"], ["n"], TOTALS_SCHEMA),
+    "words": (["language", "word"], ["n"], WORDS_SCHEMA),
+    "batches": (["batch_end", "language"], ["n", "star_sum"], BATCHES_SCHEMA),
+}
+
+
+def _running(spark: SparkSession, root: str, table: str) -> DataFrame:
+    keys, values, schema = RUNNING_TABLES[table]
+    return running_table(spark, root, table, keys, values, schema)
+
+
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
-    t = read_batches(spark, root, "totals", "language string, n bigint")
-    return (t.groupBy("language").agg(F.sum("n").cast("bigint").alias("repo_count"))
+    return (_running(spark, root, "totals").select("language", F.col("n").alias("repo_count"))
             .where(F.col("repo_count") > 0))
 
 
 def running_words(spark: SparkSession, root: str) -> DataFrame:
-    w = read_batches(spark, root, "words", "language string, word string, n bigint")
-    return (w.groupBy("language", "word").agg(F.sum("n").cast("bigint").alias("word_count"))
+    return (_running(spark, root, "words").select("language", "word", F.col("n").alias("word_count"))
             .where(F.col("word_count") > 0))
 
 
 def batch_figures(spark: SparkSession, root: str) -> DataFrame:
-    b = read_batches(spark, root, "batches", "batch_end timestamp, language string, n bigint, star_sum bigint")
-    return (b.groupBy("batch_end", "language")
-            .agg(F.sum("n").cast("bigint").alias("repo_count"), F.sum("star_sum").cast("bigint").alias("star_sum"))
+    return (_running(spark, root, "batches")
+            .select("batch_end", "language", F.col("n").alias("repo_count"), "star_sum")
             .where(F.col("repo_count") > 0))
 
 
+def snapshot_running(spark: SparkSession, root: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
+    """Fold the running tables this stream keeps into snapshots when they are due."""
+    for table, (keys, values, schema) in RUNNING_TABLES.items():
+        if _has_batches(spark, root, table):
+            maybe_snapshot(spark, root, table, keys, values, schema, batch_id, every)
+
+
+def _has_batches(spark: SparkSession, root: str, table: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+
 def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:
     """Current records: changes whose additions were never retracted."""
     ch = read_batches(spark, root, "changes")
@@ -112,7 +139,8 @@ def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str
 
 def run_records_stream(spark: SparkSession, source_folder: str, root: str, table: str = "repo_sightings",
                        outputs: tuple[str, ...] = OUTPUTS_ALL, max_files_per_trigger: int | None = None,
-                       print_results: bool = False, polls_per_epoch: int = 4) -> None:
+                       print_results: bool = False, polls_per_epoch: int = 4,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Process all available input of `table` in `source_folder`; resume from `root`'s checkpoint."""
     stream = read_stream_table(spark, source_folder, table, max_files_per_trigger)
     if table == "repo_sightings":
@@ -123,6 +151,7 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, "changes", batch_id)
         _deltas(batch, root, batch_id, outputs)
+        snapshot_running(spark, root, batch_id, snapshot_every)
         if "top" in outputs or "snapshots" in outputs:
             top = wd.top_words(running_words(spark, root))
             write_batch(top, root, "top", batch_id)

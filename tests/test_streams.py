@@ -43,15 +43,15 @@ def release(landing: str, table: str, part: str) -> None:
     os.link(part, os.path.join(landing, f"{table}.parquet", os.path.basename(part)))
 
 
-def run_in_two_stops(spark, job, table: str, scale: str = "sf0.001"):
+def run_in_two_stops(spark, job, table: str, scale: str = "sf0.001", **options):
     landing, parts = land_parts(table, scale)
     root = tempfile.mkdtemp(prefix="repotide-stream-")
     release(landing, table, parts[0])
     release(landing, table, parts[1])
-    job(spark, landing, root=root, max_files_per_trigger=1)
+    job(spark, landing, root=root, max_files_per_trigger=1, **options)
     release(landing, table, parts[2])
-    job(spark, landing, root=root, max_files_per_trigger=1)
-    return job(spark, landing, root=root, max_files_per_trigger=1)
+    job(spark, landing, root=root, max_files_per_trigger=1, **options)
+    return job(spark, landing, root=root, max_files_per_trigger=1, **options)
 
 
 def same(a, b):
@@ -129,3 +129,20 @@ def test_dashboard_stream_final_panels(spark):
 def test_single_file_table_streams(spark, table):
     got = streams.stream_running_counts(spark, scale_folder("sf0.001"))
     same(got, batch.running_counts(spark, scale_folder("sf0.001")))
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_snapshotted_running_tables_equal_batch(spark, every):
+    got = run_in_two_stops(spark, streams.stream_top_words, "repo_sightings", snapshot_every=every)
+    same(got, batch.top_words(spark, scale_folder("sf0.001")))
+    got = run_in_two_stops(spark, streams.stream_batch_metrics, "repo_sightings", snapshot_every=every)
+    want = batch.batch_language_metrics(spark, scale_folder("sf0.001")).where("repo_count is not null")
+    same(got, want.drop("pushed_count"))
+
+
+def test_snapshotted_dashboard_stream(spark):
+    got = run_in_two_stops(spark, streams.dashboard_stream_job, "wire_lines", snapshot_every=1)
+    totals = {r["name"]: r["count"] for r in got.where("panel = 'data'").collect()}
+    want = {r["language"]: r["repo_count"]
+            for r in line_jobs.line_running_counts(spark, scale_folder("sf0.001")).collect()}
+    assert totals == want
