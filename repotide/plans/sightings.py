@@ -28,9 +28,19 @@ def _tracked(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_records(records: DataFrame, path: str) -> DataFrame:
-    """Write the records table, bucketed by poll into files, and read it back."""
-    records.write.mode("errorifexists").parquet(path)
-    return records.sparkSession.read.schema(records.schema).parquet(path)
+    """Write the records table partitioned by UTC observation day, and read it back.
+
+    Day partitions let later jobs over a time range prune whole folders; the
+    day is computed from Unix seconds, so it does not depend on the session
+    time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86400).cast("int"))
+    (records.withColumn("observed_day", day)
+     # Range partitions by (day, poll): a busy day spreads over many tasks and
+     # each task writes few files.
+     .repartitionByRange("observed_day", "poll_id")
+     .write.mode("errorifexists").partitionBy("observed_day").parquet(path))
+    return records.sparkSession.read.parquet(path).select(*records.columns)
 
 
 # ---- records and their steps -------------------------------------------------
