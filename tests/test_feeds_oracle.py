@@ -22,6 +22,7 @@ CASES = {
     "dashboard_batch_panels": (lines.dashboard_batch_panels, lines_sql.DASHBOARD_BATCH_PANELS_SQL),
     "latest_snapshot": (posts.latest_snapshot, posts_sql.LATEST_SNAPSHOT_SQL),
     "panel_staleness": (posts.panel_staleness, posts_sql.PANEL_STALENESS_SQL),
+    "serve_dashboard_page": (posts.serve_dashboard_page, posts_sql.SERVE_DASHBOARD_PAGE_SQL),
 }
 
 
