@@ -123,6 +123,12 @@ def test_dashboard_stream_final_panels(spark):
     want_words = {(panel_of[r["language"]], r["rank"], r["word"], r["word_count"])
                   for r in line_jobs.line_top_words(spark, folder).collect()}
     assert words == want_words
+    replay = line_jobs.dashboard_batch_panels(spark, folder)
+    last = replay.agg({"batch_end": "max"}).first()[0]
+    for panel in ["datacha", "datastar"]:
+        cols = ["batch_end", "panel", "position", "name", "count", "star_average", "time_label"]
+        same(got.where(f"panel = '{panel}'").select(*cols),
+             replay.where(f"panel = '{panel}'").where(replay.batch_end == last).select(*cols))
 
 
 @pytest.mark.parametrize("table", ["repo_sightings"])
