@@ -23,17 +23,16 @@ def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Route invalid lines to a quarantine table and valid ones to a records table.
 
-    Both outputs come from one parse of the input, cached for the two writes.
+    One pass: the parsed lines are written once, partitioned by outcome, so
+    `outcome=quarantine` is the quarantine table and `outcome=valid` the
+    records passed on.
     """
-    parsed = ln.with_parsed_fields(_lines(spark, folder)).cache()
+    parsed = ln.with_parsed_fields(_lines(spark, folder))
     out = new_work_dir(spark, "quarantine")
-    try:
-        parsed.where(~F.col("valid")).select("line_id", "value", "reason").write.parquet(f"{out}/quarantine")
-        parsed.where(F.col("valid")).select("line_id", "received_at", "language", "stars", "description") \
-            .write.parquet(f"{out}/valid")
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(f"{out}/quarantine")
+    (parsed.withColumn("outcome", F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")))
+     .select("outcome", "line_id", "received_at", "value", "reason", "language", "stars", "description")
+     .write.partitionBy("outcome").parquet(out))
+    return spark.read.parquet(f"{out}/outcome=quarantine").select("line_id", "value", "reason")
 
 
 def line_running_counts(spark: SparkSession, folder: str) -> DataFrame:
