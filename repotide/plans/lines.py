@@ -32,7 +32,18 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     (parsed.withColumn("outcome", F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")))
      .select("outcome", "line_id", "received_at", "value", "reason", "language", "stars", "description")
      .write.partitionBy("outcome").parquet(out))
-    return spark.read.parquet(f"{out}/outcome=quarantine").select("line_id", "value", "reason")
+    schema = "line_id bigint, value string, reason string"
+    if not _has_outcome(spark, out, "quarantine"):
+        # A feed without a single bad line writes no quarantine folder.
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(out)
+            .where(F.col("outcome") == "quarantine").select("line_id", "value", "reason"))
+
+
+def _has_outcome(spark: SparkSession, path: str, outcome: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/outcome={outcome}")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def line_running_counts(spark: SparkSession, folder: str) -> DataFrame:
