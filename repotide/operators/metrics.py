@@ -81,8 +81,10 @@ def running_state_history(records: DataFrame, seconds: int = BATCH_SECONDS,
     so neither step puts a language's whole run in one task.
     """
     from repotide.operators.scan import minute_grid, running_sum
+    from repotide.session import materialize
 
-    counts = batch_counts(records, seconds)
+    # The per-batch counts feed both the spans and the grid join: store them once.
+    counts = materialize(batch_counts(records, seconds), "batch-counts")
     # One row per language (a small domain), so the run-wide maximum can be
     # taken with an unpartitioned window over it.
     spans = (counts.groupBy("language")

@@ -121,16 +121,31 @@ def panel_payloads(totals: DataFrame, batch_stats_df: DataFrame, top: DataFrame,
     parts = [data.select(F.lit("data").alias("panel"), "payload"),
              datacha.select(F.lit("datacha").alias("panel"), "payload"),
              datastar.select(F.lit("datastar").alias("panel"), "payload")]
-    for panel, lang, name in WORD_PANELS:
-        words = top.where(F.col("language") == lang)
-        parts.append(_ordered_lists(words, "rank", {name: "word", "count": "word_count"})
-                     .select(F.lit(panel).alias("panel"), "payload"))
+    parts.append(word_payloads(top))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def word_payloads(top: DataFrame) -> DataFrame:
+    """The three word panels from one aggregation of the top words by language.
+
+    Each payload maps the panel's word column name and `count` to lists in rank
+    order; a language without words gets empty lists.
+    """
+    spark = top.sparkSession
+    keys = spark.createDataFrame(WORD_PANELS, "panel string, language string, name string")
+    entries = F.array_sort(F.collect_list(F.struct("rank", "word", "word_count"))).alias("e")
+    per_lang = top.groupBy("language").agg(entries)
+    joined = keys.join(per_lang, "language", "left")
+    e = F.coalesce(F.col("e"), F.array().cast("array<struct<rank:int,word:string,word_count:bigint>>"))
+    payload = F.concat(F.lit('{"'), F.col("name"), F.lit('": '),
+                       F.to_json(F.transform(e, _field_getter("word"))), F.lit(', "count": '),
+                       F.to_json(F.transform(e, _field_getter("word_count"))), F.lit("}"))
+    return joined.select("panel", payload.alias("payload"))
+
+
 def tenths_half_away(total: str, count: str) -> F.Column:
     """total/count rounded half away from zero to tenths, as 'I.D' text, exactly."""
     t = F.abs(F.col(total)).cast("bigint")

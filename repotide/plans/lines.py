@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.operators import metrics
 from repotide.operators import words as wd
-from repotide.session import new_work_dir
+from repotide.session import materialize, new_work_dir
 from repotide.sources import lines as ln
 from repotide.sources.tables import read_table
 
@@ -85,8 +85,9 @@ def dashboard_batch_panels(spark: SparkSession, folder: str, capacity: int = met
             ["batch_end timestamp", "panel string", "position int", "name string", "count bigint",
              "star_average double", "time_label string"]))
     first_bi, last_bi = int(span[0]), int(span[1])
-    stats = valid.groupBy("batch_end", "language").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum"))
+    # Per-batch figures feed four panels: store them once.
+    stats = materialize(valid.groupBy("batch_end", "language").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum")), "line-batch-stats")
     per_batch = Window.partitionBy("batch_end")
 
     from repotide.operators.scan import minute_grid, running_sum

@@ -10,7 +10,7 @@ from repotide.functions.labels import language_label as attach_label
 from repotide.functions.text import clean_description as clean_col
 from repotide.functions.text import default_description as default_col
 from repotide.operators import metrics, panels, records as rec, words as wd
-from repotide.session import new_work_dir
+from repotide.session import materialize, new_work_dir
 from repotide.sources.tables import read_table
 
 
@@ -196,7 +196,8 @@ def star_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trailing_history(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
-    return panels.trailing_history(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), n)
+    series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), "q2-series")
+    return panels.trailing_history(series, n)
 
 
 def history_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,12 +205,12 @@ def history_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def q2_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
-    series = metrics.batch_complement(_records(spark, folder, "observed_at", "stars"))
+    series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), "q2-series")
     return panels.history_wide(panels.trailing_history(series, n))
 
 
 def pushed_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
-    series = metrics.recently_pushed_counts(_sightings(spark, folder))
+    series = materialize(metrics.recently_pushed_counts(_sightings(spark, folder)), "pushed-series")
     return panels.history_wide(panels.trailing_history(series, n), "pushed_count")
 
 
@@ -236,7 +237,8 @@ def recent_per_language(spark: SparkSession, folder: str, n: int = 50) -> DataFr
 
 
 def panel_payload(spark: SparkSession, folder: str) -> DataFrame:
-    records = _records(spark, folder)
+    """The six dashboard payloads; the records are stored once and read by every panel."""
+    records = materialize(_records(spark, folder, "observed_at", "stars", "description"), "payload-records")
     return panels.panel_payloads(metrics.running_counts(records), metrics.batch_stats(records),
                                  wd.top_words(wd.running_word_counts(records)))
 
@@ -252,7 +254,7 @@ def line_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-line run summary, also written as one small text file."""
-    records = _records(spark, folder)
+    records = materialize(_records(spark, folder, "observed_at", "stars", "description"), "summary-records")
     summary = panels.run_summary(records, wd.top_words(wd.running_word_counts(records)))
     path = new_work_dir(spark, "run_summary")
     summary.write.parquet(f"{path}/table")
@@ -299,7 +301,8 @@ def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,
     """Each tracked language's running top k words after every batch, idle batches included."""
     from repotide.operators.history import running_top_k
 
-    records = metrics.with_batches(_records(spark, folder, "observed_at", "description"))
+    records = metrics.with_batches(materialize(_records(spark, folder, "observed_at", "description"),
+                                               "history-records"))
     bi = (F.unix_seconds("batch_end") / 60).cast("bigint")
     span = records.agg(F.min(bi), F.max(bi)).first()
     if span[0] is None:

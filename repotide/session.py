@@ -72,3 +72,17 @@ def ship_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def materialize(df, name: str):
+    """Write `df` once below the checkpoint root and return the table read back.
+
+    For plans that use one expensive intermediate (such as the deduplicated
+    records) in several branches: each branch then reads a stored table
+    instead of repeating the shuffle, and the lineage is cut on shared
+    storage, so a lost executor costs a re-read, not a recomputation.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
