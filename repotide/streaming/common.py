@@ -26,24 +26,33 @@ def read_batches(spark: SparkSession, root: str, table: str, schema: str | None
     return spark.read.parquet(path)
 
 
-def run_available(stream_writer, checkpoint: str) -> None:
-    """Process everything available now, then stop; a rerun resumes from `checkpoint`."""
-    query = (stream_writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def run_available(stream_writer, checkpoint: str, interval: str | None = None):
+    """Run a stream on `checkpoint`.
+
+    Without `interval`, process everything available now, then stop (a rerun
+    resumes from the checkpoint). With an interval such as "60 seconds", start
+    a micro-batch every interval and return the running query.
+    """
+    writer = stream_writer.option("checkpointLocation", checkpoint)
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
+    return query
 
 
 def for_each_nonempty(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Wrap a foreachBatch handler so empty micro-batches publish nothing."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # Persist before the emptiness check, so the micro-batch (and any
+        # stateful step in it) is evaluated once for all of the handler's writes.
         batch.persist()
         try:
-            handler(batch, batch_id)
+            if not batch.isEmpty():
+                handler(batch, batch_id)
         finally:
             batch.unpersist()
     return run

@@ -140,8 +140,13 @@ def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str
 def run_records_stream(spark: SparkSession, source_folder: str, root: str, table: str = "repo_sightings",
                        outputs: tuple[str, ...] = OUTPUTS_ALL, max_files_per_trigger: int | None = None,
                        print_results: bool = False, polls_per_epoch: int = 4,
-                       snapshot_every: int = SNAPSHOT_EVERY) -> None:
-    """Process all available input of `table` in `source_folder`; resume from `root`'s checkpoint."""
+                       snapshot_every: int = SNAPSHOT_EVERY, interval: str | None = None):
+    """Process the input of `table` in `source_folder`, resuming from `root`'s checkpoint.
+
+    By default everything available is processed and the call returns; with
+    `interval` (such as "60 seconds", the dashboard's batch length) the stream
+    keeps running and the started query is returned.
+    """
     stream = read_stream_table(spark, source_folder, table, max_files_per_trigger)
     if table == "repo_sightings":
         changes = sighting_changes(stream, polls_per_epoch)
@@ -162,7 +167,8 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
         if print_results:
             print_batch(spark, root, batch_id)
 
-    run_available(changes.writeStream.foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint")
+    return run_available(changes.writeStream.foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint",
+                         interval)
 
 
 def print_batch(spark: SparkSession, root: str, batch_id: int) -> None:
