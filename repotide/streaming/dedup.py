@@ -21,10 +21,15 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from repotide.session import ship_by_value
 
 
-def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str]):
+def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
+                   time_col: str | None = None, retention_ms: int | None = None):
     cols = list(dict.fromkeys([*pref_cols, *value_cols]))
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            # The epoch is older than the retention: forget it.
+            state.remove()
+            return
         new = pd.concat([p[cols] for p in pdfs], ignore_index=True)
         if state.exists:
             old = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}, columns=cols)
@@ -41,7 +46,12 @@ def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str]):
                                   kind="mergesort")
         best = ranked.drop_duplicates(["_name", "_isnull"], keep="first")
         changed = best[~best["_old"]]
+        if retention_ms is not None:
+            newest_ms = int(both[time_col].max()) // 1000
+            state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs()) + retention_ms)
         if changed.empty:
+            if retention_ms is not None and state.exists:
+                state.update(state.get)
             return
         replaced = old.assign(_name=old[name_col].fillna("\0null"), _isnull=old[name_col].isna())
         replaced = replaced.merge(changed[["_name", "_isnull"]], on=["_name", "_isnull"], how="inner")
@@ -61,19 +71,41 @@ def _ship_by_value() -> None:
 
 
 def first_sighting_changes(stream: DataFrame, epoch_col: str, name_col: str, pref_cols: list[str],
-                           value_cols: list[str]) -> DataFrame:
+                           value_cols: list[str], retention: str | None = None,
+                           event_time: str = "observed_at", event_us: str = "observed_us") -> DataFrame:
     """Signed record changes from a stream of candidate rows, deduplicated per (epoch, name).
 
     `pref_cols` must be non-null and ordered so the smallest tuple wins;
     `value_cols` are the record's columns (timestamps as microsecond longs)
     and must include `name_col`.
+
+    With `retention` (such as "2 hours") the stream is watermarked on
+    `event_time` and an epoch's state is dropped once the watermark passes its
+    newest row by the retention; rows later than that are dropped as late.
+    Without it, every epoch is kept, and late rows of any age still compete.
     """
     _ship_by_value()
+    timeout = GroupStateTimeout.NoTimeout
+    retention_ms = None
+    if retention is not None:
+        stream = stream.withWatermark(event_time, retention)
+        timeout = GroupStateTimeout.EventTimeTimeout
+        retention_ms = _interval_ms(stream, retention)
     fields = {f.name: f.dataType for f in stream.schema.fields}
     cols = list(dict.fromkeys([*pref_cols, *value_cols]))
     state_schema = T.StructType([T.StructField(c, T.ArrayType(fields[c])) for c in cols])
     out_schema = T.StructType([T.StructField("sign", T.IntegerType())] +
                               [T.StructField(c, fields[c]) for c in value_cols])
     return stream.groupBy(epoch_col).applyInPandasWithState(
-        _best_state_fn(name_col, pref_cols, value_cols), out_schema, state_schema, "append",
-        GroupStateTimeout.NoTimeout)
+        _best_state_fn(name_col, pref_cols, value_cols, event_us, retention_ms), out_schema, state_schema,
+        "append", timeout)
+
+
+def _interval_ms(df: DataFrame, interval: str) -> int:
+    """Milliseconds in an interval literal such as "2 hours", computed by Spark."""
+    from pyspark.sql import functions as F
+
+    row = df.sparkSession.range(1).select(
+        (F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {interval}")) / 1000)
+        .cast("bigint").alias("ms")).first()
+    return int(row["ms"])

@@ -42,13 +42,13 @@ def _sighting_candidates(stream: DataFrame, polls_per_epoch: int) -> DataFrame:
         "stars", wire_description("description").alias("description"),
         F.unix_micros("pushed_at").alias("pushed_us"),
         F.col("pushed_at").isNull().cast("int").alias("p_null"),
-        F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"))
+        F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"), "observed_at")
 
 
-def sighting_changes(stream: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
+def sighting_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
     cand = _sighting_candidates(stream, polls_per_epoch)
     return first_sighting_changes(cand, "epoch", "full_name",
-                                  ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES)
+                                  ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES, retention)
 
 
 def item_changes(stream: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
@@ -140,16 +140,18 @@ def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str
 def run_records_stream(spark: SparkSession, source_folder: str, root: str, table: str = "repo_sightings",
                        outputs: tuple[str, ...] = OUTPUTS_ALL, max_files_per_trigger: int | None = None,
                        print_results: bool = False, polls_per_epoch: int = 4,
-                       snapshot_every: int = SNAPSHOT_EVERY, interval: str | None = None):
+                       snapshot_every: int = SNAPSHOT_EVERY, interval: str | None = None,
+                       retention: str | None = None):
     """Process the input of `table` in `source_folder`, resuming from `root`'s checkpoint.
 
     By default everything available is processed and the call returns; with
     `interval` (such as "60 seconds", the dashboard's batch length) the stream
-    keeps running and the started query is returned.
+    keeps running and the started query is returned. `retention` bounds the
+    first-sighting state (see `first_sighting_changes`).
     """
     stream = read_stream_table(spark, source_folder, table, max_files_per_trigger)
     if table == "repo_sightings":
-        changes = sighting_changes(stream, polls_per_epoch)
+        changes = sighting_changes(stream, polls_per_epoch, retention)
     else:
         changes = item_changes(stream, polls_per_epoch)
 

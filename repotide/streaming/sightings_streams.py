@@ -11,20 +11,27 @@ from repotide.streaming.common import run_available
 
 
 def run_recently_pushed(spark: SparkSession, source_folder: str, root: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, retention: str | None = None) -> DataFrame:
     """Distinct (batch, language, name) of sightings pushed inside their batch, kept in state.
 
     `dropDuplicates` holds each seen key in the state store, so a name counts
     once per batch and language however its sightings are split over
-    micro-batches and restarts. Counting is a read of the landed keys.
+    micro-batches and restarts. Counting is a read of the landed keys. With
+    `retention` a key is remembered only that long past the watermark
+    (`dropDuplicatesWithinWatermark`), which bounds the state; rows later than
+    the retention are dropped as late.
     """
     s = read_stream_table(spark, source_folder, "repo_sightings", max_files_per_trigger)
-    q = (s.where(F.col("language").isNotNull())
-         .select("language", "full_name", "pushed_at",
-                 batch_start("observed_at").alias("batch_start"), batch_end("observed_at").alias("batch_end"))
-         .where((F.col("pushed_at") >= F.col("batch_start")) & (F.col("pushed_at") < F.col("batch_end")))
-         .select("batch_end", "language", "full_name")
-         .dropDuplicates(["batch_end", "language", "full_name"]))
+    keyed = (s.where(F.col("language").isNotNull())
+             .select("language", "full_name", "pushed_at", "observed_at",
+                     batch_start("observed_at").alias("batch_start"), batch_end("observed_at").alias("batch_end"))
+             .where((F.col("pushed_at") >= F.col("batch_start")) & (F.col("pushed_at") < F.col("batch_end"))))
+    keys = ["batch_end", "language", "full_name"]
+    if retention is None:
+        q = keyed.select(*keys).dropDuplicates(keys)
+    else:
+        q = (keyed.withWatermark("observed_at", retention)
+             .dropDuplicatesWithinWatermark(keys).select(*keys))
     run_available(q.writeStream.format("parquet").option("path", f"{root}/pushed"), f"{root}/checkpoint")
     keys = spark.read.schema("batch_end timestamp, language string, full_name string").parquet(f"{root}/pushed")
     return keys.groupBy("batch_end", "language").agg(F.count(F.lit(1)).alias("pushed_count"))

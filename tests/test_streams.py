@@ -152,3 +152,37 @@ def test_snapshotted_dashboard_stream(spark):
     want = {r["language"]: r["repo_count"]
             for r in line_jobs.line_running_counts(spark, scale_folder("sf0.001")).collect()}
     assert totals == want
+
+
+def _totals_with_retention(retention):
+    from repotide.streaming import records_stream
+
+    def job(spark, folder, root, max_files_per_trigger=None):
+        records_stream.run_records_stream(spark, folder, root, outputs=("totals",),
+                                          max_files_per_trigger=max_files_per_trigger, retention=retention)
+        return records_stream.running_totals(spark, root)
+    return job
+
+
+def test_generous_retention_keeps_totals_exact(spark):
+    got = run_in_two_stops(spark, _totals_with_retention("30 days"), "repo_sightings")
+    same(got, batch.running_counts(spark, scale_folder("sf0.001")))
+
+
+def test_short_retention_forgets_old_epochs(spark):
+    got = run_in_two_stops(spark, _totals_with_retention("1 second"), "repo_sightings")
+    exact = {r["language"]: r["repo_count"] for r in batch.running_counts(spark, scale_folder("sf0.001")).collect()}
+    approx = {r["language"]: r["repo_count"] for r in got.collect()}
+    # Forgetting epochs can only drop late rows or count a name again in a later
+    # part, never invent a language.
+    assert set(approx) <= set(exact)
+
+
+def test_recently_pushed_with_retention(spark):
+    from repotide.streaming import sightings_streams
+
+    def job(spark, folder, root, max_files_per_trigger=None):
+        return sightings_streams.run_recently_pushed(spark, folder, root, max_files_per_trigger, retention="30 days")
+
+    got = run_in_two_stops(spark, job, "repo_sightings")
+    same(got, batch.recently_pushed_counts(spark, scale_folder("sf0.001")))
