@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.session import ship_by_value
+from repotide.session import materialize, ship_by_value
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -55,9 +55,9 @@ def _local_heavy(phi: float):
         if not frames:
             return
         words = pd.concat(frames, ignore_index=True)
-        counts = words.groupby(["language", "word"], sort=False).size().rename("c").reset_index()
+        counts = words.groupby(["language", "h"], sort=False).size().rename("c").reset_index()
         totals = counts.groupby("language")["c"].transform("sum")
-        yield counts.loc[counts["c"] >= phi * totals, ["language", "word"]]
+        yield counts.loc[counts["c"] >= phi * totals, ["language", "h"]]
     return fn
 
 
@@ -67,12 +67,18 @@ def heavy_hitters(words: DataFrame, phi: float = 0.01) -> DataFrame:
     `words` has one row per occurrence: (language, word).
     """
     ship_by_value(__name__)
-    candidates = words.mapInPandas(_local_heavy(phi), "language string, word string").distinct()
+    # Tasks see 64-bit word hashes, not the words: a collision can only add a
+    # candidate, and candidates are counted exactly below.
+    hashed = words.withColumn("h", F.xxhash64("word"))
+    # Stored once: the size check and the recount both read the same candidates.
+    candidates = materialize(
+        hashed.select("language", "h").mapInPandas(_local_heavy(phi), "language string, h bigint").distinct(),
+        "heavy-candidates")
     n = candidates.count()
     if n > MAX_CANDIDATES:
         raise ValueError(f"{n} heavy-hitter candidates exceed the bound of {MAX_CANDIDATES}")
     totals = words.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    counted = (words.join(F.broadcast(candidates), ["language", "word"], "left_semi")
+    counted = (hashed.join(F.broadcast(candidates), ["language", "h"], "left_semi")
                .groupBy("language", "word").agg(F.count(F.lit(1)).alias("c")))
     return (counted.join(totals, "language")
             .where(F.col("c") >= F.lit(phi) * F.col("n"))

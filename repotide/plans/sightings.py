@@ -293,7 +293,9 @@ def approx_star_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
     from repotide.operators.approx import heavy_hitters
 
-    return heavy_hitters(wd.words(_records(spark, folder, "description")), phi)
+    # The word stream is read twice (candidate pass and exact recount): store the records once.
+    records = materialize(_records(spark, folder, "description"), "heavy-records")
+    return heavy_hitters(wd.words(records), phi)
 
 
 def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,
