@@ -186,3 +186,13 @@ def test_recently_pushed_with_retention(spark):
 
     got = run_in_two_stops(spark, job, "repo_sightings")
     same(got, batch.recently_pushed_counts(spark, scale_folder("sf0.001")))
+
+
+def test_parse_stream_quarantine_equals_batch(spark):
+    landing, parts = land_parts("wire_lines")
+    root = tempfile.mkdtemp(prefix="repotide-stream-")
+    for i, part in enumerate(parts):
+        release(landing, "wire_lines", part)
+        if i != 1:
+            streams.stream_parse_lines(spark, landing, root=root, max_files_per_trigger=1)
+    same(streams.stream_quarantine(spark, root), line_jobs.quarantine_bad_lines(spark, scale_folder("sf0.001")))
