@@ -33,6 +33,7 @@ def job_names() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and show or write its result."""
     jobs = job_names()
     parser = argparse.ArgumentParser(prog="repotide", description="Run a repotide job over landed tables.")
     parser.add_argument("job", choices=sorted(jobs))

@@ -44,6 +44,7 @@ def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float = DISTI
 
 def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float],
                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Quantiles of `col` per group from `percentile_approx` sketches."""
     pct = F.percentile_approx(col, list(probs.values()), accuracy)
     out = df.groupBy(*keys).agg(pct.alias("_q"))
     return out.select(*keys, *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(probs)])

@@ -31,16 +31,19 @@ def batch_stats(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
 
 
 def batch_counts(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Records per (batch_end, language)."""
     return batch_stats(records, seconds).select("batch_end", "language", "repo_count")
 
 
 def batch_complement(records: DataFrame, capacity: int = CAPACITY,
                      seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Capacity minus the records per (batch_end, language); may be negative."""
     return batch_stats(records, seconds).select(
         "batch_end", "language", (F.lit(capacity) - F.col("repo_count")).cast("bigint").alias("complement"))
 
 
 def batch_avg_stars(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Star sum over record count per (batch_end, language)."""
     return batch_stats(records, seconds).select(
         "batch_end", "language", (F.col("star_sum") / F.col("repo_count")).alias("avg_stars"))
 

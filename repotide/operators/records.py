@@ -101,7 +101,11 @@ def sightings_to_records(sightings: DataFrame, polls_per_epoch: int | None = POL
     if columns is not None:
         keep = list(dict.fromkeys([*DEDUP_COLUMNS, *columns]))
         sightings = sightings.select(*[c for c in RECORD_COLUMNS if c in keep])
-    return clean_records(epoch_dedup(sightings, polls_per_epoch))
+    if "description" in sightings.columns:
+        # Clean on the map side: the shuffle then carries the shorter text.
+        sightings = sightings.withColumn("description", wire_description("description"))
+    kept = epoch_dedup(sightings, polls_per_epoch)
+    return kept.select(*[c for c in RECORD_COLUMNS if c in kept.columns])
 
 
 def order_by_push_time(sightings: DataFrame) -> DataFrame:

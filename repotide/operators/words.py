@@ -28,6 +28,7 @@ def tokenize(records: DataFrame) -> DataFrame:
 
 
 def drop_empty_tokens(tokens: DataFrame) -> DataFrame:
+    """Tokens that are not empty, renamed to words."""
     return tokens.where(F.col("token") != "").withColumnRenamed("token", "word")
 
 
@@ -64,6 +65,7 @@ def running_word_counts(records: DataFrame,
 
 def batch_word_counts(records: DataFrame, languages: list[str] | DataFrame = TRACKED_LANGUAGES,
                       seconds: int = 60) -> DataFrame:
+    """Occurrences of each word per (batch_end, tracked language)."""
     batched = with_batches(records, seconds)
     return (words(batched, languages, keep=("batch_end",))
             .groupBy("batch_end", "language", "word")

@@ -17,6 +17,7 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wire line split into language, stars and description, with a validity flag."""
     return ln.parse_lines(_lines(spark, folder))
 
 

@@ -34,10 +34,12 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The current posted payload of each dashboard panel."""
     return ps.latest_snapshot(_posts(spark, folder))
 
 
 def panel_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many minutes each panel's current payload trails the newest batch."""
     return ps.panel_staleness(_posts(spark, folder))
 
 

@@ -21,14 +21,17 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_response_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per item of every landed response that has items."""
     return rs.scan_items(_responses(spark, folder))
 
 
 def union_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll's items numbered in merge order: Java, Python, CSharp pages, then item position."""
     return rs.union_pages(rs.scan_items(_responses(spark, folder)))
 
 
 def carry_forward_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Items of every response's shown page: its own, or for a failed request the last good page."""
     items = rs.carry_forward_items(_responses(spark, folder))
     return items.select("response_id", "item_index", "poll_id", "query_language",
                         "source_response_id", "full_name")
@@ -41,6 +44,7 @@ def ingest_records(items: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
 
 
 def carry_forward_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records from responses with failed pages replaced by the last good page."""
     items = rs.carry_forward_items(_responses(spark, folder))
     return ingest_records(items).select(
         "response_id", "item_index", "poll_id", "full_name", "language", "stars", "description", "pushed_at")
@@ -58,6 +62,7 @@ def ingest_search_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query language: responses, failed requests, empty pages, items delivered, rate limits."""
     return rs.response_health(_responses(spark, folder))
 
 
@@ -71,6 +76,7 @@ def wire_lines_of(records: DataFrame) -> DataFrame:
 
 
 def responses_to_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingested records as numbered wire lines in send order, also written as a text folder."""
     items = rs.scan_items(_responses(spark, folder))
     lines = wire_lines_of(ingest_records(items))
     write_lines(lines, new_work_dir(spark, "wire_lines"), order=["line_no"])

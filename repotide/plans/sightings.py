@@ -51,62 +51,75 @@ def sightings_to_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epoch_dedup(spark: SparkSession, folder: str, polls_per_epoch: int = rec.POLLS_PER_EPOCH) -> DataFrame:
+    """The kept sighting of each (epoch, name): lowest poll, then latest push, then lowest seq; descriptions untouched."""
     return rec.epoch_dedup(_sightings(spark, folder), polls_per_epoch).select(
         "seq", "epoch", "full_name", "poll_id")
 
 
 def drop_null_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Sightings that carry a language, one row per delivered seq."""
     kept = rec.drop_null_language(_sightings(spark, folder).select("seq", "poll_id", "full_name", "language"))
     return rec.distinct_deliveries(kept)
 
 
 def order_by_push_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sighting's position within its poll, newest push first, ties in merge order."""
     return rec.order_by_push_time(_sightings(spark, folder))
 
 
 def project_record(spark: SparkSession, folder: str) -> DataFrame:
+    """The three wire fields of every sighting (language, stars, description), unchanged."""
     return rec.project_record(_sightings(spark, folder))
 
 
 def clean_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sighting's description reduced to ASCII letters and spaces (null stays null)."""
     s = _sightings(spark, folder).select("seq", "description")
     return rec.distinct_deliveries(s).select("seq", clean_col("description").alias("cleaned"))
 
 
 def default_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sighting's description with a missing one replaced by a single space."""
     s = _sightings(spark, folder).select("seq", "description")
     return rec.distinct_deliveries(s).select("seq", default_col("description").alias("description_or_blank"))
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
+    """Every space-separated piece of each record's description, empty pieces included, with its position."""
     return wd.tokenize(_records(spark, folder, "description")).select(
         "seq", F.col("token_pos").cast("int"), "token")
 
 
 def drop_empty_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty words of each record's description, with their original positions."""
     return wd.drop_empty_tokens(wd.tokenize(_records(spark, folder, "description"))).select(
         "seq", F.col("token_pos").cast("int"), "word")
 
 
 def filter_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose language is a tracked language of the lookup table, matched exactly."""
     return wd.filter_languages(_records(spark, folder, "language"), _tracked(spark, folder)).select("seq", "language")
 
 
 def drop_blank_description(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracked-language records whose description is not the one-space placeholder."""
     kept = wd.drop_blank_description(wd.filter_languages(_records(spark, folder, "description"), _tracked(spark, folder)))
     return kept.select("seq", "language", "description")
 
 
 def language_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each record language with its display label (C# shows as CSharp); unknown ones keep their value."""
     langs = _records(spark, folder, "language").select("language").distinct()
     return attach_label(langs, read_table(spark, folder, "query_languages")).select("language", "label")
 
 
 def tumbling_batches(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
+    """The 60-second batch (start and end) holding each record's observation time."""
     return metrics.with_batches(_records(spark, folder, "observed_at"), seconds).select("seq", "batch_start", "batch_end")
 
 
 def batch_time_label(spark: SparkSession, folder: str, seconds: int = 60) -> DataFrame:
+    """Each batch holding a record, labelled with its end as a UTC HH:MM:SS time of day."""
     ends = metrics.with_batches(_records(spark, folder, "observed_at").select("observed_at"), seconds).select("batch_end").distinct()
     return ends.select("batch_end", time_of_day_label("batch_end").alias("label"))
 
@@ -114,39 +127,48 @@ def batch_time_label(spark: SparkSession, folder: str, seconds: int = 60) -> Dat
 # ---- batch and running figures ---------------------------------------------
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per language in each 60-second batch."""
     return metrics.batch_counts(_records(spark, folder, "observed_at", "stars"))
 
 
 def batch_complement(spark: SparkSession, folder: str, capacity: int = metrics.CAPACITY) -> DataFrame:
+    """The dashboard's Q2 value per batch and language: capacity minus the batch's record count."""
     return metrics.batch_complement(_records(spark, folder, "observed_at", "stars"), capacity)
 
 
 def batch_avg_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean stars per language within each 60-second batch."""
     return metrics.batch_avg_stars(_records(spark, folder, "observed_at", "stars"))
 
 
 def running_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Q1: records per language since the start."""
     return metrics.running_counts(_records(spark, folder, "language"))
 
 
 def running_avg_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Q3: total stars over total records per language since the start."""
     return metrics.running_avg_stars(_records(spark, folder, "stars"))
 
 
 def recently_pushed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct repositories per batch and language pushed inside the batch that saw them."""
     return metrics.recently_pushed_counts(_sightings(spark, folder))
 
 
 def running_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every language's running record total after each batch, idle batches included."""
     return metrics.running_state_history(_records(spark, folder, "observed_at", "stars"))
 
 
 def all_time_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per language when a name is kept once for the whole feed (no epoch reset)."""
     kept = rec.epoch_dedup(_sightings(spark, folder), polls_per_epoch=None)
     return metrics.running_counts(kept)
 
 
 def batch_language_metrics(spark: SparkSession, folder: str, capacity: int = metrics.CAPACITY) -> DataFrame:
+    """Every per-batch figure per language: records, Q2 complement, mean stars, recent pushes."""
     stats = metrics.batch_stats(_records(spark, folder, "observed_at", "stars"))
     pushed = metrics.recently_pushed_counts(_sightings(spark, folder))
     return panels.batch_language_metrics(stats, pushed, capacity)
@@ -155,66 +177,80 @@ def batch_language_metrics(spark: SparkSession, folder: str, capacity: int = met
 # ---- words --------------------------------------------------------------------
 
 def running_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each description word per tracked language since the start."""
     return wd.running_word_counts(_records(spark, folder, "description"))
 
 
 def batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each description word per tracked language in each batch."""
     return wd.batch_word_counts(_records(spark, folder, "observed_at", "description"))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS) -> DataFrame:
+    """Q4: the k most frequent description words per tracked language, ties by word."""
     return wd.top_words(wd.running_word_counts(_records(spark, folder, "description")), k)
 
 
 def rank_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of each tracked language ranked by frequency, with no limit."""
     return wd.rank_words(wd.running_word_counts(_records(spark, folder, "description")))
 
 
 def top_words_per_batch(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS) -> DataFrame:
+    """The k most frequent words per tracked language within each batch."""
     counts = wd.batch_word_counts(_records(spark, folder, "observed_at", "description"))
     return wd.top_words(counts, k, by=("batch_end", "language"))
 
 
 def word_count_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tracked language's top words as one word-to-count map, keyed by display label."""
     return wd.word_count_map(wd.top_words(wd.running_word_counts(_records(spark, folder, "description"))))
 
 
 # ---- panels -------------------------------------------------------------------
 
 def totals_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the running totals of Python, Java and C# (as CSharp), 0 when absent."""
     return panels.totals_wide(metrics.running_counts(_records(spark, folder, "language")))
 
 
 def fill_missing_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tracked language's running total, 0 for a language never seen."""
     return panels.fill_missing_languages(metrics.running_counts(_records(spark, folder, "language")),
                                          read_table(spark, folder, "query_languages"))
 
 
 def star_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Average-star bars of tracked languages with records, in display order."""
     return panels.star_panel(metrics.running_avg_stars(_records(spark, folder, "stars")),
                              read_table(spark, folder, "query_languages"))
 
 
 def trailing_history(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
+    """The Q2 series rows at the n latest batch ends."""
     series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), "q2-series")
     return panels.trailing_history(series, n)
 
 
 def history_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """The Q2 series of Python, Java and CSharp aligned on one time axis, 0 where absent."""
     return panels.history_wide(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")))
 
 
 def q2_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
+    """The line chart as the dashboard draws it: Q2 values of the n latest batches, one column per language."""
     series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), "q2-series")
     return panels.history_wide(panels.trailing_history(series, n))
 
 
 def pushed_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
+    """The line chart by recent pushes: distinct pushed repositories of the n latest batches per language."""
     series = materialize(metrics.recently_pushed_counts(_sightings(spark, folder)), "pushed-series")
     return panels.history_wide(panels.trailing_history(series, n), "pushed_count")
 
 
 def order_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The totals panel: languages numbered by running total ascending, ties by language."""
     return panels.order_by_count(metrics.running_counts(_records(spark, folder, "language")))
 
 
@@ -285,12 +321,14 @@ def approx_distinct_repos_per_batch(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_star_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th-percentile stars per language, from rank-accurate sketches."""
     from repotide.operators.approx import approx_quantiles
 
     return approx_quantiles(_records(spark, folder, "stars"), ["language"], "stars", {"p50": 0.5, "p90": 0.9})
 
 
 def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
+    """Heavy-hitter words (at least a phi share of a language's words) with their counts."""
     from repotide.operators.approx import heavy_hitters
 
     # The word stream is read twice (candidate pass and exact recount): store the records once.

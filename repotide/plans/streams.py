@@ -18,6 +18,7 @@ from repotide.streaming.common import SNAPSHOT_EVERY, latest_batch, read_batches
 
 
 def records_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Current records of a record stream, read from its signed changes."""
     cols = [F.col("seq"), F.col("poll_id"), F.timestamp_micros("observed_us").alias("observed_at"),
             F.col("full_name"), F.col("language"), F.col("stars"), F.col("description"),
             F.timestamp_micros("pushed_us").alias("pushed_at")]
@@ -26,6 +27,7 @@ def records_from_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_sightings_to_records(spark: SparkSession, folder: str, root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records kept continuously from the sightings feed, with first-sighting state."""
     root = root or new_work_dir(spark, "stream_records")
     records_stream.run_records_stream(spark, folder, root, outputs=(), max_files_per_trigger=max_files_per_trigger)
     return records_from_changes(spark, root)
@@ -33,6 +35,7 @@ def stream_sightings_to_records(spark: SparkSession, folder: str, root: str | No
 
 def stream_search_responses(spark: SparkSession, folder: str, root: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records kept continuously from landed response files, with first-sighting state."""
     root = root or new_work_dir(spark, "stream_responses")
     records_stream.run_records_stream(spark, folder, root, table="search_responses", outputs=(),
                                       max_files_per_trigger=max_files_per_trigger)
@@ -45,6 +48,7 @@ def stream_search_responses(spark: SparkSession, folder: str, root: str | None =
 
 def stream_running_counts(spark: SparkSession, folder: str, root: str | None = None,
                           max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Q1 kept as stream state: records per language after the last micro-batch."""
     root = root or new_work_dir(spark, "stream_totals")
     records_stream.run_records_stream(spark, folder, root, outputs=("totals",),
                                       max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
@@ -60,6 +64,7 @@ def checkpointed_totals(spark: SparkSession, folder: str, root: str | None = Non
 
 def stream_top_words(spark: SparkSession, folder: str, root: str | None = None,
                      max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The top ten words per tracked language published after the last micro-batch."""
     root = root or new_work_dir(spark, "stream_top_words")
     records_stream.run_records_stream(spark, folder, root, outputs=("words", "top"),
                                       max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
@@ -70,6 +75,7 @@ def stream_top_words(spark: SparkSession, folder: str, root: str | None = None,
 
 def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = None,
                          max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY, capacity: int = 150) -> DataFrame:
+    """Per-batch records, Q2 complements and mean stars kept over the record stream."""
     root = root or new_work_dir(spark, "stream_batch_metrics")
     records_stream.run_records_stream(spark, folder, root, outputs=("batches",),
                                       max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
@@ -81,6 +87,7 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
 
 def publish_batches(spark: SparkSession, folder: str, root: str | None = None,
                     max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """The newest published snapshot of each of the six dashboard payloads."""
     root = root or new_work_dir(spark, "publish")
     records_stream.run_records_stream(spark, folder, root, max_files_per_trigger=max_files_per_trigger,
                                       snapshot_every=snapshot_every)
@@ -99,24 +106,28 @@ def console_sink(spark: SparkSession, folder: str, root: str | None = None,
 
 def stream_recently_pushed(spark: SparkSession, folder: str, root: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Recently pushed repositories per batch and language, counted over the sightings stream."""
     return sightings_streams.run_recently_pushed(spark, folder, root or new_work_dir(spark, "stream_pushed"),
                                                  max_files_per_trigger)
 
 
 def stream_watermarked_batch_counts(spark: SparkSession, folder: str, root: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per-minute sighting counts on a watermarked stream that drops late rows."""
     return sightings_streams.run_watermarked_counts(
         spark, folder, root or new_work_dir(spark, "stream_watermarked"), max_files_per_trigger=max_files_per_trigger)
 
 
 def read_line_stream(spark: SparkSession, folder: str, root: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every wire line landed once in a table by a replayable stream."""
     return lines_stream.run_line_copy(spark, folder, root or new_work_dir(spark, "line_stream"),
                                       max_files_per_trigger)
 
 
 def stream_parse_lines(spark: SparkSession, folder: str, root: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid parsed lines from the parse stream (malformed ones go to its quarantine)."""
     root = root or new_work_dir(spark, "stream_parse")
     lines_stream.run_parse(spark, folder, root, max_files_per_trigger)
     valid = read_batches(spark, root, "valid",
@@ -125,6 +136,7 @@ def stream_parse_lines(spark: SparkSession, folder: str, root: str | None = None
 
 
 def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The malformed lines the parse stream in `root` set aside, with reasons."""
     return read_batches(spark, root, "quarantine", "line_id bigint, value string, reason string").drop("batch_id")
 
 

@@ -24,11 +24,13 @@ PANEL_COLUMNS = {
 
 
 def is_json_object(payload: Column | str) -> Column:
+    """True when the text parses as a JSON object."""
     c = F.col(payload) if isinstance(payload, str) else payload
     return F.json_object_keys(c).isNotNull()
 
 
 def counting_posts(posts: DataFrame) -> DataFrame:
+    """Posts whose payload is present and a JSON object."""
     return posts.where(F.col("payload").isNotNull() & is_json_object("payload"))
 
 
@@ -40,6 +42,7 @@ def current_posts(posts: DataFrame) -> DataFrame:
 
 
 def latest_snapshot(posts: DataFrame) -> DataFrame:
+    """The current counting post of each panel."""
     return current_posts(counting_posts(posts))
 
 

@@ -43,6 +43,7 @@ def parse_pushed_at(text: Column | str) -> Column:
 
 
 def item_fields(item: str = "item") -> list[Column]:
+    """Typed item columns: name, language, stars, description and parsed push time."""
     i = F.col(item)
     return [i["full_name"].alias("full_name"), i["language"].alias("language"),
             i["stargazers_count"].alias("stars"), i["description"].alias("description"),

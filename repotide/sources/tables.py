@@ -65,6 +65,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """The path of table `name` in `folder`."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

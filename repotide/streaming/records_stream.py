@@ -46,12 +46,14 @@ def _sighting_candidates(stream: DataFrame, polls_per_epoch: int) -> DataFrame:
 
 
 def sighting_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
+    """Signed record changes of a sightings stream."""
     cand = _sighting_candidates(stream, polls_per_epoch)
     return first_sighting_changes(cand, "epoch", "full_name",
                                   ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES, retention)
 
 
 def item_changes(stream: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
+    """Signed record changes of a search-response stream, in merge order."""
     items = rs.scan_items(stream).where(F.col("language").isNotNull())
     cand = items.select(
         F.floor(F.col("poll_id") / F.lit(polls_per_epoch)).cast("bigint").alias("epoch"),
@@ -101,16 +103,19 @@ def _running(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Records per language, from the stream's totals table."""
     return (_running(spark, root, "totals").select("language", F.col("n").alias("repo_count"))
             .where(F.col("repo_count") > 0))
 
 
 def running_words(spark: SparkSession, root: str) -> DataFrame:
+    """Word occurrences per tracked language, from the stream's words table."""
     return (_running(spark, root, "words").select("language", "word", F.col("n").alias("word_count"))
             .where(F.col("word_count") > 0))
 
 
 def batch_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Records and star sums per (batch_end, language), from the stream's batches table."""
     return (_running(spark, root, "batches")
             .select("batch_end", "language", F.col("n").alias("repo_count"), "star_sum")
             .where(F.col("repo_count") > 0))
