@@ -36,9 +36,9 @@ def write_records(records: DataFrame, path: str) -> DataFrame:
     """
     day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86400).cast("int"))
     (records.withColumn("observed_day", day)
-     # Range partitions by (day, poll): a busy day spreads over many tasks and
-     # each task writes few files.
-     .repartitionByRange("observed_day", "poll_id")
+     # Hash by (day, block of 64 polls): a busy day spreads over many tasks,
+     # each task writes few files, and no sampling pass is needed.
+     .repartition("observed_day", F.floor(F.col("poll_id") / 64))
      .write.mode("errorifexists").partitionBy("observed_day").parquet(path))
     return records.sparkSession.read.parquet(path).select(*records.columns)
 
