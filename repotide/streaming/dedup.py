@@ -21,6 +21,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from repotide.session import ship_by_value
 
 
+def _as_lists(df: pd.DataFrame, cols: list[str]) -> tuple:
+    """The columns as plain Python lists, missing values as None, for the state row."""
+    return tuple(df[c].astype(object).where(df[c].notna(), None).tolist() for c in cols)
+
+
 def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
                    time_col: str | None = None, retention_ms: int | None = None):
     cols = list(dict.fromkeys([*pref_cols, *value_cols]))
@@ -31,10 +36,18 @@ def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
             state.remove()
             return
         new = pd.concat([p[cols] for p in pdfs], ignore_index=True)
-        if state.exists:
-            old = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}, columns=cols)
-        else:
-            old = pd.DataFrame({c: pd.Series(dtype=new[c].dtype) for c in cols})
+        if not state.exists:
+            # First rows of this epoch: every name's best row is new.
+            ranked = new.sort_values(pref_cols, kind="mergesort")
+            best = ranked.assign(_name=ranked[name_col].fillna("\0null"), _isnull=ranked[name_col].isna()) \
+                .drop_duplicates(["_name", "_isnull"], keep="first")
+            if retention_ms is not None:
+                state.setTimeoutTimestamp(max(int(new[time_col].max()) // 1000, state.getCurrentWatermarkMs())
+                                          + retention_ms)
+            state.update(_as_lists(best, cols))
+            yield best[value_cols].assign(sign=1)[["sign", *value_cols]]
+            return
+        old = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}, columns=cols)
         old = old.astype({c: new[c].dtype for c in cols}, errors="ignore")
         old["_old"] = True
         new["_old"] = False
@@ -57,9 +70,7 @@ def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
         replaced = replaced.merge(changed[["_name", "_isnull"]], on=["_name", "_isnull"], how="inner")
         out = pd.concat([replaced[value_cols].assign(sign=-1), changed[value_cols].assign(sign=1)],
                         ignore_index=True)
-        keep = best[cols]
-        state.update(tuple([None if pd.isna(x) else (x.item() if hasattr(x, "item") else x)
-                            for x in keep[c].tolist()] for c in cols))
+        state.update(_as_lists(best, cols))
         yield out[["sign", *value_cols]]
 
     return fn
