@@ -34,11 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
     Jobs write their tables, stream checkpoints and lineage cuts below it, so
-    every executor sees the same files and a lost executor loses nothing.
+    every executor sees the same files and a lost executor loses nothing. A
+    session without one falls back to a folder in its SQL warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        # The warehouse is the cluster's shared table storage; keep work below it.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = f"{warehouse.rstrip('/')}/_repotide_checkpoints"
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
