@@ -196,3 +196,8 @@ def test_parse_stream_quarantine_equals_batch(spark):
         if i != 1:
             streams.stream_parse_lines(spark, landing, root=root, max_files_per_trigger=1)
     same(streams.stream_quarantine(spark, root), line_jobs.quarantine_bad_lines(spark, scale_folder("sf0.001")))
+
+
+def test_records_stream_on_odd_rows(spark):
+    got = run_in_two_stops(spark, streams.stream_sightings_to_records, "repo_sightings", "odd")
+    same(got, batch.sightings_to_records(spark, scale_folder("odd")))
