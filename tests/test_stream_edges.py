@@ -1,4 +1,7 @@
-"""Edge behaviour of streams: late rows under a watermark, and console banners."""
+"""Edge behaviour of streams: late rows under a watermark, and console banners.
+
+The sightings built here are made up for the test.
+"""
 
 from __future__ import annotations
 
