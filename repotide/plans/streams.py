@@ -112,10 +112,20 @@ def stream_recently_pushed(spark: SparkSession, folder: str, root: str | None =
 
 
 def stream_watermarked_batch_counts(spark: SparkSession, folder: str, root: str | None = None,
-                                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-minute sighting counts on a watermarked stream that drops late rows."""
-    return sightings_streams.run_watermarked_counts(
-        spark, folder, root or new_work_dir(spark, "stream_watermarked"), max_files_per_trigger=max_files_per_trigger)
+                                    max_files_per_trigger: int | None = None, delay: str = "10 minutes",
+                                    snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Records per language and batch on a watermarked stream that drops rows later than `delay`.
+
+    The record stream runs with a retention equal to the delay: the input is
+    watermarked on observation time, rows older than the watermark are
+    dropped, and first-sighting state older than that is forgotten, so the
+    state stays bounded. Counts are the record deltas per batch.
+    """
+    root = root or new_work_dir(spark, "stream_watermarked")
+    records_stream.run_records_stream(spark, folder, root, outputs=("batches",),
+                                      max_files_per_trigger=max_files_per_trigger,
+                                      snapshot_every=snapshot_every, retention=delay)
+    return records_stream.batch_figures(spark, root).select("batch_end", "language", "repo_count")
 
 
 def read_line_stream(spark: SparkSession, folder: str, root: str | None = None,

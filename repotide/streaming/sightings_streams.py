@@ -1,4 +1,4 @@
-"""Streams over sightings that need no first-sighting state: recent pushes and watermarked counts."""
+"""Streams over sightings that need no first-sighting state: recently pushed repositories."""
 
 from __future__ import annotations
 
@@ -35,24 +35,3 @@ def run_recently_pushed(spark: SparkSession, source_folder: str, root: str,
     run_available(q.writeStream.format("parquet").option("path", f"{root}/pushed"), f"{root}/checkpoint")
     keys = spark.read.schema("batch_end timestamp, language string, full_name string").parquet(f"{root}/pushed")
     return keys.groupBy("batch_end", "language").agg(F.count(F.lit(1)).alias("pushed_count"))
-
-
-def run_watermarked_counts(spark: SparkSession, source_folder: str, root: str, delay: str = "10 minutes",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-minute sighting counts per language on a watermarked stream.
-
-    Rows whose observation time is older than the watermark (the latest
-    observation minus `delay`) are dropped as late; repeated deliveries are
-    removed with state that expires with the watermark. Windows are emitted
-    once final, so the sink is append-only.
-    """
-    s = read_stream_table(spark, source_folder, "repo_sightings", max_files_per_trigger)
-    q = (s.where(F.col("language").isNotNull())
-         .withWatermark("observed_at", delay)
-         .dropDuplicates(["seq", "observed_at"])
-         .groupBy(F.window("observed_at", "60 seconds"), "language")
-         .agg(F.count(F.lit(1)).alias("repo_count"))
-         .select(F.col("window.end").alias("batch_end"), "language", "repo_count"))
-    run_available(q.writeStream.outputMode("append").format("parquet").option("path", f"{root}/counts"),
-                  f"{root}/checkpoint")
-    return spark.read.schema("batch_end timestamp, language string, repo_count bigint").parquet(f"{root}/counts")

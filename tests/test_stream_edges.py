@@ -56,6 +56,7 @@ def test_watermark_drops_late_rows(spark):
         (start + m(5), "Python"): 1,
         (start + m(30), "Java"): 1,
         (start + m(31), "Python"): 1,
+        (start + m(121), "Go"): 1,
     }
 
 
