@@ -7,6 +7,8 @@ therefore works on small tables whose size does not grow with the feed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -120,12 +122,9 @@ def panel_payloads(totals: DataFrame, batch_stats_df: DataFrame, top: DataFrame,
 
     parts = [data.select(F.lit("data").alias("panel"), "payload"),
              datacha.select(F.lit("datacha").alias("panel"), "payload"),
-             datastar.select(F.lit("datastar").alias("panel"), "payload")]
-    parts.append(word_payloads(top))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+             datastar.select(F.lit("datastar").alias("panel"), "payload"),
+             word_payloads(top)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def word_payloads(top: DataFrame) -> DataFrame:
