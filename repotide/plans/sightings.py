@@ -352,3 +352,26 @@ def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,
     top = running_top_k(inc, int(span[0]), int(span[1]), k, **({"block": block} if block else {}))
     return top.select(F.timestamp_seconds(F.col("bi") * 60).alias("batch_end"), F.col("g").alias("language"),
                       "rank", "word", "word_count")
+
+
+# ---- trends ---------------------------------------------------------------------
+
+def word_trends(spark: SparkSession, folder: str, recent_batches: int = 15, k: int = 10) -> DataFrame:
+    """Per tracked language, the words whose share rose most in the latest batches."""
+    from repotide.operators.trends import word_trends as trends
+
+    counts = materialize(wd.batch_word_counts(_records(spark, folder, "observed_at", "description")),
+                         "trend-word-counts")
+    if counts.isEmpty():
+        return spark.createDataFrame([], "language string, rank int, word string, recent_count bigint, "
+                                         "earlier_count bigint, recent_share double, earlier_share double, "
+                                         "share_change double")
+    return trends(counts, recent_batches, k=k)
+
+
+def star_movers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per tracked language, the repositories that gained the most stars across their sightings."""
+    from repotide.operators.trends import star_movers as movers
+
+    s = _sightings(spark, folder).select("seq", "observed_at", "full_name", "language", "stars")
+    return movers(s, wd.TRACKED_LANGUAGES, k)

@@ -235,3 +235,36 @@ cum AS (SELECT g.batch_end, w.language, w.word, sum(w.n)::BIGINT AS word_count
 SELECT batch_end, language, CAST(rank AS INTEGER) AS rank, word, word_count FROM (
   SELECT *, row_number() OVER (PARTITION BY batch_end, language ORDER BY word_count DESC, word) AS rank FROM cum)
 WHERE rank <= 10""")
+
+WORD_TRENDS_SQL = _with("""
+, per_batch AS (SELECT language, batch_end, word, count(*) AS n FROM words GROUP BY ALL),
+cut AS (SELECT min(batch_end) AS c FROM (SELECT DISTINCT batch_end FROM per_batch ORDER BY batch_end DESC LIMIT 15)),
+per_word AS (
+  SELECT language, word,
+         sum(CASE WHEN batch_end >= (SELECT c FROM cut) THEN n ELSE 0 END) AS recent_count,
+         sum(CASE WHEN batch_end < (SELECT c FROM cut) THEN n ELSE 0 END) AS earlier_count
+  FROM per_batch GROUP BY ALL),
+tot AS (SELECT language, sum(recent_count) AS rt, sum(earlier_count) AS et FROM per_word GROUP BY language),
+shares AS (
+  SELECT p.*, p.recent_count / t.rt AS recent_share,
+         CASE WHEN t.et > 0 THEN p.earlier_count / t.et ELSE 0.0 END AS earlier_share
+  FROM per_word p JOIN tot t USING (language) WHERE p.recent_count >= 3)
+SELECT language, CAST(rank AS INTEGER) AS rank, word, recent_count::BIGINT AS recent_count,
+       earlier_count::BIGINT AS earlier_count, recent_share, earlier_share, share_change FROM (
+  SELECT *, recent_share - earlier_share AS share_change,
+         row_number() OVER (PARTITION BY language ORDER BY recent_share - earlier_share DESC, word) AS rank
+  FROM shares) WHERE rank <= 10""")
+
+STAR_MOVERS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM repo_sightings WHERE language IS NOT NULL),
+per_repo AS (
+  SELECT full_name,
+         arg_min(stars, (observed_at, seq)) AS first_stars, min(observed_at) AS first_seen,
+         arg_max(stars, (observed_at, seq)) AS last_stars, max(observed_at) AS last_seen,
+         arg_max(language, (observed_at, seq)) AS language
+  FROM s GROUP BY full_name),
+moved AS (SELECT *, last_stars - first_stars AS gain FROM per_repo
+          WHERE language IN ('Python', 'Java', 'C#') AND last_stars - first_stars > 0)
+SELECT language, CAST(rank AS INTEGER) AS rank, full_name, first_stars, last_stars, gain, first_seen, last_seen FROM (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY gain DESC, full_name) AS rank FROM moved)
+WHERE rank <= 10"""

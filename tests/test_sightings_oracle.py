@@ -49,6 +49,8 @@ CASES = {
     "line_sink": (job.line_sink, sql.LINE_SINK_SQL),
     "run_summary": (job.run_summary, sql.RUN_SUMMARY_SQL),
     "top_words_history": (job.top_words_history, sql.TOP_WORDS_HISTORY_SQL),
+    "word_trends": (job.word_trends, sql.WORD_TRENDS_SQL),
+    "star_movers": (job.star_movers, sql.STAR_MOVERS_SQL),
 }
 
 
