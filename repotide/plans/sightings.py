@@ -375,3 +375,17 @@ def star_movers(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
     s = _sightings(spark, folder).select("seq", "observed_at", "full_name", "language", "stars")
     return movers(s, wd.TRACKED_LANGUAGES, k)
+
+
+def language_share_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's share of the records of every batch, for a stacked activity chart.
+
+    The share window is partitioned by batch, so it spans only that batch's
+    languages.
+    """
+    from pyspark.sql import Window
+
+    counts = metrics.batch_counts(_records(spark, folder, "observed_at"))
+    per_batch = Window.partitionBy("batch_end")
+    return counts.select("batch_end", "language", "repo_count",
+                         (F.col("repo_count") / F.sum("repo_count").over(per_batch)).alias("share"))

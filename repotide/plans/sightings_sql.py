@@ -268,3 +268,8 @@ moved AS (SELECT *, last_stars - first_stars AS gain FROM per_repo
 SELECT language, CAST(rank AS INTEGER) AS rank, full_name, first_stars, last_stars, gain, first_seen, last_seen FROM (
   SELECT *, row_number() OVER (PARTITION BY language ORDER BY gain DESC, full_name) AS rank FROM moved)
 WHERE rank <= 10"""
+
+LANGUAGE_SHARE_HISTORY_SQL = _with("""
+SELECT batch_end, language, repo_count,
+       repo_count / sum(repo_count) OVER (PARTITION BY batch_end) AS share
+FROM batch_stats""")

@@ -51,6 +51,7 @@ CASES = {
     "top_words_history": (job.top_words_history, sql.TOP_WORDS_HISTORY_SQL),
     "word_trends": (job.word_trends, sql.WORD_TRENDS_SQL),
     "star_movers": (job.star_movers, sql.STAR_MOVERS_SQL),
+    "language_share_history": (job.language_share_history, sql.LANGUAGE_SHARE_HISTORY_SQL),
 }
 
 
