@@ -385,7 +385,7 @@ def language_share_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    counts = metrics.batch_counts(_records(spark, folder, "observed_at"))
+    counts = metrics.batch_counts(_records(spark, folder, "observed_at", "stars"))
     per_batch = Window.partitionBy("batch_end")
     return counts.select("batch_end", "language", "repo_count",
                          (F.col("repo_count") / F.sum("repo_count").over(per_batch)).alias("share"))
