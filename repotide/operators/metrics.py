@@ -32,7 +32,8 @@ def batch_stats(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
 
 def batch_counts(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Records per (batch_end, language)."""
-    return batch_stats(records, seconds).select("batch_end", "language", "repo_count")
+    return (with_batches(records.select("observed_at", "language"), seconds)
+            .groupBy("batch_end", "language").agg(F.count(F.lit(1)).alias("repo_count")))
 
 
 def batch_complement(records: DataFrame, capacity: int = CAPACITY,

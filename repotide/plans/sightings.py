@@ -128,7 +128,7 @@ def batch_time_label(spark: SparkSession, folder: str, seconds: int = 60) -> Dat
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per language in each 60-second batch."""
-    return metrics.batch_counts(_records(spark, folder, "observed_at", "stars"))
+    return metrics.batch_counts(_records(spark, folder, "observed_at"))
 
 
 def batch_complement(spark: SparkSession, folder: str, capacity: int = metrics.CAPACITY) -> DataFrame:
@@ -158,7 +158,7 @@ def recently_pushed_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every language's running record total after each batch, idle batches included."""
-    return metrics.running_state_history(_records(spark, folder, "observed_at", "stars"))
+    return metrics.running_state_history(_records(spark, folder, "observed_at"))
 
 
 def all_time_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +385,7 @@ def language_share_history(spark: SparkSession, folder: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    counts = metrics.batch_counts(_records(spark, folder, "observed_at", "stars"))
+    counts = metrics.batch_counts(_records(spark, folder, "observed_at"))
     per_batch = Window.partitionBy("batch_end")
     return counts.select("batch_end", "language", "repo_count",
                          (F.col("repo_count") / F.sum("repo_count").over(per_batch)).alias("share"))
