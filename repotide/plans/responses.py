@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.text import wire_description
 from repotide.operators.ranking import rank_within
-from repotide.session import new_work_dir
+from repotide.session import materialize, new_work_dir
 from repotide.sources import responses as rs
 from repotide.sources.lines import encode_line, write_lines
 from repotide.sources.tables import read_table
@@ -78,6 +78,6 @@ def wire_lines_of(records: DataFrame) -> DataFrame:
 def responses_to_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested records as numbered wire lines in send order, also written as a text folder."""
     items = rs.scan_items(_responses(spark, folder))
-    lines = wire_lines_of(ingest_records(items))
+    lines = materialize(wire_lines_of(ingest_records(items)), "wire-lines-table")
     write_lines(lines, new_work_dir(spark, "wire_lines"), order=["line_no"])
     return lines

@@ -283,7 +283,8 @@ def line_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Records as comma-joined wire lines, written to a text folder and returned."""
     from repotide.sources.lines import encode_line, write_lines
 
-    lines = _records(spark, folder).select("seq", encode_line().alias("value"))
+    lines = materialize(_records(spark, folder, "stars", "description").select("seq", encode_line().alias("value")),
+                        "line-sink-table")
     write_lines(lines, new_work_dir(spark, "line_sink"), order=["seq"])
     return lines
 
