@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from repotide.session import ensure_checkpoint_dir
+from repotide.session import materialize
 
 
 def top_k(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
@@ -37,9 +37,8 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column],
               .withColumn("_part", F.spark_partition_id()))
     local_w = Window.partitionBy("_part", *group_cols).orderBy(*order)
     # Range bounds come from a sample, so partition ids are only stable within
-    # one evaluation; a reliable checkpoint pins them for both uses below.
-    ensure_checkpoint_dir(spark)
-    local = ranged.withColumn("_local", F.row_number().over(local_w)).checkpoint(eager=True)
+    # one evaluation; a stored table pins them for both uses below.
+    local = materialize(ranged.withColumn("_local", F.row_number().over(local_w)), "range-ranks")
     sizes = local.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
     before = (Window.partitionBy(*group_cols).orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))

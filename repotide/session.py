@@ -51,13 +51,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the context's reliable checkpoints at the shared checkpoint folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{checkpoint_root(spark)}/repotide/rdd-checkpoints")
-
-
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job below the checkpoint root."""
     return f"{checkpoint_root(spark)}/repotide/{job}/{uuid.uuid4().hex}"
