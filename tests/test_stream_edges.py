@@ -70,3 +70,30 @@ def test_console_prints_banners(spark, capsys):
     assert out.count("----------- batch 0 -----------") == 1
     assert "----------- batch 1: Python words -----------" in out
     assert "only showing top 10 rows" in out or "|rank|" in out
+
+
+def test_late_row_replaces_emitted_record(spark):
+    from repotide.streaming import records_stream
+
+    landing = tempfile.mkdtemp(prefix="repotide-late-")
+    table = os.path.join(landing, "repo_sightings.parquet")
+    os.makedirs(table)
+    root = tempfile.mkdtemp(prefix="repotide-late-run-")
+    first = [(10, 5, T0 + m(1), "o/same", "Python", 3, "first seen", T0 + m(1)),
+             (11, 5, T0 + m(1), "o/other", "Go", 1, "other", T0 + m(1))]
+    # Poll 4 belongs to the same epoch (4-7) and lands late: it wins the name.
+    late = [(9, 4, T0 + m(0, 50), "o/same", "Java", 7, "earlier poll", T0 + m(0, 50))]
+    for i, rows in enumerate([first, late]):
+        _file(os.path.join(table, f"part-{i:05d}.parquet"), rows)
+        records_stream.run_records_stream(spark, landing, root, outputs=("totals", "words", "batches"),
+                                          max_files_per_trigger=1)
+    totals = {r["language"]: r["repo_count"] for r in records_stream.running_totals(spark, root).collect()}
+    assert totals == {"Java": 1, "Go": 1}
+    recs = records_stream.records_of(spark, root, ["seq"], records_stream.RECORD_VALUES)
+    assert sorted(r["seq"] for r in recs.collect()) == [9, 11]
+    words = {(r["language"], r["word"]): r["word_count"] for r in records_stream.running_words(spark, root).collect()}
+    assert words == {("Java", "earlier"): 1, ("Java", "poll"): 1}
+    batches = {(r["batch_end"].replace(tzinfo=None), r["language"]): r["repo_count"]
+               for r in records_stream.batch_figures(spark, root).collect()}
+    start = T0.replace(tzinfo=None)
+    assert batches == {(start + m(1), "Java"): 1, (start + m(2), "Go"): 1}
