@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repotide.operators import metrics
 from repotide.operators import words as wd
-from repotide.session import materialize, new_work_dir
+from repotide.session import materialize, new_work_dir, path_exists
 from repotide.sources import lines as ln
 from repotide.sources.tables import read_table
 
@@ -34,19 +34,13 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
      .select("outcome", "line_id", "received_at", "value", "reason", "language", "stars", "description")
      .write.partitionBy("outcome").parquet(out))
     schema = "line_id bigint, value string, reason string"
-    if not _has_outcome(spark, out, "quarantine"):
+    if not path_exists(spark, f"{out}/outcome=quarantine"):
         # A feed without a single bad line writes no quarantine folder.
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).parquet(out)
             .where(F.col("outcome") == "quarantine").select("line_id", "value", "reason"))
 
 
-def _has_outcome(spark: SparkSession, path: str, outcome: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/outcome={outcome}")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def line_running_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Q1 as the analysis job counts it: valid lines per exact language field."""
     return metrics.running_counts(ln.valid_records(_lines(spark, folder)))

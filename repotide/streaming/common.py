@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.session import path_exists
+
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows of `table`, replacing that batch's earlier attempt."""
@@ -16,13 +18,8 @@ def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, table: str, schema: str | None = None) -> DataFrame:
     """All micro-batches of `table` with their `batch_id`; empty if none were written."""
     path = f"{root}/{table}"
-    if schema is not None:
-        try:
-            return spark.read.parquet(path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            return spark.createDataFrame([], f"{schema}, batch_id int")
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.parquet(path)
 
 

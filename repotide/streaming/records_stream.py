@@ -22,6 +22,7 @@ from repotide.functions.text import split_tokens, wire_description
 from repotide.operators import panels
 from repotide.operators import words as wd
 from repotide.sources import responses as rs
+from repotide.session import path_exists
 from repotide.sources.tables import read_stream_table
 from repotide.streaming.common import (for_each_nonempty, maybe_snapshot, read_batches, run_available,
                                        SNAPSHOT_EVERY, running_table, write_batch)
@@ -124,16 +125,10 @@ def batch_figures(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_running(spark: SparkSession, root: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
     """Fold the running tables this stream keeps into snapshots when they are due."""
     for table, (keys, values, schema) in RUNNING_TABLES.items():
-        if _has_batches(spark, root, table):
+        if path_exists(spark, f"{root}/{table}"):
             maybe_snapshot(spark, root, table, keys, values, schema, batch_id, every)
 
 
-def _has_batches(spark: SparkSession, root: str, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}")
-    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
-
-
 def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:
     """Current records: changes whose additions were never retracted."""
     ch = read_batches(spark, root, "changes")
