@@ -61,6 +61,24 @@ def trailing_history(series: DataFrame, n: int = HISTORY_POINTS) -> DataFrame:
     return series.join(F.broadcast(latest_batches(series, n)), "batch_end", "left_semi")
 
 
+def counts_wide(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Record counts of Python, Java and C# (as CSharp) per `keys`, in one aggregation."""
+    aggs = [F.count(F.when(F.col("language") == lang, 1)).cast("bigint").alias(name) for lang, name in WIDE_COLUMNS]
+    return records.groupBy(*keys).agg(*aggs) if keys else records.agg(*aggs)
+
+
+def complement_wide(batched_records: DataFrame, capacity: int) -> DataFrame:
+    """Q2 values of Python, Java and CSharp per batch_end straight from records, 0 where absent.
+
+    One grouped aggregation with map-side combining, instead of a per-language
+    aggregate followed by a pivot.
+    """
+    counts = counts_wide(batched_records, ["batch_end"])
+    return counts.select("batch_end", *[
+        F.when(F.col(name) > 0, F.lit(capacity) - F.col(name)).otherwise(F.lit(0)).cast("bigint").alias(name)
+        for _, name in WIDE_COLUMNS])
+
+
 def history_wide(series: DataFrame, value: str = "complement") -> DataFrame:
     """Python, Java and CSharp values per batch_end on one time axis, 0 where absent."""
     return wide_by_language(series, value, ["batch_end"])

@@ -211,7 +211,7 @@ def word_count_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def totals_wide(spark: SparkSession, folder: str) -> DataFrame:
     """One row with the running totals of Python, Java and C# (as CSharp), 0 when absent."""
-    return panels.totals_wide(metrics.running_counts(_records(spark, folder, "language")))
+    return panels.counts_wide(_records(spark, folder, "language"), [])
 
 
 def fill_missing_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +234,8 @@ def trailing_history(spark: SparkSession, folder: str, n: int = panels.HISTORY_P
 
 def history_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The Q2 series of Python, Java and CSharp aligned on one time axis, 0 where absent."""
-    return panels.history_wide(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")))
+    batched = metrics.with_batches(_records(spark, folder, "observed_at"))
+    return panels.complement_wide(batched, metrics.CAPACITY)
 
 
 def q2_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
