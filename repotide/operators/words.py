@@ -39,7 +39,8 @@ def filter_languages(records: DataFrame, languages: list[str] | DataFrame = TRAC
     as the tracked rows of a language lookup table).
     """
     if isinstance(languages, DataFrame):
-        return records.join(languages.select("language").distinct(), "language", "left_semi")
+        # A semi join keeps each record once however often a language is listed.
+        return records.join(languages.select("language"), "language", "left_semi")
     return records.where(F.col("language").isin(list(languages)))
 
 
