@@ -53,7 +53,7 @@ def sighting_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str
                                   ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES, retention)
 
 
-def item_changes(stream: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
+def item_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
     """Signed record changes of a search-response stream, in merge order."""
     items = rs.scan_items(stream).where(F.col("language").isNotNull())
     cand = items.select(
@@ -63,10 +63,11 @@ def item_changes(stream: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
         F.unix_micros("pushed_at").alias("pushed_us"), "query_language",
         F.col("pushed_at").isNull().cast("int").alias("p_null"),
         F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"),
-        rs.page_rank().alias("p_page"))
+        rs.page_rank().alias("p_page"), "observed_at")
     return first_sighting_changes(
         cand, "epoch", "full_name",
-        ["poll_id", "p_null", "p_push", "p_page", "query_language", "response_id", "item_index"], ITEM_VALUES)
+        ["poll_id", "p_null", "p_push", "p_page", "query_language", "response_id", "item_index"], ITEM_VALUES,
+        retention)
 
 
 def _deltas(changes: DataFrame, root: str, batch_id: int, outputs: tuple[str, ...]) -> None:
@@ -153,7 +154,7 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
     if table == "repo_sightings":
         changes = sighting_changes(stream, polls_per_epoch, retention)
     else:
-        changes = item_changes(stream, polls_per_epoch)
+        changes = item_changes(stream, polls_per_epoch, retention)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, "changes", batch_id)

@@ -201,3 +201,17 @@ def test_parse_stream_quarantine_equals_batch(spark):
 def test_records_stream_on_odd_rows(spark):
     got = run_in_two_stops(spark, streams.stream_sightings_to_records, "repo_sightings", "odd")
     same(got, batch.sightings_to_records(spark, scale_folder("odd")))
+
+
+def test_response_stream_with_generous_retention(spark):
+    from repotide.streaming import records_stream
+
+    def job(spark, folder, root, max_files_per_trigger=None):
+        records_stream.run_records_stream(spark, folder, root, table="search_responses", outputs=("totals",),
+                                          max_files_per_trigger=max_files_per_trigger, retention="30 days")
+        return records_stream.running_totals(spark, root)
+
+    got = run_in_two_stops(spark, job, "search_responses", "sf0.01")
+    want = response_jobs.ingest_search_responses(spark, scale_folder("sf0.01")).groupBy("language").count() \
+        .withColumnRenamed("count", "repo_count")
+    same(got, want)
