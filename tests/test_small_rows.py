@@ -102,3 +102,19 @@ def test_missing_language_panels(spark, folder):
     summary = [r["line"] for r in job.run_summary(spark, folder).orderBy("line_no").collect()]
     assert summary[1:4] == ["Python:3:5.7", "Java:2:15.0", "CSharp:2:1.5"]
     assert summary[6] == "CSharp:"
+
+
+def test_language_without_records(spark):
+    path = tempfile.mkdtemp(prefix="repotide-small-noc-")
+    rows = [(s, p, T0 + dt.timedelta(seconds=15 * p), n, lang, st, d, T0 + dt.timedelta(seconds=pu))
+            for s, p, n, lang, st, d, pu in ROWS if lang != "C#"]
+    spark.createDataFrame(rows, SCHEMAS["repo_sightings"]).write.parquet(os.path.join(path, "repo_sightings.parquet"))
+    langs = [("Python", "Python", 1, True, 50), ("Java", "Java", 2, True, 50), ("C#", "CSharp", 3, True, 50)]
+    spark.createDataFrame(langs, SCHEMAS["query_languages"]).write.parquet(os.path.join(path, "query_languages.parquet"))
+    summary = [r["line"] for r in job.run_summary(spark, path).orderBy("line_no").collect()]
+    assert summary[3] == "CSharp:0:0.0" and summary[6] == "CSharp:"
+    assert {r["label"] for r in job.star_panel(spark, path).collect()} == {"Python", "Java"}
+    filled = {r["label"]: r["repo_count"] for r in job.fill_missing_languages(spark, path).collect()}
+    assert filled["CSharp"] == 0
+    wide = job.totals_wide(spark, path).first()
+    assert (wide["Python"], wide["Java"], wide["CSharp"]) == (3, 2, 0)
