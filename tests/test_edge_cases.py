@@ -78,3 +78,18 @@ def test_history_keeps_last_six_of_eight_batches(spark):
     rows = [(i, i * 4, i * 60, f"o/r{i}", "Java", 0, "x", i * 60) for i in range(8)]
     got = sorted({r["batch_end"] for r in job.trailing_history(spark, _sightings(spark, rows)).collect()})
     assert got == [T0 + dt.timedelta(minutes=m) for m in range(3, 9)]
+
+
+def test_republishing_a_batch_changes_nothing(spark):
+    from repotide.streaming.common import maybe_snapshot, read_batches, running_table, write_batch
+
+    root = tempfile.mkdtemp(prefix="repotide-retry-")
+    schema = "language string, n bigint"
+    batches = {0: [("Python", 2), ("Java", 1)], 1: [("Python", 1)], 2: [("C#", 4)]}
+    for batch_id, rows in batches.items():
+        for _ in range(2):  # a retried micro-batch writes its folder again
+            write_batch(spark.createDataFrame(rows, schema), root, "totals", batch_id)
+            maybe_snapshot(spark, root, "totals", ["language"], ["n"], schema, batch_id, every=1)
+    assert read_batches(spark, root, "totals", schema).count() == 4
+    got = {r["language"]: r["n"] for r in running_table(spark, root, "totals", ["language"], ["n"], schema).collect()}
+    assert got == {"Python": 3, "Java": 1, "C#": 4}
