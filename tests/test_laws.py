@@ -75,3 +75,26 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == want
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from repotide.plans import lines as line_jobs
+    from repotide.plans import responses as response_jobs
+
+    folder = scale_folder("sf0.001")
+    jobs = (job.batch_time_label, job.run_summary, job.panel_payload, response_jobs.search_response_scan,
+            line_jobs.dashboard_batch_panels)
+
+    def as_text(df):
+        cols = [F.unix_micros(c).cast("string") if t == "timestamp" else F.col(c).cast("string")
+                for c, t in df.dtypes]
+        return sorted(tuple(r) for r in df.select(*cols).collect())
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    want = [as_text(f(spark, folder)) for f in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [as_text(f(spark, folder)) for f in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == want
