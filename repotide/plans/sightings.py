@@ -40,7 +40,8 @@ def write_records(records: DataFrame, path: str) -> DataFrame:
      # each task writes few files, and no sampling pass is needed.
      .repartition("observed_day", F.floor(F.col("poll_id") / 64))
      .write.mode("errorifexists").partitionBy("observed_day").parquet(path))
-    return records.sparkSession.read.parquet(path).select(*records.columns)
+    # Read with the known schema, so an empty result reads back as empty.
+    return records.sparkSession.read.schema(records.schema).parquet(path).select(*records.columns)
 
 
 # ---- records and their steps -------------------------------------------------
