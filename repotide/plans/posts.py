@@ -105,10 +105,13 @@ def serve_dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
                      {"language": "language", "count": "count"})
     cha_first = cha_rows.groupBy("batch_end", "language").agg(F.min_by("count", "pos").alias("count"))
     tracked = _bounded_rows(langs)
-    grid = recent.select("batch_end", F.explode(F.array(*[
-        F.struct(F.lit(r["language"]).alias("language"), F.lit(r["label"]).alias("label"),
-                 F.lit(r["position"]).cast("int").alias("position")) for r in tracked])).alias("l")
-    ).select("batch_end", "l.*")
+    if tracked:
+        grid = recent.select("batch_end", F.explode(F.array(*[
+            F.struct(F.lit(r["language"]).alias("language"), F.lit(r["label"]).alias("label"),
+                     F.lit(r["position"]).cast("int").alias("position")) for r in tracked])).alias("l")
+        ).select("batch_end", "l.*")
+    else:
+        grid = spark.createDataFrame([], "batch_end timestamp, language string, label string, position int")
     history = grid.join(cha_first, ["batch_end", "language"], "left").select(
         F.lit("history").alias("section"), F.col("label").alias("series"), "position",
         "batch_end", F.col("language").alias("name"),

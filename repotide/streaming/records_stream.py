@@ -33,6 +33,14 @@ ITEM_VALUES = ["response_id", "item_index", "poll_id", "observed_us", "full_name
                "description", "pushed_us", "query_language"]
 
 OUTPUTS_ALL = ("totals", "words", "batches", "top", "snapshots")
+# Schemas of the signed change tables, for reading them before any batch wrote one.
+CHANGE_SCHEMAS = {
+    "seq": "sign int, seq bigint, poll_id bigint, observed_us bigint, full_name string, language string, "
+           "stars bigint, description string, pushed_us bigint",
+    "response_id": "sign int, response_id bigint, item_index int, poll_id bigint, observed_us bigint, "
+                   "full_name string, language string, stars bigint, description string, pushed_us bigint, "
+                   "query_language string",
+}
 
 
 def _sighting_candidates(stream: DataFrame, polls_per_epoch: int) -> DataFrame:
@@ -132,7 +140,7 @@ def snapshot_running(spark: SparkSession, root: str, batch_id: int, every: int =
 
 def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:
     """Current records: changes whose additions were never retracted."""
-    ch = read_batches(spark, root, "changes")
+    ch = read_batches(spark, root, "changes", CHANGE_SCHEMAS[key[0]])
     net = ch.groupBy(*key).agg(F.sum("sign").alias("_net")).where(F.col("_net") > 0)
     adds = ch.where(F.col("sign") > 0).dropDuplicates(key)
     return adds.join(net, key, "left_semi").select(*columns)
