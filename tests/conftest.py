@@ -33,11 +33,11 @@ def spark() -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="repotide-test-ckpt-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="repotide-test-ckpt-"))
     yield session
     session.stop()
 
