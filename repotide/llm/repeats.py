@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.words import Words, scramble, split_words, text_slices, window_hashes
@@ -169,10 +169,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     survey = source.mapInArrow(_survey(window), "id long, n_words long, d1 long, d2 long, whole string, "
                                                 "anchors array<long>, twice array<boolean>").checkpoint()
-    same = Window.partitionBy("n_words", "d1", "d2").orderBy("id")
-    # Spark keeps only the first row of each group before it shuffles.
-    first = (survey.where(F.col("n_words") >= window).select("id", "n_words", "d1", "d2", "anchors", "twice")
-             .withColumn("r", F.row_number().over(same)).where("r = 1").select("id", "anchors", "twice").checkpoint())
+    # Texts that repeat an earlier one as a whole; of each such group, only the first text is looked at further.
+    same, long = ["n_words", "d1", "d2"], survey.where(F.col("n_words") >= window)
+    groups = long.groupBy(same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
+    copies = long.select("id", *same).join(groups, same).where("id != first").select("id").checkpoint()
+    first = long.select("id", "anchors", "twice").join(copies, "id", "left_anti")
     anchors = first.select("id", F.explode(F.arrays_zip("anchors", "twice")).alias("a")).select(
         "id", F.col("a.anchors").alias("anchor"), F.col("a.twice").alias("twice"))
     often = (anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("c"), F.max("twice").alias("t"))
@@ -184,8 +185,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .groupBy("f.id").agg(F.collect_list("f.at").alias("firsts")))
     schema = "id long, removed long, digest string" + ", kept_text string" * with_text
     changed = texts.join(firsts, "id", "left").mapInArrow(_remove(window, with_text), schema)
-    found = survey.select("id", "n_words", "whole").join(first.select("id", F.lit(True).alias("first")), "id", "left")
-    copy = (F.col("n_words") >= window) & F.col("first").isNull()
+    found = survey.select("id", "n_words", "whole").join(copies.withColumn("copy", F.lit(True)), "id", "left")
+    copy = F.col("copy").isNotNull()
     return found.join(changed, "id", "left").select(
         F.col("id").alias(id_col), "n_words",
         F.when(copy, F.col("n_words")).otherwise(F.coalesce("removed", F.lit(0))).alias("n_removed"),
