@@ -30,7 +30,7 @@ from repotide.llm.components import components
 from repotide.llm.words import scramble, split_words, text_slices, window_hashes
 
 BANDS, BAND_SLOTS = 32, 6
-TEXTS_PER_BLOCK = 1000
+TEXTS_PER_BLOCK = 300
 
 
 def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, list[np.ndarray]]]:
