@@ -169,16 +169,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     survey = source.mapInArrow(_survey(window), "id long, n_words long, d1 long, d2 long, whole string, "
                                                 "anchors array<long>, twice array<boolean>").checkpoint()
-    # Texts that repeat an earlier one as a whole; of each such group, only the first text is looked at further.
+    # Texts that repeat an earlier one as a whole are settled by that.
     same, long = ["n_words", "d1", "d2"], survey.where(F.col("n_words") >= window)
     groups = long.groupBy(same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
     copies = long.select("id", *same).join(groups, same).where("id != first").select("id").checkpoint()
-    first = long.select("id", "anchors", "twice").join(copies, "id", "left_anti")
-    anchors = first.select("id", F.explode(F.arrays_zip("anchors", "twice")).alias("a")).select(
-        "id", F.col("a.anchors").alias("anchor"), F.col("a.twice").alias("twice"))
-    often = (anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("c"), F.max("twice").alias("t"))
-             .where("c > 1 or t").select("anchor").checkpoint())
-    repeated = (anchors.join(often, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("repeated")).checkpoint())
+    anchors = long.select("id", "d1", F.explode(F.arrays_zip("anchors", "twice")).alias("a")).select(
+        "id", "d1", F.col("a.anchors").alias("anchor"), F.col("a.twice").alias("twice"))
+    # An anchor repeats if a text has it twice or if two different texts have it; whole copies don't count.
+    often = (anchors.groupBy("anchor")
+             .agg(F.min("d1").alias("least"), F.max("d1").alias("most"), F.max("twice").alias("twice"))
+             .where("least != most or twice").select("anchor").checkpoint())
+    repeated = (anchors.select("anchor", "id").join(often, "anchor").groupBy("id")
+                .agg(F.collect_list("anchor").alias("repeated")).join(copies, "id", "left_anti").checkpoint())
     texts = source.join(repeated, "id")
     windows = texts.mapInArrow(_windows(window), "window long, id long, at int")
     firsts = (windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("f"))
