@@ -12,9 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from repotide.plans import lines, posts, responses, sightings, streams
+from repotide.plans import lines, posts, responses, sightings, streams, views
 
-MODULES = [sightings, responses, lines, posts, streams]
+MODULES = [sightings, responses, lines, posts, streams, views]
 
 
 def job_names() -> dict:
@@ -26,8 +26,8 @@ def job_names() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "folder"] and signature.return_annotation == "DataFrame":
                 jobs[name] = fn
     return jobs
 

@@ -1,45 +1,25 @@
 """Approximate figures for feeds too large to count exactly.
 
-Distinct repositories use HyperLogLog++ (`approx_count_distinct`), with an
-exact recount only for groups whose estimate is small, where a sketch's
-collisions would show. Star quantiles use `percentile_approx`. Heavy-hitter
-words use a candidate pass: a word whose share of a language's words is at
-least phi overall has at least that share in some partition, so each task
-reports its locally frequent words, and only those candidates (at most 1/phi
-per language and partition) are counted exactly.
+Distinct repositories come from one theta sketch per group, which is exact for
+small groups. Star quantiles use `percentile_approx`. Heavy-hitter words are
+those that make up at least a given share of a language's words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repotide.session import materialize, ship_by_value
-
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
-# Estimates below this are recounted exactly.
-EXACT_BELOW = 200
+# Sketches keep 2 to this power hashes: exact up to about that many values, then within about 1 %.
+SKETCH_LOG_SIZE = 14
 # Rank accuracy of the quantile sketches: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Candidate words per language and task never exceed 1/phi; larger candidate sets are refused.
-MAX_CANDIDATES = 5_000_000
 
 
-def approx_distinct(df: DataFrame, keys: list[str], col: str, rsd: float = DISTINCT_RSD,
-                    exact_below: int | None = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct `col` per group; groups estimated below `exact_below` are counted exactly."""
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("double").alias("approx"))
-    if exact_below is None:
-        return est
-    small = est.where(F.col("approx") < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").select(*keys, col).distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce("exact", "approx").alias("approx")))
+def approx_distinct(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """Estimated number of distinct values of `col` per group, as `approx`."""
+    sketch = F.theta_sketch_agg(col, SKETCH_LOG_SIZE)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx"))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float],
@@ -50,37 +30,8 @@ def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str,
     return out.select(*keys, *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(probs)])
 
 
-def _local_heavy(phi: float):
-    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if not b.empty]
-        if not frames:
-            return
-        words = pd.concat(frames, ignore_index=True)
-        counts = words.groupby(["language", "h"], sort=False).size().rename("c").reset_index()
-        totals = counts.groupby("language")["c"].transform("sum")
-        yield counts.loc[counts["c"] >= phi * totals, ["language", "h"]]
-    return fn
-
-
-def heavy_hitters(words: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Words with at least a `phi` share of their language's words, with exact counts.
-
-    `words` has one row per occurrence: (language, word).
-    """
-    ship_by_value(__name__)
-    # Tasks see 64-bit word hashes, not the words: a collision can only add a
-    # candidate, and candidates are counted exactly below.
-    hashed = words.withColumn("h", F.xxhash64("word"))
-    # Stored once: the size check and the recount both read the same candidates.
-    candidates = materialize(
-        hashed.select("language", "h").mapInPandas(_local_heavy(phi), "language string, h bigint").distinct(),
-        "heavy-candidates")
-    n = candidates.count()
-    if n > MAX_CANDIDATES:
-        raise ValueError(f"{n} heavy-hitter candidates exceed the bound of {MAX_CANDIDATES}")
-    totals = words.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
-    counted = (hashed.join(F.broadcast(candidates), ["language", "h"], "left_semi")
-               .groupBy("language", "word").agg(F.count(F.lit(1)).alias("c")))
-    return (counted.join(totals, "language")
-            .where(F.col("c") >= F.lit(phi) * F.col("n"))
-            .select("language", "word", F.col("c").cast("double").alias("est_count")))
+def heavy_hitters(word_counts: DataFrame, phi: float = 0.01) -> DataFrame:
+    """Words with at least a `phi` share of their language's words. `word_counts`: (language, word, word_count)."""
+    totals = word_counts.groupBy("language").agg(F.sum("word_count").alias("n"))
+    return (word_counts.join(totals, "language").where(F.col("word_count") >= F.lit(phi) * F.col("n"))
+            .select("language", "word", F.col("word_count").cast("double").alias("est_count")))

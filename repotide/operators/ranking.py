@@ -45,5 +45,5 @@ def rank_within(df: DataFrame, group_cols: list[str], order: list[Column],
     offsets = sizes.select("_part", *group_cols,
                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (local.join(offsets, ["_part", *group_cols])
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(rank_col, F.col("_offset") + F.col("_local"))
             .drop("_part", "_local", "_offset"))

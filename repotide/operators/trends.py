@@ -41,7 +41,7 @@ def word_trends(batch_words: DataFrame, recent_batches: int = RECENT_BATCHES,
                                                    F.col("earlier_count") / F.col("earlier_total"))
                           .otherwise(F.lit(0.0)))
               .withColumn("share_change", F.col("recent_share") - F.col("earlier_share"))
-              .where(F.col("recent_count") >= min_recent))
+              .where((F.col("recent_count") >= min_recent) & (F.col("share_change") > 0)))
     ranked = top_k(shares, ["language"], [F.col("share_change").desc(), F.col("word").asc()], k)
     return ranked.select("language", F.col("rank").cast("int"), "word",
                          F.col("recent_count").cast("bigint"), F.col("earlier_count").cast("bigint"),

@@ -87,7 +87,7 @@ def top_words(word_counts: DataFrame, k: int = TOP_WORDS, by: tuple[str, ...] =
 def rank_words(word_counts: DataFrame) -> DataFrame:
     """Rank a language's whole vocabulary, spread over range partitions."""
     ranked = rank_within(word_counts, ["language"], word_order())
-    return ranked.select("language", "rank", "word", "word_count")
+    return ranked.select("language", F.col("rank").cast("int"), "word", "word_count")
 
 
 def word_count_map(top: DataFrame) -> DataFrame:

@@ -17,18 +17,6 @@ PAGE_WORDS = 10
 PAGE_HISTORY = 6
 
 
-# Upper bound on tracked languages read into a plan as literals.
-MAX_TRACKED = 1000
-
-
-def _bounded_rows(df: DataFrame) -> list:
-    """Collect a small dimension table, refusing one larger than MAX_TRACKED rows."""
-    rows = df.limit(MAX_TRACKED + 1).collect()
-    if len(rows) > MAX_TRACKED:
-        raise ValueError(f"more than {MAX_TRACKED} tracked languages")
-    return rows
-
-
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "panel_posts")
 
@@ -99,19 +87,13 @@ def serve_dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
     per_batch = (cha.groupBy("batch_end")
                  .agg(F.max(F.struct("posted_at", "post_id", "payload")).alias("b"))
                  .select("batch_end", F.col("b.payload").alias("payload")))
-    recent = per_batch.join(F.broadcast(per_batch.select("batch_end").orderBy(F.col("batch_end").desc())
-                                        .limit(PAGE_HISTORY)), "batch_end", "left_semi")
+    latest = per_batch.orderBy(F.col("batch_end").desc()).limit(PAGE_HISTORY).select(F.unix_micros("batch_end"))
+    ends = F.array(*[F.timestamp_micros(F.lit(r[0])) for r in latest.collect()]).cast("array<timestamp>")
+    recent = per_batch.where(F.array_contains(ends, F.col("batch_end")))
     cha_rows = _rows(recent.withColumn("p", ps.parsed_payload("datacha")),
                      {"language": "language", "count": "count"})
     cha_first = cha_rows.groupBy("batch_end", "language").agg(F.min_by("count", "pos").alias("count"))
-    tracked = _bounded_rows(langs)
-    if tracked:
-        grid = recent.select("batch_end", F.explode(F.array(*[
-            F.struct(F.lit(r["language"]).alias("language"), F.lit(r["label"]).alias("label"),
-                     F.lit(r["position"]).cast("int").alias("position")) for r in tracked])).alias("l")
-        ).select("batch_end", "l.*")
-    else:
-        grid = spark.createDataFrame([], "batch_end timestamp, language string, label string, position int")
+    grid = langs.withColumn("batch_end", F.explode(ends))
     history = grid.join(cha_first, ["batch_end", "language"], "left").select(
         F.lit("history").alias("section"), F.col("label").alias("series"), "position",
         "batch_end", F.col("language").alias("name"),

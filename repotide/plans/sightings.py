@@ -306,7 +306,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 # ---- approximate figures ------------------------------------------------------
 
 def approx_distinct_repos(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct repositories per language, estimated; exact where small."""
+    """Distinct repositories per language, estimated from one sketch per language."""
     from repotide.operators.approx import approx_distinct
 
     s = rec.drop_null_language(_sightings(spark, folder).select("language", "full_name"))
@@ -319,7 +319,7 @@ def approx_distinct_repos_per_batch(spark: SparkSession, folder: str) -> DataFra
 
     s = metrics.with_batches(rec.drop_null_language(
         _sightings(spark, folder).select("observed_at", "language", "full_name")))
-    return approx_distinct(s, ["batch_end", "language"], "full_name", exact_below=None) \
+    return approx_distinct(s, ["batch_end", "language"], "full_name") \
         .withColumnRenamed("approx", "approx_repos")
 
 
@@ -334,9 +334,9 @@ def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> Dat
     """Heavy-hitter words (at least a phi share of a language's words) with their counts."""
     from repotide.operators.approx import heavy_hitters
 
-    # The word stream is read twice (candidate pass and exact recount): store the records once.
-    records = materialize(_records(spark, folder, "description"), "heavy-records")
-    return heavy_hitters(wd.words(records), phi)
+    counts = wd.running_word_counts(_records(spark, folder, "description"))
+    # Both the totals and the filter read the counts, which are far smaller than the records.
+    return heavy_hitters(materialize(counts, "heavy-word-counts"), phi)
 
 
 def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,

@@ -253,7 +253,7 @@ SELECT language, CAST(rank AS INTEGER) AS rank, word, recent_count::BIGINT AS re
        earlier_count::BIGINT AS earlier_count, recent_share, earlier_share, share_change FROM (
   SELECT *, recent_share - earlier_share AS share_change,
          row_number() OVER (PARTITION BY language ORDER BY recent_share - earlier_share DESC, word) AS rank
-  FROM shares) WHERE rank <= 10""")
+  FROM shares WHERE recent_share > earlier_share) WHERE rank <= 10""")
 
 STAR_MOVERS_SQL = """
 WITH s AS (SELECT DISTINCT * FROM repo_sightings WHERE language IS NOT NULL),

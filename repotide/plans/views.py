@@ -9,12 +9,16 @@ as one plan, optimized together with the SQL around it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from repotide.functions.batches import time_of_day_label
 from repotide.operators import metrics, panels
 from repotide.operators import words as wd
 from repotide.plans import sightings
+from repotide.session import materialize
 from repotide.sources.tables import SCHEMAS, read_table
 
 
@@ -48,3 +52,42 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
         df.createOrReplaceTempView(name)
         names.append(name)
     return names
+
+
+def panel_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six current dashboard results by panel name, each with its own columns and a `position` in its order."""
+    records = materialize(sightings._records(spark, folder, "observed_at", "stars", "description"), "panel-records")
+    stats = materialize(metrics.batch_stats(records), "panel-stats")
+    last = stats.join(stats.agg(F.max("batch_end").alias("batch_end")), "batch_end")
+
+    def placed(df: DataFrame, *order: str) -> DataFrame:
+        # One row per language: a single window is enough.
+        return df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+    totals = stats.groupBy("language").agg(F.sum("repo_count").cast("bigint").alias("count"))
+    complements = last.select("language", (metrics.CAPACITY - F.col("repo_count")).cast("bigint").alias("count"),
+                              time_of_day_label("batch_end").alias("C_time"))
+    ranked = materialize(wd.rank_words(wd.running_word_counts(records)), "panel-words")
+    return {
+        "data": placed(totals, "count", "language"),
+        "datacha": placed(complements, "count", "language"),
+        "datastar": placed(last.select("language", (F.col("star_sum") / F.col("repo_count")).alias("star_average")),
+                           "language"),
+        **{panel: ranked.where(F.col("language") == language).select(
+            F.col("word").alias(column), F.col("word_count").alias("count"), F.col("rank").cast("bigint").alias("position"))
+           for panel, language, column in (("data1", "Python", "Pythonwords"), ("data2", "C#", "CSharpwords"),
+                                           ("data3", "Java", "Javawords"))},
+    }
+
+
+def panel_select(spark: SparkSession, folder: str) -> DataFrame:
+    """All six current panels in one table, one row per panel row, each selected from its named view."""
+    parts = []
+    for panel, table in panel_tables(spark, folder).items():
+        table.createOrReplaceTempView(panel)
+        name = next(c for c in table.columns if c == "language" or c.endswith("words"))
+        has = lambda column, kind: column if column in table.columns else f"CAST(NULL AS {kind}) AS {column}"
+        parts.append(spark.sql(
+            f"SELECT '{panel}' AS panel, position, {name} AS name, {has('count', 'BIGINT')}, "
+            f"{has('star_average', 'DOUBLE')}, {has('C_time', 'STRING')} FROM {panel}"))
+    return reduce(DataFrame.unionByName, parts)

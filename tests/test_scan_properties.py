@@ -53,3 +53,7 @@ def test_rank_within(spark, data, partitions):
         for i, t in enumerate(sorted((t for gg, t, _ in data if gg == g), reverse=True), start=1):
             want[(g, t)] = i
     assert got == want
+
+
+def test_ranks_are_wide_enough_for_long_tables(spark):
+    assert dict(rank_within(spark.range(3), [], [F.col("id")]).dtypes)["rank"] == "bigint"

@@ -21,3 +21,23 @@ def test_panel_selects_in_sql(spark):
     assert spark_rows(top)[1] == spark_rows(job.top_words(spark, folder))[1]
     wide = spark.sql("SELECT Python, Java, CSharp FROM wide_totals")
     assert spark_rows(wide)[1] == spark_rows(job.totals_wide(spark, folder))[1]
+
+
+def test_panel_select_by_hand(spark, tmp_path):
+    """Two Java records and one C# record in two batches, worked out by hand."""
+    from datetime import datetime
+
+    from repotide.plans.views import panel_select
+
+    at = lambda minute: datetime(2024, 5, 6, 12, minute, 10)
+    rows = [(1, 1, at(0), "a/x", "Java", 10, "fast fast db", at(0)), (2, 1, at(0), "a/y", "C#", 4, None, at(0)),
+            (3, 5, at(1), "a/x", "Java", 21, "db", at(1))]
+    columns = ["seq", "poll_id", "observed_at", "full_name", "language", "stars", "description", "pushed_at"]
+    frame = spark.createDataFrame(rows, "seq long, poll_id long, observed_at timestamp, full_name string, "
+                                        "language string, stars long, description string, pushed_at timestamp")
+    frame.select(columns).write.parquet(str(tmp_path / "repo_sightings.parquet"))
+    found = sorted(tuple(r) for r in panel_select(spark, str(tmp_path)).collect())
+    assert found == [
+        ("data", 1, "C#", 1, None, None), ("data", 2, "Java", 2, None, None),
+        ("data3", 1, "db", 2, None, None), ("data3", 2, "fast", 2, None, None),
+        ("datacha", 1, "Java", 149, None, "12:02:00"), ("datastar", 1, "Java", None, 21.0, None)]
