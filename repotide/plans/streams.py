@@ -97,9 +97,9 @@ def publish_batches(spark: SparkSession, folder: str, root: str | None = None,
 
 def console_sink(spark: SparkSession, folder: str, root: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Print totals and word lists after every micro-batch; return the final totals panel."""
+    """Print the six panels under their batch time after every micro-batch; return the final totals panel."""
     root = root or new_work_dir(spark, "console")
-    records_stream.run_records_stream(spark, folder, root, outputs=("totals", "words", "top"),
+    records_stream.run_records_stream(spark, folder, root, outputs=("totals", "words", "batches", "top"),
                                       max_files_per_trigger=max_files_per_trigger, print_results=True)
     return panels.order_by_count(records_stream.running_totals(spark, root))
 

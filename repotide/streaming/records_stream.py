@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from repotide.functions.batches import batch_end
 from repotide.functions.text import split_tokens, wire_description
-from repotide.operators import panels
+from repotide.operators import metrics, panels
 from repotide.operators import words as wd
 from repotide.sources import responses as rs
 from repotide.session import path_exists
@@ -183,10 +183,21 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
 
 
 def print_batch(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Print the batch's results under a banner: twenty rows of totals, ten of words."""
-    print(f"----------- batch {batch_id} -----------")
-    panels.order_by_count(running_totals(spark, root)).show(20, truncate=False)
+    """Print the six panels as of the newest 60-second batch, each under its time: ten rows of words, else twenty."""
+    figures = batch_figures(spark, root)
+    newest = figures.agg(F.max("batch_end").alias("batch_end"))
+    last = figures.join(newest, "batch_end")
+    time = newest.select(F.date_format("batch_end", "yyyy-MM-dd HH:mm:ss")).first()[0]
     tops = spark.read.parquet(f"{root}/top/batch_id={batch_id}")
-    for lang in wd.TRACKED_LANGUAGES:
-        print(f"----------- batch {batch_id}: {lang} words -----------")
-        tops.where(F.col("language") == lang).orderBy("rank").show(10, truncate=False)
+    shown = {
+        "totals": (panels.order_by_count(running_totals(spark, root)), 20),
+        "Q2": (last.select("language", (metrics.CAPACITY - F.col("repo_count")).alias("count"))
+               .orderBy("count", "language"), 20),
+        "average stars": (last.select("language", (F.col("star_sum") / F.col("repo_count")).alias("star_average"))
+                          .orderBy("language"), 20),
+        **{f"{lang} words": (tops.where(F.col("language") == lang).orderBy("rank"), 10)
+           for lang in wd.TRACKED_LANGUAGES},
+    }
+    for name, (panel, rows) in shown.items():
+        print(f"----------- {time}: {name} -----------")
+        panel.show(rows, truncate=False)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pyarrow as pa
@@ -67,9 +68,12 @@ def test_console_prints_banners(spark, capsys):
     streams.console_sink(spark, landing, root=tempfile.mkdtemp(prefix="repotide-console-"),
                          max_files_per_trigger=2)
     out = capsys.readouterr().out
-    assert out.count("----------- batch 0 -----------") == 1
-    assert "----------- batch 1: Python words -----------" in out
-    assert "only showing top 10 rows" in out or "|rank|" in out
+    sections = re.findall(r"-{11} (\d{4}-\d\d-\d\d \d\d:\d\d:00): ([^\n]+) -{11}\n(.*?)(?=\n-{11} |\Z)", out, re.S)
+    names = ["totals", "Q2", "average stars"]
+    assert [name for _, name, _ in sections[:3]] == names and len(sections) % 6 == 0
+    for _, name, table in sections:
+        rows = len([line for line in table.splitlines() if line.startswith("|")]) - 1
+        assert 0 < rows <= (20 if name in names else 10)
 
 
 def test_late_row_replaces_emitted_record(spark):
