@@ -37,3 +37,13 @@ def time_of_day_label(ts: Column | str) -> Column:
                            (secs / 3600).cast("int"),
                            ((secs % 3600) / 60).cast("int"),
                            (secs % 60).cast("int"))
+
+
+def minute_index(end: Column | str) -> Column:
+    """Number of a 60-second batch: the minutes from 1970 to its end."""
+    return F.floor(F.unix_seconds(end) / 60).cast("bigint")
+
+
+def minute_end(index: Column) -> Column:
+    """The end of the batch with this number."""
+    return F.timestamp_seconds(index * 60)

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 # Data value to query/display name where they differ.
 LABEL_OVERRIDES = {"C#": "CSharp"}
-# Dashboard order of the tracked languages, by display label.
-DISPLAY_ORDER = {"Python": 1, "Java": 2, "CSharp": 3}
 
 
 def label_for(col: Column | str, labels: DataFrame | None = None) -> Column:

@@ -83,13 +83,6 @@ def epoch_dedup(sightings: DataFrame, polls_per_epoch: int | None = POLLS_PER_EP
 DEDUP_COLUMNS = ["seq", "poll_id", "full_name", "language", "pushed_at"]
 
 
-def clean_records(kept: DataFrame) -> DataFrame:
-    """Apply the wire cleaning to kept sightings and return the record columns present."""
-    if "description" in kept.columns:
-        kept = kept.withColumn("description", wire_description("description"))
-    return kept.select(*[c for c in RECORD_COLUMNS if c in kept.columns])
-
-
 def sightings_to_records(sightings: DataFrame, polls_per_epoch: int | None = POLLS_PER_EPOCH,
                          columns: list[str] | None = None) -> DataFrame:
     """Raw sightings to records: drop null language, epoch dedup, clean descriptions.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.functions.batches import batch_end, minute_index
+from repotide.operators import batch_panels as bp
 from repotide.operators import metrics
 from repotide.operators import words as wd
 from repotide.session import materialize, new_work_dir, path_exists
@@ -52,73 +54,26 @@ def line_top_words(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS) -> D
     return wd.top_words(wd.running_word_counts(records), k)
 
 
-# Word panels by key, with the language whose words they list.
-WORD_PANELS = {"Python": "data1", "C#": "data2", "Java": "data3"}
-PANEL_COLUMNS = ["batch_end", "panel", "position", "name", "count", "star_average", "time_label"]
-
-
 def dashboard_batch_panels(spark: SparkSession, folder: str, capacity: int = metrics.CAPACITY,
                            k: int = wd.TOP_WORDS) -> DataFrame:
-    """The six panels the analysis stream publishes, for every batch of the line feed.
+    """Publish and print the six panels of every batch of the line feed; return the published table.
 
     Totals and word lists are running figures published after every batch,
     idle ones included; the Q2 and star panels exist only for batches with
-    valid lines. Every window here is partitioned by batch (its languages or
-    top words), and the running word lists come from the blocked replay.
+    valid lines.
     """
-    from pyspark.sql import Window
-
-    from repotide.functions.batches import batch_end, time_of_day_label
-    from repotide.operators.history import running_top_k
-
     valid = ln.valid_records(_lines(spark, folder), keep=("received_at",)) \
         .withColumn("batch_end", batch_end("received_at"))
-    bi = (F.unix_seconds("batch_end") / 60).cast("bigint")
-    span = valid.agg(F.min(bi), F.max(bi)).first()
-    if span[0] is None:
-        return spark.createDataFrame([], ", ".join(
-            ["batch_end timestamp", "panel string", "position int", "name string", "count bigint",
-             "star_average double", "time_label string"]))
-    first_bi, last_bi = int(span[0]), int(span[1])
     # Per-batch figures feed four panels: store them once.
-    stats = materialize(valid.groupBy("batch_end", "language").agg(
+    figures = materialize(valid.groupBy("batch_end", "language").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum")), "line-batch-stats")
-    per_batch = Window.partitionBy("batch_end")
-
-    from repotide.operators.scan import minute_grid, running_sum
-
-    spans = (stats.groupBy("language").agg(F.min("batch_end").alias("first_end"))
-             .withColumn("last_end", F.timestamp_seconds(F.lit(last_bi * 60))))
-    grid = minute_grid(spans, ["language"], "first_end", "last_end", 60, 1440)
-    totals = running_sum(grid.join(stats, ["language", "batch_end"], "left"), ["language"], "batch_end",
-                         F.coalesce("n", F.lit(0)), F.floor(F.unix_seconds("batch_end") / (60 * 1440)), "count") \
-        .withColumn("count", F.col("count").cast("bigint"))
-    data = totals.select(
-        "batch_end", F.lit("data").alias("panel"),
-        F.row_number().over(per_batch.orderBy("count", "language")).cast("int").alias("position"),
-        F.col("language").alias("name"), "count",
-        F.lit(None).cast("double").alias("star_average"), F.lit(None).cast("string").alias("time_label"))
-
-    cha = stats.withColumn("count", (F.lit(capacity) - F.col("n")).cast("bigint")).select(
-        "batch_end", F.lit("datacha").alias("panel"),
-        F.row_number().over(per_batch.orderBy("count", "language")).cast("int").alias("position"),
-        F.col("language").alias("name"), "count", F.lit(None).cast("double").alias("star_average"),
-        time_of_day_label("batch_end").alias("time_label"))
-    star = stats.select(
-        "batch_end", F.lit("datastar").alias("panel"),
-        F.row_number().over(per_batch.orderBy("language")).cast("int").alias("position"),
-        F.col("language").alias("name"), F.lit(None).cast("bigint").alias("count"),
-        (F.col("star_sum") / F.col("n")).alias("star_average"), F.lit(None).cast("string").alias("time_label"))
-
-    inc = (wd.words(valid, keep=("batch_end",))
-           .select(F.col("language").alias("g"), bi.alias("bi"), "word", F.lit(1).cast("bigint").alias("n")))
-    top = running_top_k(inc, first_bi, last_bi, k)
-    panel = F.lit(None).cast("string")
-    for lang, key in WORD_PANELS.items():
-        panel = F.when(F.col("g") == lang, F.lit(key)).otherwise(panel)
-    words = top.select(
-        F.timestamp_seconds(F.col("bi") * 60).alias("batch_end"), panel.alias("panel"),
-        F.col("rank").cast("int").alias("position"), F.col("word").alias("name"),
-        F.col("word_count").alias("count"), F.lit(None).cast("double").alias("star_average"),
-        F.lit(None).cast("string").alias("time_label"))
-    return data.unionByName(cha).unionByName(star).unionByName(words).select(*PANEL_COLUMNS)
+    first, last = figures.agg(F.min(minute_index("batch_end")), F.max(minute_index("batch_end"))).first()
+    if first is None:
+        return spark.createDataFrame([], bp.PANEL_SCHEMA)
+    words = wd.words(valid, keep=("batch_end",)).withColumn("n", F.lit(1).cast("bigint"))
+    out = new_work_dir(spark, "batch-panels")
+    bp.publish_panels(bp.batch_panels(figures, figures.drop("star_sum"), words, first, last, capacity, k), out)
+    published = spark.read.schema(bp.PANEL_SCHEMA).parquet(out)
+    published = published.select("batch_end", "panel", "position", "name", "count", "star_average", "time_label")
+    bp.print_panels(published)
+    return published

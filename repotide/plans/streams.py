@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repotide.operators import panels
 from repotide.session import new_work_dir
 from repotide.streaming import lines_stream, records_stream, sightings_streams
-from repotide.streaming.common import SNAPSHOT_EVERY, latest_batch, read_batches
+from repotide.streaming.common import last_written, read_batches, read_latest
 
 
 def records_from_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -47,38 +47,36 @@ def stream_search_responses(spark: SparkSession, folder: str, root: str | None =
 
 
 def stream_running_counts(spark: SparkSession, folder: str, root: str | None = None,
-                          max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Q1 kept as stream state: records per language after the last micro-batch."""
     root = root or new_work_dir(spark, "stream_totals")
     records_stream.run_records_stream(spark, folder, root, outputs=("totals",),
-                                      max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
+                                      max_files_per_trigger=max_files_per_trigger)
     return records_stream.running_totals(spark, root)
 
 
 def checkpointed_totals(spark: SparkSession, folder: str, root: str | None = None,
-                        max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Running totals kept across stops: rerun with the same `root` to resume."""
     return stream_running_counts(spark, folder, root or new_work_dir(spark, "checkpointed_totals"),
-                                 max_files_per_trigger, snapshot_every)
+                                 max_files_per_trigger)
 
 
 def stream_top_words(spark: SparkSession, folder: str, root: str | None = None,
-                     max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """The top ten words per tracked language published after the last micro-batch."""
     root = root or new_work_dir(spark, "stream_top_words")
-    records_stream.run_records_stream(spark, folder, root, outputs=("words", "top"),
-                                      max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
-    top = read_batches(spark, root, "top", "language string, rank int, word string, word_count bigint")
-    last = top.agg(F.max("batch_id")).first()[0]
-    return top.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    records_stream.run_records_stream(spark, folder, root, outputs=("words",),
+                                      max_files_per_trigger=max_files_per_trigger)
+    return read_latest(spark, root, "top", "language string, rank int, word string, word_count bigint")
 
 
 def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY, capacity: int = 150) -> DataFrame:
+                         max_files_per_trigger: int | None = None, capacity: int = 150) -> DataFrame:
     """Per-batch records, Q2 complements and mean stars kept over the record stream."""
     root = root or new_work_dir(spark, "stream_batch_metrics")
     records_stream.run_records_stream(spark, folder, root, outputs=("batches",),
-                                      max_files_per_trigger=max_files_per_trigger, snapshot_every=snapshot_every)
+                                      max_files_per_trigger=max_files_per_trigger)
     b = records_stream.batch_figures(spark, root)
     return b.select("batch_end", "language", "repo_count",
                     (F.lit(capacity) - F.col("repo_count")).cast("bigint").alias("complement"),
@@ -86,20 +84,20 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
 
 
 def publish_batches(spark: SparkSession, folder: str, root: str | None = None,
-                    max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The newest published snapshot of each of the six dashboard payloads."""
     root = root or new_work_dir(spark, "publish")
-    records_stream.run_records_stream(spark, folder, root, max_files_per_trigger=max_files_per_trigger,
-                                      snapshot_every=snapshot_every)
-    snaps = read_batches(spark, root, "snapshots", "panel string, payload string")
-    return latest_batch(snaps, ["panel"]).select("panel", F.col("batch_id").cast("bigint"), "payload")
+    records_stream.run_records_stream(spark, folder, root, max_files_per_trigger=max_files_per_trigger)
+    snapshot = read_latest(spark, root, "snapshots", "panel string, payload string")
+    newest = last_written(spark, root, "snapshots")
+    return snapshot.select("panel", F.lit(newest).cast("bigint").alias("batch_id"), "payload")
 
 
 def console_sink(spark: SparkSession, folder: str, root: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Print the six panels under their batch time after every micro-batch; return the final totals panel."""
     root = root or new_work_dir(spark, "console")
-    records_stream.run_records_stream(spark, folder, root, outputs=("totals", "words", "batches", "top"),
+    records_stream.run_records_stream(spark, folder, root, outputs=("totals", "words"),
                                       max_files_per_trigger=max_files_per_trigger, print_results=True)
     return panels.order_by_count(records_stream.running_totals(spark, root))
 
@@ -112,8 +110,7 @@ def stream_recently_pushed(spark: SparkSession, folder: str, root: str | None =
 
 
 def stream_watermarked_batch_counts(spark: SparkSession, folder: str, root: str | None = None,
-                                    max_files_per_trigger: int | None = None, delay: str = "10 minutes",
-                                    snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+                                    max_files_per_trigger: int | None = None, delay: str = "10 minutes") -> DataFrame:
     """Records per language and batch on a watermarked stream that drops rows later than `delay`.
 
     The record stream runs with a retention equal to the delay: the input is
@@ -123,8 +120,7 @@ def stream_watermarked_batch_counts(spark: SparkSession, folder: str, root: str
     """
     root = root or new_work_dir(spark, "stream_watermarked")
     records_stream.run_records_stream(spark, folder, root, outputs=("batches",),
-                                      max_files_per_trigger=max_files_per_trigger,
-                                      snapshot_every=snapshot_every, retention=delay)
+                                      max_files_per_trigger=max_files_per_trigger, retention=delay)
     return records_stream.batch_figures(spark, root).select("batch_end", "language", "repo_count")
 
 
@@ -151,9 +147,8 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_stream_job(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
-    """Run the analysis stream; return each panel's latest published snapshot."""
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish and print every batch's panels from the line stream; return those of the newest batch."""
     root = root or new_work_dir(spark, "dashboard")
-    lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger, snapshot_every=snapshot_every)
-    snaps = read_batches(spark, root, "snapshots", lines_stream.PANEL_SCHEMA)
-    return latest_batch(snaps, ["panel"]).drop("batch_id")
+    lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger)
+    return lines_stream.latest_panels(spark, root)

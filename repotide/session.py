@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +60,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries in a folder; none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when `path` names a single file on the cluster's file system."""
     jvm = spark.sparkContext._jvm
@@ -74,15 +84,44 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+# Folders that `materialize` wrote in this thread, oldest first.
+_copies = threading.local()
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[None]:
+    """Delete, on leaving the block, the intermediate copies that jobs stored inside it.
+
+    Results computed in the block must be written or shown before it ends, as
+    they may still read those copies.
+    """
+    made = _copies.__dict__.setdefault("paths", [])
+    start = len(made)
+    try:
+        yield
+    finally:
+        for path in made[start:]:
+            delete_folder(spark, path)
+        del made[start:]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def materialize(df, name: str):
     """Write `df` once below the checkpoint root and return the table read back.
 
     For plans that use one expensive intermediate (such as the deduplicated
     records) in several branches: each branch then reads a stored table
     instead of repeating the shuffle, and the lineage is cut on shared
-    storage, so a lost executor costs a re-read, not a recomputation.
+    storage, so a lost executor costs a re-read, not a recomputation. The copy
+    stays until an enclosing `temporary_copies` block ends.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
+    _copies.__dict__.setdefault("paths", []).append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

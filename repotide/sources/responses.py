@@ -79,7 +79,6 @@ def resolve_pages(responses: DataFrame, block_polls: int = CARRY_BLOCK_POLLS) ->
     language; with none it has no source. The scan is blocked by poll so a
     long feed never sits in one task.
     """
-    good_key = F.when(F.col("items").isNotNull(), F.col("response_id"))
     base = responses.select("response_id", "poll_id", "query_language", "observed_at",
                             F.col("items").isNotNull().alias("good"))
     return carry_forward(
@@ -92,16 +91,16 @@ def resolve_pages(responses: DataFrame, block_polls: int = CARRY_BLOCK_POLLS) ->
 def carry_forward_items(responses: DataFrame, block_polls: int = CARRY_BLOCK_POLLS) -> DataFrame:
     """Items of every response's resolved page, keyed by the receiving response.
 
-    Good responses explode their own page; failed ones join to their source
-    page on its response id (an equi-join; adaptive execution splits a source
-    that many failures share).
+    Good responses explode their own page where it is read; only failed ones
+    join, on the response id of their source (adaptive execution splits a
+    source that many failures share).
     """
-    resolved = resolve_pages(responses, block_polls)
-    pages = responses.where(F.col("items").isNotNull()).select(
+    own = responses.where(F.col("items").isNotNull()).select(
+        "response_id", "poll_id", "query_language", "observed_at",
         F.col("response_id").alias("source_response_id"), "items")
-    receiving = resolved.where(F.col("source_response_id").isNotNull())
-    joined = receiving.join(pages, "source_response_id")
-    exploded = joined.select(
+    failed = resolve_pages(responses, block_polls).where(~F.col("good") & F.col("source_response_id").isNotNull())
+    carried = failed.drop("good").join(own.select("source_response_id", "items"), "source_response_id")
+    exploded = own.unionByName(carried).select(
         "response_id", "poll_id", "query_language", "observed_at", "source_response_id",
         F.posexplode("items").alias("item_index", "item"))
     return exploded.select(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.session import path_exists
+from repotide.session import delete_folder, folder_names, path_exists, temporary_copies
 
 
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
@@ -49,66 +49,73 @@ def for_each_nonempty(handler: Callable[[DataFrame, int], None]) -> Callable[[Da
         batch.persist()
         try:
             if not batch.isEmpty():
-                handler(batch, batch_id)
+                with temporary_copies(batch.sparkSession):
+                    handler(batch, batch_id)
         finally:
             batch.unpersist()
     return run
 
 
-def latest_batch(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of the highest batch_id per key group (the current snapshot)."""
-    newest = df.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return df.join(newest, [*keys, "batch_id"], "left_semi")
+def last_written(spark: SparkSession, root: str, table: str, before: int | None = None) -> int | None:
+    """The newest micro-batch that wrote `table`, or the newest one earlier than `before`.
 
+    With `before` it steps back over the micro-batches that published nothing,
+    each of which is passed only once in a run, so finding the state to build
+    on does not get slower as batches pile up.
+    """
+    if before is None:
+        ids = [int(n.removeprefix("batch_id=")) for n in folder_names(spark, f"{root}/{table}")
+               if n.startswith("batch_id=")]
+        before = max(ids, default=-1) + 1
+    for batch_id in range(before - 1, -1, -1):
+        if path_exists(spark, f"{root}/{table}/batch_id={batch_id}/_SUCCESS"):
+            return batch_id
+    return None
 
-# Micro-batches between snapshots of a running table.
-SNAPSHOT_EVERY = 32
 
+def read_latest(spark: SparkSession, root: str, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """`table` as its newest micro-batch (earlier than `before`) wrote it; empty if none did."""
+    batch_id = last_written(spark, root, table, before)
+    if batch_id is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{table}/batch_id={batch_id}")
 
-def _snapshot_ids(spark: SparkSession, root: str, table: str) -> list[int]:
-    """Batch ids covered by the snapshots of `table` written so far."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}_snapshots")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name[len("upto="):]))
-    return sorted(ids)
 
+def add_up(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Sums of `values` per `keys`, without keys whose records were all taken back."""
+    sums = rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+    return sums.where(F.col(values[0]) != 0)
 
-def running_table(spark: SparkSession, root: str, table: str, keys: list[str], values: list[str],
-                  schema: str, upto: int | None = None, snapshot_before: int | None = None) -> DataFrame:
-    """Running sums of `values` per `keys`: the newest snapshot plus later batch deltas.
 
-    Reads only delta folders newer than the snapshot (partition pruning on
-    batch_id), so the cost of a read stays bounded as the run grows.
-    """
-    snaps = [s for s in _snapshot_ids(spark, root, table)
-             if (upto is None or s <= upto) and (snapshot_before is None or s < snapshot_before)]
-    deltas = read_batches(spark, root, table, schema)
-    if upto is not None:
-        deltas = deltas.where(F.col("batch_id") <= upto)
-    parts = deltas.drop("batch_id")
-    if snaps:
-        base = spark.read.schema(schema).parquet(f"{root}/{table}_snapshots/upto={snaps[-1]}")
-        parts = base.unionByName(deltas.where(F.col("batch_id") > snaps[-1]).drop("batch_id"))
-    return parts.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
-
-
-def maybe_snapshot(spark: SparkSession, root: str, table: str, keys: list[str], values: list[str],
-                   schema: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
-    """Write the running table as of `batch_id` when the newest snapshot is `every` batches old.
-
-    A retried batch rewrites its own snapshot from the snapshot before it, so
-    the result is the same however often the batch runs.
+class RunningTable:
+    """Running sums that every micro-batch writes anew: the sums before it plus its own changes.
+
+    A retried micro-batch builds on the same earlier sums and replaces its own
+    folder, so nothing counts twice. Of the folders written in this run, only
+    the `keep` newest stay (all of them with None).
     """
-    snaps = [s for s in _snapshot_ids(spark, root, table) if s < batch_id]
-    last = snaps[-1] if snaps else -1
-    if batch_id - last < every:
-        return
-    current = running_table(spark, root, table, keys, values, schema, upto=batch_id, snapshot_before=batch_id)
-    current.write.mode("overwrite").parquet(f"{root}/{table}_snapshots/upto={batch_id}")
+
+    def __init__(self, root: str, name: str, keys: list[str], values: list[str], schema: str,
+                 keep: int | None = None):
+        self.root, self.name, self.keys, self.values, self.schema = root, name, keys, values, schema
+        self.keep = keep
+        self.written: list[int] = []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The sums that micro-batch `batch_id` builds on."""
+        return read_latest(spark, self.root, self.name, self.schema, batch_id)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The newest sums."""
+        return read_latest(spark, self.root, self.name, self.schema)
+
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Write and return the sums after micro-batch `batch_id`."""
+        spark = changes.sparkSession
+        rows = self.before(spark, batch_id).unionByName(changes)
+        write_batch(add_up(rows, self.keys, self.values), self.root, self.name, batch_id)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while self.keep is not None and len(self.written) > self.keep:
+            delete_folder(spark, f"{self.root}/{self.name}/batch_id={self.written.pop(0)}")
+        return read_latest(spark, self.root, self.name, self.schema, batch_id + 1)

@@ -1,9 +1,10 @@
 """First-sighting deduplication held in streaming state.
 
-State is keyed by epoch (a few polls, so its size is bounded by the page
-size) and holds the best sighting so far of every name seen in that epoch,
-as column lists. Each micro-batch merges the epoch's new rows with its state
-in one vectorized pandas step. A name whose best sighting changes emits a
+State is keyed by epoch (a few polls) and a hash bucket of the name, so the
+newest epoch, to which nearly all new rows belong, is spread over several
+tasks. It holds the best sighting so far of every name in its bucket, as
+column lists. Each micro-batch merges a bucket's new rows with its state in one
+vectorized pandas step. A name whose best sighting changes emits a
 retraction (-1) of the old record and an addition (+1) of the new one, so
 rows that land late still win their epoch and downstream running figures stay
 exact. Repeated deliveries compare equal to the state and emit nothing.
@@ -15,12 +16,17 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from repotide.session import ship_by_value
 
 
+# Hash buckets of names per epoch. A stream keeps the number it was first started with.
+NAME_BUCKETS = 8
+
+
 def _as_lists(df: pd.DataFrame, cols: list[str]) -> tuple:
     """The columns as plain Python lists, missing values as None, for the state row."""
     return tuple(df[c].astype(object).where(df[c].notna(), None).tolist() for c in cols)
@@ -37,7 +43,7 @@ def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
             return
         new = pd.concat([p[cols] for p in pdfs], ignore_index=True)
         if not state.exists:
-            # First rows of this epoch: every name's best row is new.
+            # First rows of this epoch and bucket: every name's best row is new.
             ranked = new.sort_values(pref_cols, kind="mergesort")
             best = ranked.assign(_name=ranked[name_col].fillna("\0null"), _isnull=ranked[name_col].isna()) \
                 .drop_duplicates(["_name", "_isnull"], keep="first")
@@ -83,7 +89,8 @@ def _ship_by_value() -> None:
 
 def first_sighting_changes(stream: DataFrame, epoch_col: str, name_col: str, pref_cols: list[str],
                            value_cols: list[str], retention: str | None = None,
-                           event_time: str = "observed_at", event_us: str = "observed_us") -> DataFrame:
+                           event_time: str = "observed_at", event_us: str = "observed_us",
+                           buckets: int = NAME_BUCKETS) -> DataFrame:
     """Signed record changes from a stream of candidate rows, deduplicated per (epoch, name).
 
     `pref_cols` must be non-null and ordered so the smallest tuple wins;
@@ -107,15 +114,14 @@ def first_sighting_changes(stream: DataFrame, epoch_col: str, name_col: str, pre
     state_schema = T.StructType([T.StructField(c, T.ArrayType(fields[c])) for c in cols])
     out_schema = T.StructType([T.StructField("sign", T.IntegerType())] +
                               [T.StructField(c, fields[c]) for c in value_cols])
-    return stream.groupBy(epoch_col).applyInPandasWithState(
+    bucketed = stream.withColumn("name_bucket", F.pmod(F.hash(name_col), F.lit(buckets)))
+    return bucketed.groupBy(epoch_col, "name_bucket").applyInPandasWithState(
         _best_state_fn(name_col, pref_cols, value_cols, event_us, retention_ms), out_schema, state_schema,
         "append", timeout)
 
 
 def _interval_ms(df: DataFrame, interval: str) -> int:
     """Milliseconds in an interval literal such as "2 hours", computed by Spark."""
-    from pyspark.sql import functions as F
-
     row = df.sparkSession.range(1).select(
         (F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {interval}")) / 1000)
         .cast("bigint").alias("ms")).first()

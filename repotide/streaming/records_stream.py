@@ -1,15 +1,16 @@
 """The records stream: sightings (or response items) to signed record changes,
-and the running dashboard figures kept as per-batch delta tables.
+and the running dashboard figures kept beside them.
 
 Each micro-batch writes, keyed by its batch id:
   changes/   signed record changes from the first-sighting state
-  totals/    per-language record deltas
-  words/     per-(language, word) occurrence deltas of tracked languages
-  batches/   per-(batch_end, language) record and star deltas
+  totals/    records per language so far
+  words/     word counts per tracked language so far (only the latest two are kept)
+  batches/   signed changes of records and stars per (batch_end, language)
+  newest/    records and stars per language of the newest 60-second batch
   top/       the top words after this micro-batch
   snapshots/ the six dashboard payloads after this micro-batch
-Running values are sums of the deltas, so a retried batch overwrites its own
-folder and nothing is counted twice.
+Running figures build on those of the micro-batch before, so a retried
+micro-batch replaces its own folder and nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -17,22 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.batches import batch_end
-from repotide.functions.text import split_tokens, wire_description
+from repotide.functions.batches import batch_end, minute_index
+from repotide.functions.text import wire_description
 from repotide.operators import metrics, panels
 from repotide.operators import words as wd
 from repotide.sources import responses as rs
-from repotide.session import path_exists
 from repotide.sources.tables import read_stream_table
-from repotide.streaming.common import (for_each_nonempty, maybe_snapshot, read_batches, run_available,
-                                       SNAPSHOT_EVERY, running_table, write_batch)
+from repotide.streaming.common import (RunningTable, add_up, for_each_nonempty, read_batches, read_latest,
+                                       run_available, write_batch)
 from repotide.streaming.dedup import first_sighting_changes
 
 RECORD_VALUES = ["seq", "poll_id", "observed_us", "full_name", "language", "stars", "description", "pushed_us"]
 ITEM_VALUES = ["response_id", "item_index", "poll_id", "observed_us", "full_name", "language", "stars",
                "description", "pushed_us", "query_language"]
 
-OUTPUTS_ALL = ("totals", "words", "batches", "top", "snapshots")
+OUTPUTS_ALL = ("totals", "words", "batches", "snapshots")
 # Schemas of the signed change tables, for reading them before any batch wrote one.
 CHANGE_SCHEMAS = {
     "seq": "sign int, seq bigint, poll_id bigint, observed_us bigint, full_name string, language string, "
@@ -78,64 +78,58 @@ def item_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | N
         retention)
 
 
-def _deltas(changes: DataFrame, root: str, batch_id: int, outputs: tuple[str, ...]) -> None:
-    if "totals" in outputs:
-        write_batch(changes.groupBy("language").agg(F.sum("sign").cast("bigint").alias("n")),
-                    root, "totals", batch_id)
-    if "words" in outputs or "top" in outputs or "snapshots" in outputs:
-        usable = changes.where(F.col("language").isin(wd.TRACKED_LANGUAGES) & (F.col("description") != " "))
-        w = (usable.select("language", "sign", F.explode(split_tokens("description")).alias("word"))
-             .where(F.col("word") != "")
-             .groupBy("language", "word").agg(F.sum("sign").cast("bigint").alias("n")))
-        write_batch(w, root, "words", batch_id)
-    if "batches" in outputs or "snapshots" in outputs:
-        b = (changes.withColumn("batch_end", batch_end(F.timestamp_micros("observed_us")))
-             .groupBy("batch_end", "language")
-             .agg(F.sum("sign").cast("bigint").alias("n"),
-                  F.sum(F.col("sign") * F.col("stars")).cast("bigint").alias("star_sum")))
-        write_batch(b, root, "batches", batch_id)
-
-
-TOTALS_SCHEMA = "language string, n bigint"
-WORDS_SCHEMA = "language string, word string, n bigint"
 BATCHES_SCHEMA = "batch_end timestamp, language string, n bigint, star_sum bigint"
-# Running tables kept by the stream: name, keys, summed values, schema.
-RUNNING_TABLES = {
-    "totals": (["language"], ["n"], TOTALS_SCHEMA),
-    "words": (["language", "word"], ["n"], WORDS_SCHEMA),
-    "batches": (["batch_end", "language"], ["n", "star_sum"], BATCHES_SCHEMA),
-}
+BATCH_KEYS = ["batch_end", "language"]
+
+
+def totals_table(root: str) -> RunningTable:
+    """Records per language after every micro-batch."""
+    return RunningTable(root, "totals", ["language"], ["n"], "language string, n bigint")
+
+
+def words_table(root: str) -> RunningTable:
+    """Latest word counts per tracked language."""
+    return RunningTable(root, "words", ["language", "word"], ["n"], "language string, word string, n bigint", keep=2)
+
+
+def _word_changes(changes: DataFrame) -> DataFrame:
+    return wd.words(changes, keep=("sign",)).groupBy("language", "word").agg(F.sum("sign").cast("bigint").alias("n"))
 
 
-def _running(spark: SparkSession, root: str, table: str) -> DataFrame:
-    keys, values, schema = RUNNING_TABLES[table]
-    return running_table(spark, root, table, keys, values, schema)
+def _batch_changes(changes: DataFrame) -> DataFrame:
+    return (changes.withColumn("batch_end", batch_end(F.timestamp_micros("observed_us"))).groupBy(*BATCH_KEYS)
+            .agg(F.sum("sign").cast("bigint").alias("n"),
+                 F.sum(F.col("sign") * F.col("stars")).cast("bigint").alias("star_sum")))
+
+
+def _write_newest(changes: DataFrame, root: str, batch_id: int) -> None:
+    """Keep the figures of the newest 60-second batch that holds records."""
+    spark = changes.sparkSession
+    before = read_latest(spark, root, "newest", BATCHES_SCHEMA, batch_id)
+    known = before.agg(F.max(minute_index("batch_end"))).first()[0]
+    figures = add_up(before.unionByName(changes), BATCH_KEYS, ["n", "star_sum"])
+    newest = figures.agg(F.max(minute_index("batch_end"))).first()[0]
+    if known is not None and (newest is None or newest < known):
+        # Late rows took back every record of the newest batch: an older one is the newest again.
+        figures = add_up(read_batches(spark, root, "batches", BATCHES_SCHEMA), BATCH_KEYS, ["n", "star_sum"])
+        newest = figures.agg(F.max(minute_index("batch_end"))).first()[0]
+    write_batch(figures.where(minute_index("batch_end") == F.lit(newest)), root, "newest", batch_id)
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Records per language, from the stream's totals table."""
-    return (_running(spark, root, "totals").select("language", F.col("n").alias("repo_count"))
-            .where(F.col("repo_count") > 0))
+    """Records per language after the latest micro-batch."""
+    return totals_table(root).current(spark).withColumnRenamed("n", "repo_count")
 
 
 def running_words(spark: SparkSession, root: str) -> DataFrame:
-    """Word occurrences per tracked language, from the stream's words table."""
-    return (_running(spark, root, "words").select("language", "word", F.col("n").alias("word_count"))
-            .where(F.col("word_count") > 0))
+    """Word occurrences per tracked language after the latest micro-batch."""
+    return words_table(root).current(spark).withColumnRenamed("n", "word_count")
 
 
 def batch_figures(spark: SparkSession, root: str) -> DataFrame:
-    """Records and star sums per (batch_end, language), from the stream's batches table."""
-    return (_running(spark, root, "batches")
-            .select("batch_end", "language", F.col("n").alias("repo_count"), "star_sum")
-            .where(F.col("repo_count") > 0))
-
-
-def snapshot_running(spark: SparkSession, root: str, batch_id: int, every: int = SNAPSHOT_EVERY) -> None:
-    """Fold the running tables this stream keeps into snapshots when they are due."""
-    for table, (keys, values, schema) in RUNNING_TABLES.items():
-        if path_exists(spark, f"{root}/{table}"):
-            maybe_snapshot(spark, root, table, keys, values, schema, batch_id, every)
+    """Records and star sums per (batch_end, language), summed over all micro-batches."""
+    return (add_up(read_batches(spark, root, "batches", BATCHES_SCHEMA), BATCH_KEYS, ["n", "star_sum"])
+            .withColumnRenamed("n", "repo_count"))
 
 
 def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str]) -> DataFrame:
@@ -149,8 +143,7 @@ def records_of(spark: SparkSession, root: str, key: list[str], columns: list[str
 def run_records_stream(spark: SparkSession, source_folder: str, root: str, table: str = "repo_sightings",
                        outputs: tuple[str, ...] = OUTPUTS_ALL, max_files_per_trigger: int | None = None,
                        print_results: bool = False, polls_per_epoch: int = 4,
-                       snapshot_every: int = SNAPSHOT_EVERY, interval: str | None = None,
-                       retention: str | None = None):
+                       interval: str | None = None, retention: str | None = None):
     """Process the input of `table` in `source_folder`, resuming from `root`'s checkpoint.
 
     By default everything available is processed and the call returns; with
@@ -164,33 +157,44 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
     else:
         changes = item_changes(stream, polls_per_epoch, retention)
 
+    totals, words = totals_table(root), words_table(root)
+    with_newest = print_results or "snapshots" in outputs
+
     def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         write_batch(batch, root, "changes", batch_id)
-        _deltas(batch, root, batch_id, outputs)
-        snapshot_running(spark, root, batch_id, snapshot_every)
-        if "top" in outputs or "snapshots" in outputs:
-            top = wd.top_words(running_words(spark, root))
+        if "totals" in outputs:
+            totals.add(batch.groupBy("language").agg(F.sum("sign").cast("bigint").alias("n")), batch_id)
+        if with_newest or "batches" in outputs:
+            write_batch(_batch_changes(batch), root, "batches", batch_id)
+        if "words" in outputs:
+            counts = words.add(_word_changes(batch), batch_id)
+            top = wd.top_words(counts.withColumnRenamed("n", "word_count"))
             write_batch(top, root, "top", batch_id)
+        if with_newest:
+            _write_newest(_batch_changes(batch), root, batch_id)
         if "snapshots" in outputs:
-            payloads = panels.panel_payloads(running_totals(spark, root), batch_figures(spark, root),
-                                             spark.read.parquet(f"{root}/top/batch_id={batch_id}"))
-            write_batch(payloads, root, "snapshots", batch_id)
+            write_batch(panels.panel_payloads(*_panel_inputs(session, root, batch_id)), root, "snapshots", batch_id)
         if print_results:
-            print_batch(spark, root, batch_id)
+            print_batch(session, root, batch_id)
 
     return run_available(changes.writeStream.foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint",
                          interval)
 
 
+def _panel_inputs(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Totals, newest batch figures and top words as of micro-batch `batch_id`."""
+    return (spark.read.parquet(f"{root}/totals/batch_id={batch_id}").withColumnRenamed("n", "repo_count"),
+            spark.read.parquet(f"{root}/newest/batch_id={batch_id}").withColumnRenamed("n", "repo_count"),
+            spark.read.parquet(f"{root}/top/batch_id={batch_id}"))
+
+
 def print_batch(spark: SparkSession, root: str, batch_id: int) -> None:
     """Print the six panels as of the newest 60-second batch, each under its time: ten rows of words, else twenty."""
-    figures = batch_figures(spark, root)
-    newest = figures.agg(F.max("batch_end").alias("batch_end"))
-    last = figures.join(newest, "batch_end")
-    time = newest.select(F.date_format("batch_end", "yyyy-MM-dd HH:mm:ss")).first()[0]
-    tops = spark.read.parquet(f"{root}/top/batch_id={batch_id}")
+    totals, last, tops = _panel_inputs(spark, root, batch_id)
+    time = last.agg(F.date_format(F.max("batch_end"), "yyyy-MM-dd HH:mm:ss")).first()[0]
     shown = {
-        "totals": (panels.order_by_count(running_totals(spark, root)), 20),
+        "totals": (panels.order_by_count(totals), 20),
         "Q2": (last.select("language", (metrics.CAPACITY - F.col("repo_count")).alias("count"))
                .orderBy("count", "language"), 20),
         "average stars": (last.select("language", (F.col("star_sum") / F.col("repo_count")).alias("star_average"))

@@ -81,15 +81,16 @@ def test_history_keeps_last_six_of_eight_batches(spark):
 
 
 def test_republishing_a_batch_changes_nothing(spark):
-    from repotide.streaming.common import maybe_snapshot, read_batches, running_table, write_batch
+    from repotide.streaming.common import RunningTable
 
     root = tempfile.mkdtemp(prefix="repotide-retry-")
     schema = "language string, n bigint"
-    batches = {0: [("Python", 2), ("Java", 1)], 1: [("Python", 1)], 2: [("C#", 4)]}
+    table = RunningTable(root, "totals", ["language"], ["n"], schema, keep=2)
+    # Micro-batch 2 publishes nothing; 3 takes back what 1 added.
+    batches = {0: [("Python", 2), ("Java", 1)], 1: [("Go", 1)], 3: [("Go", -1), ("C#", 4)]}
+    after = {0: {"Python": 2, "Java": 1}, 1: {"Python": 2, "Java": 1, "Go": 1}, 3: {"Python": 2, "Java": 1, "C#": 4}}
     for batch_id, rows in batches.items():
         for _ in range(2):  # a retried micro-batch writes its folder again
-            write_batch(spark.createDataFrame(rows, schema), root, "totals", batch_id)
-            maybe_snapshot(spark, root, "totals", ["language"], ["n"], schema, batch_id, every=1)
-    assert read_batches(spark, root, "totals", schema).count() == 4
-    got = {r["language"]: r["n"] for r in running_table(spark, root, "totals", ["language"], ["n"], schema).collect()}
-    assert got == {"Python": 3, "Java": 1, "C#": 4}
+            table.add(spark.createDataFrame(rows, schema), batch_id)
+            assert {r["language"]: r["n"] for r in table.current(spark).collect()} == after[batch_id]
+    assert sorted(os.listdir(os.path.join(root, "totals"))) == ["batch_id=1", "batch_id=3"]

@@ -137,21 +137,53 @@ def test_single_file_table_streams(spark, table):
     same(got, batch.running_counts(spark, scale_folder("sf0.001")))
 
 
-@pytest.mark.parametrize("every", [1, 2])
-def test_snapshotted_running_tables_equal_batch(spark, every):
-    got = run_in_two_stops(spark, streams.stream_top_words, "repo_sightings", snapshot_every=every)
-    same(got, batch.top_words(spark, scale_folder("sf0.001")))
-    got = run_in_two_stops(spark, streams.stream_batch_metrics, "repo_sightings", snapshot_every=every)
-    want = batch.batch_language_metrics(spark, scale_folder("sf0.001")).where("repo_count is not null")
-    same(got, want.drop("pushed_count"))
+def test_updated_totals_after_every_micro_batch(spark):
+    """Each micro-batch leaves a table of the totals up to it, equal to a batch run over the files so far."""
+    landing, parts = land_parts("repo_sightings")
+    root = tempfile.mkdtemp(prefix="repotide-stream-")
+    for i, part in enumerate(parts):
+        release(landing, "repo_sightings", part)
+        streams.checkpointed_totals(spark, landing, root=root)
+        emitted = spark.read.parquet(f"{root}/totals/batch_id={i}").withColumnRenamed("n", "repo_count")
+        same(emitted, batch.running_counts(spark, landing))
 
 
-def test_snapshotted_dashboard_stream(spark):
-    got = run_in_two_stops(spark, streams.dashboard_stream_job, "wire_lines", snapshot_every=1)
-    totals = {r["name"]: r["count"] for r in got.where("panel = 'data'").collect()}
-    want = {r["language"]: r["repo_count"]
-            for r in line_jobs.line_running_counts(spark, scale_folder("sf0.001")).collect()}
-    assert totals == want
+def test_latest_word_counts_equal_batch(spark):
+    from repotide.streaming.records_stream import running_words
+
+    landing, parts = land_parts("repo_sightings")
+    root = tempfile.mkdtemp(prefix="repotide-stream-")
+    for part in parts:
+        release(landing, "repo_sightings", part)
+        streams.stream_top_words(spark, landing, root=root)
+    same(running_words(spark, root), batch.running_word_counts(spark, landing))
+
+
+def test_every_line_batch_is_published_once(spark, capsys):
+    """One file holds many 60-second batches; each is published and printed, and a rerun adds nothing."""
+    folder = scale_folder("sf0.01")
+    root = tempfile.mkdtemp(prefix="repotide-stream-")
+    streams.dashboard_stream_job(spark, folder, root=root)
+    streams.dashboard_stream_job(spark, folder, root=root)
+    printed = capsys.readouterr().out
+    want = line_jobs.dashboard_batch_panels(spark, folder)
+    busy = want.where("panel = 'datacha'").select("batch_end").distinct()
+    want = want.join(busy, "batch_end", "left_semi")
+    same(spark.read.parquet(f"{root}/panels").drop("batch_id"), want)
+    for row in want.select("batch_end", "panel").distinct().collect():
+        assert printed.count(f"{row['batch_end']:%Y-%m-%d %H:%M:%S}: {row['panel']} ---") == 1
+
+
+def test_retried_micro_batch_replaces_its_panels(spark):
+    """Losing the commit of the last micro-batch makes the next run repeat it; panels and totals stay the same."""
+    landing, parts = land_parts("wire_lines")
+    root = tempfile.mkdtemp(prefix="repotide-stream-")
+    for part in parts:
+        release(landing, "wire_lines", part)
+    first = spark_rows(streams.dashboard_stream_job(spark, landing, root=root, max_files_per_trigger=1))
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(root, "checkpoint", "commits", name))
+    assert spark_rows(streams.dashboard_stream_job(spark, landing, root=root, max_files_per_trigger=1)) == first
 
 
 def _totals_with_retention(retention):
