@@ -39,7 +39,7 @@ def batch_counts(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
 def batch_complement(records: DataFrame, capacity: int = CAPACITY,
                      seconds: int = BATCH_SECONDS) -> DataFrame:
     """Capacity minus the records per (batch_end, language); may be negative."""
-    return batch_stats(records, seconds).select(
+    return batch_counts(records, seconds).select(
         "batch_end", "language", (F.lit(capacity) - F.col("repo_count")).cast("bigint").alias("complement"))
 
 

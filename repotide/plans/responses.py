@@ -79,5 +79,5 @@ def responses_to_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested records as numbered wire lines in send order, also written as a text folder."""
     items = rs.scan_items(_responses(spark, folder))
     lines = materialize(wire_lines_of(ingest_records(items)), "wire-lines-table")
-    write_lines(lines, new_work_dir(spark, "wire_lines"), order=["line_no"])
+    write_lines(lines, new_work_dir(spark, "wire_lines"), order=("line_no",))
     return lines

@@ -229,7 +229,7 @@ def star_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_history(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
     """The Q2 series rows at the n latest batch ends."""
-    series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), "q2-series")
+    series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at")), "q2-series")
     return panels.trailing_history(series, n)
 
 
@@ -241,7 +241,7 @@ def history_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def q2_history_panel(spark: SparkSession, folder: str, n: int = panels.HISTORY_POINTS) -> DataFrame:
     """The line chart as the dashboard draws it: Q2 values of the n latest batches, one column per language."""
-    series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at", "stars")), "q2-series")
+    series = materialize(metrics.batch_complement(_records(spark, folder, "observed_at")), "q2-series")
     return panels.history_wide(panels.trailing_history(series, n))
 
 
@@ -275,9 +275,11 @@ def recent_per_language(spark: SparkSession, folder: str, n: int = 50) -> DataFr
 
 
 def panel_payload(spark: SparkSession, folder: str) -> DataFrame:
-    """The six dashboard payloads; the records are stored once and read by every panel."""
+    """The six dashboard payloads; records are read for the words and, once, for the figures of each batch."""
     records = materialize(_records(spark, folder, "observed_at", "stars", "description"), "payload-records")
-    return panels.panel_payloads(metrics.running_counts(records), metrics.batch_stats(records),
+    stats = materialize(metrics.batch_stats(records), "payload-batches")
+    totals = stats.groupBy("language").agg(F.sum("repo_count").alias("repo_count"))
+    return panels.panel_payloads(totals, stats,
                                  wd.top_words(wd.running_word_counts(records)))
 
 
@@ -287,7 +289,7 @@ def line_sink(spark: SparkSession, folder: str) -> DataFrame:
 
     lines = materialize(_records(spark, folder, "stars", "description").select("seq", encode_line().alias("value")),
                         "line-sink-table")
-    write_lines(lines, new_work_dir(spark, "line_sink"), order=["seq"])
+    write_lines(lines, new_work_dir(spark, "line_sink"))
     return lines
 
 

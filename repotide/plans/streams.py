@@ -147,8 +147,11 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_stream_job(spark: SparkSession, folder: str, root: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Publish and print every batch's panels from the line stream; return those of the newest batch."""
+                         max_files_per_trigger: int | None = None, interval: str | None = None) -> DataFrame:
+    """Publish and print every batch's panels from the line stream; return those of the newest batch.
+
+    With `interval` (such as "60 seconds") the job goes on until its stream is stopped.
+    """
     root = root or new_work_dir(spark, "dashboard")
-    lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger)
+    lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger, interval=interval).awaitTermination()
     return lines_stream.latest_panels(spark, root)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from repotide.__main__ import job_names, main
 from tests.conftest import scale_folder
 
@@ -16,3 +18,19 @@ def test_cli_lists_jobs_and_writes_output(spark):
     assert main(["running_counts", scale_folder("sf0.001"), "--output", out]) == 0
     written = {r["language"]: r["repo_count"] for r in spark.read.parquet(out).collect()}
     assert written["Python"] > 0
+
+
+def test_cli_deletes_intermediate_copies(spark):
+    from repotide.session import checkpoint_root
+
+    copies = os.path.join(checkpoint_root(spark), "repotide", "payload-records")
+    before = set(os.listdir(copies)) if os.path.exists(copies) else set()
+    out = os.path.join(tempfile.mkdtemp(prefix="repotide-cli-"), "payloads")
+    assert main(["panel_payload", scale_folder("sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 6
+    assert set(os.listdir(copies)) == before
+
+
+def test_cli_rejects_an_interval_for_batch_jobs(spark):
+    with pytest.raises(SystemExit):
+        main(["running_counts", scale_folder("sf0.001"), "--interval", "60 seconds"])

@@ -7,6 +7,7 @@ plus 15 s times p; `pushed` is the push time in seconds from that same instant.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -118,3 +119,40 @@ def test_language_without_records(spark):
     assert filled["CSharp"] == 0
     wide = job.totals_wide(spark, path).first()
     assert (wide["Python"], wide["Java"], wide["CSharp"]) == (3, 2, 0)
+
+
+def test_panel_payloads(spark, folder):
+    got = {r["panel"]: json.loads(r["payload"]) for r in job.panel_payload(spark, folder).collect()}
+    assert got == {
+        "data": {"language": ["Go", "C#", "Java", "Python"], "count": [1, 2, 2, 3]},
+        "datacha": {"language": ["Java"], "count": [149], "C_time": ["00:04:00"]},
+        "datastar": {"language": ["Java"], "star_average": [20.0]},
+        "data1": {"Pythonwords": ["the", "The", "Tool", "caf", "realtime", "tool", "v"], "count": [2, 1, 1, 1, 1, 1, 1]},
+        "data2": {"CSharpwords": [], "count": []},
+        "data3": {"Javawords": ["A", "a", "fast", "parser", "parserlib", "tiny"], "count": [1] * 6},
+    }
+
+
+def test_word_count_map(spark, folder):
+    got = {r["label"]: r["words"] for r in job.word_count_map(spark, folder).collect()}
+    assert got == {
+        "Java": dict.fromkeys(["A", "a", "fast", "parser", "parserlib", "tiny"], 1),
+        "Python": {"the": 2, "The": 1, "Tool": 1, "caf": 1, "realtime": 1, "tool": 1, "v": 1},
+    }
+
+
+def test_push_order_within_polls(spark, folder):
+    got = {(r["seq"], r["position"]) for r in job.order_by_push_time(spark, folder).collect()}
+    assert got == {(2, 1), (1, 2), (3, 3), (4, 4), (5, 1), (6, 2), (7, 1), (9, 1), (8, 2), (10, 1)}
+
+
+def test_recent_repositories(spark, folder):
+    got = {(r["language"], r["rank"], r["full_name"], r["seq"]) for r in job.recent_per_language(spark, folder).collect()}
+    assert got == {("Python", 1, "a/p1", 5), ("Python", 2, "a/p2", 6), ("Java", 1, "a/j1", 10),
+                   ("C#", 1, "a/c2", 7), ("C#", 2, "a/c1", 4)}
+
+
+def test_language_shares(spark, folder):
+    got = {(r["batch_end"], r["language"]): r["share"] for r in job.language_share_history(spark, folder).collect()}
+    assert got == {(minute(1), "C#"): 0.4, (minute(1), "Java"): 0.2, (minute(1), "Python"): 0.4,
+                   (minute(2), "Go"): 0.5, (minute(2), "Python"): 0.5, (minute(4), "Java"): 1.0}
