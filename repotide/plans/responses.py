@@ -1,11 +1,17 @@
-"""Jobs over landed search responses: flattening, carry-forward, ingest and wire lines."""
+"""Jobs over landed search responses: flattening, carry-forward, ingest, wire lines and the whole dashboard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.functions.batches import batch_end, minute_end, minute_index
 from repotide.functions.text import wire_description
+from repotide.operators import metrics
+from repotide.operators import words as wd
+from repotide.operators.panels import HISTORY_POINTS
 from repotide.operators.ranking import rank_within
 from repotide.session import materialize, new_work_dir
 from repotide.sources import responses as rs
@@ -81,3 +87,51 @@ def responses_to_wire_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = materialize(wire_lines_of(ingest_records(items)), "wire-lines-table")
     write_lines(lines, new_work_dir(spark, "wire_lines"), order=("line_no",))
     return lines
+
+
+def missed_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which polls repositories may have been missed, as a whole page was replaced."""
+    return rs.missed_updates(_responses(spark, folder))
+
+
+ANSWERS_SCHEMA = "section string, language string, batch_end timestamp, rank int, word string, value double"
+
+
+def responses_to_dashboard(spark: SparkSession, folder: str, points: int = HISTORY_POINTS) -> DataFrame:
+    """From landed responses to the dashboard's four answers, published as one table.
+
+    Failed pages show the last good one. The cleaned records are written, and
+    totals, mean stars and top words are read from them. Distinct repositories
+    pushed within their own batch are counted on the pages of the latest batches alone.
+    """
+    items = rs.carry_forward_items(_responses(spark, folder))
+    out = new_work_dir(spark, "responses-dashboard")
+    cleaned = ingest_records(items).select(*INGEST_COLUMNS)
+    cleaned.write.parquet(f"{out}/records")
+    records = spark.read.schema(cleaned.schema).parquet(f"{out}/records")
+
+    tracked = spark.createDataFrame([(name,) for name in wd.TRACKED_LANGUAGES], "language string")
+    ends = [row[0] for row in records.select(minute_index(batch_end("observed_at")).alias("batch")).distinct()
+            .orderBy(F.col("batch").desc()).limit(points).collect()]
+    latest = F.array(*map(F.lit, ends)).cast("array<bigint>")
+    recent = items.where(F.array_contains(latest, minute_index(batch_end("observed_at"))))
+    pushed = (tracked.withColumn("batch_end", F.explode(F.transform(latest, minute_end)))
+              .join(metrics.recently_pushed_counts(recent), ["language", "batch_end"], "left"))
+
+    def answer(section: str, rows: DataFrame, value: Column) -> DataFrame:
+        given = {"language": F.col("language"), "section": F.lit(section), "value": value}
+        given |= {c: F.col(c) for c in ("batch_end", "rank", "word") if c in rows.columns}
+        names = [column.split() for column in ANSWERS_SCHEMA.split(", ")]
+        return rows.select(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in names])
+
+    stars = (records.where(F.col("language").isin(wd.TRACKED_LANGUAGES) & F.col("stars").isNotNull())
+             .groupBy("language").agg(F.avg("stars").alias("mean")))
+    answers = [
+        answer("totals", tracked.join(metrics.running_counts(records), "language", "left"),
+               F.coalesce("repo_count", F.lit(0))),
+        answer("stars", stars, F.col("mean")),
+        answer("words", wd.top_words(wd.running_word_counts(records)), F.col("word_count")),
+        answer("pushed", pushed, F.coalesce("pushed_count", F.lit(0))),
+    ]
+    reduce(DataFrame.unionByName, answers).write.parquet(f"{out}/answers")
+    return spark.read.schema(ANSWERS_SCHEMA).parquet(f"{out}/answers")

@@ -92,3 +92,50 @@ SELECT response_id, item_index, poll_id, full_name, language, stars,
        CASE WHEN description IS NULL THEN ' ' ELSE regexp_replace(description, '[^a-zA-Z ]', '', 'g') END AS description,
        pushed_at
 FROM kept"""
+
+MISSED_UPDATES_SQL = """
+WITH updates AS (
+  SELECT DISTINCT response_id, query_language, poll_id, i.full_name AS full_name, i.pushed_at AS pushed_at
+  FROM (SELECT *, unnest(items) AS i FROM search_responses WHERE items IS NOT NULL) WHERE i.full_name IS NOT NULL),
+pages AS (
+  SELECT *, lag(response_id) OVER (PARTITION BY query_language ORDER BY poll_id, response_id) AS previous_response_id
+  FROM (SELECT response_id, query_language, poll_id, count(*) AS n FROM updates GROUP BY ALL)),
+compared AS (
+  SELECT *, (SELECT count(*) FROM updates a JOIN updates b
+             ON a.full_name = b.full_name AND a.pushed_at IS NOT DISTINCT FROM b.pushed_at
+             WHERE a.response_id = pages.response_id AND b.response_id = pages.previous_response_id) AS shared
+  FROM pages)
+SELECT response_id, query_language, poll_id, previous_response_id, (n - shared)::BIGINT AS new_updates,
+       shared::BIGINT AS shared_updates, CASE WHEN previous_response_id IS NOT NULL THEN shared = 0 END AS missed
+FROM compared"""
+
+RESPONSES_TO_DASHBOARD_SQL = "WITH " + CARRY_CTE.strip() + """,
+batched AS (
+  SELECT *, to_timestamp(CAST((epoch_us(observed_at) // 60000000 + 1) * 60 AS DOUBLE)) AS batch_end FROM carried),
+records AS (
+  SELECT *, CASE WHEN description IS NULL THEN ' '
+                 ELSE regexp_replace(description, '[^a-zA-Z ]', '', 'g') END AS cleaned
+  FROM (SELECT *, row_number() OVER (PARTITION BY poll_id // 4, full_name
+          ORDER BY poll_id, pushed_at DESC NULLS LAST,
+                   CASE query_language WHEN 'Java' THEN 0 WHEN 'Python' THEN 1 WHEN 'CSharp' THEN 2 ELSE 3 END,
+                   query_language, response_id, item_index) AS rn
+        FROM batched WHERE language IS NOT NULL) WHERE rn = 1),
+tracked AS (SELECT unnest(['Python', 'Java', 'C#']) AS language),
+latest AS (SELECT DISTINCT batch_end FROM records ORDER BY batch_end DESC LIMIT 6),
+words AS (
+  SELECT language, word, count(*) AS n, row_number() OVER (PARTITION BY language ORDER BY count(*) DESC, word) AS rank
+  FROM (SELECT language, unnest(string_split(cleaned, ' ')) AS word FROM records WHERE language IN (FROM tracked))
+  WHERE word <> '' GROUP BY language, word),
+pushed AS (
+  SELECT language, batch_end, count(DISTINCT full_name) AS n FROM batched
+  WHERE pushed_at >= batch_end - INTERVAL 60 SECOND AND pushed_at < batch_end GROUP BY ALL)
+SELECT 'totals' AS section, t.language, NULL::TIMESTAMPTZ AS batch_end, NULL::INTEGER AS rank, NULL::VARCHAR AS word,
+       (SELECT count(*) FROM records r WHERE r.language = t.language)::DOUBLE AS value FROM tracked t
+UNION ALL
+SELECT 'stars', language, NULL, NULL, NULL, avg(stars) FROM records
+WHERE language IN (FROM tracked) AND stars IS NOT NULL GROUP BY language
+UNION ALL
+SELECT 'words', language, NULL, rank::INTEGER, word, n::DOUBLE FROM words WHERE rank <= 10
+UNION ALL
+SELECT 'pushed', t.language, l.batch_end, NULL, NULL, coalesce(p.n, 0)::DOUBLE
+FROM tracked t CROSS JOIN latest l LEFT JOIN pushed p ON p.language = t.language AND p.batch_end = l.batch_end"""

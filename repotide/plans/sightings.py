@@ -9,7 +9,7 @@ from repotide.functions.batches import time_of_day_label
 from repotide.functions.labels import language_label as attach_label
 from repotide.functions.text import clean_description as clean_col
 from repotide.functions.text import default_description as default_col
-from repotide.operators import metrics, panels, records as rec, words as wd
+from repotide.operators import catalog, metrics, panels, records as rec, words as wd
 from repotide.session import materialize, new_work_dir
 from repotide.sources.tables import read_table
 
@@ -394,3 +394,18 @@ def language_share_history(spark: SparkSession, folder: str) -> DataFrame:
     per_batch = Window.partitionBy("batch_end")
     return counts.select("batch_end", "language", "repo_count",
                          (F.col("repo_count") / F.sum("repo_count").over(per_batch)).alias("share"))
+
+
+# ---- repositories ---------------------------------------------------------------
+
+def push_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, how many repositories had one push, two pushes and so on."""
+    return catalog.push_frequency(
+        _sightings(spark, folder).select("seq", "observed_at", "full_name", "language", "pushed_at"))
+
+
+def distinctive_words(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS) -> DataFrame:
+    """The description words that set each tracked language's repositories apart from the others'."""
+    known = catalog.repository_catalog(_sightings(spark, folder)).select("language", "description")
+    # Both the shares' totals and the word counts read them.
+    return catalog.distinctive_words(materialize(known, "catalog-descriptions"), k)

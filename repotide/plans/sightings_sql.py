@@ -273,3 +273,39 @@ LANGUAGE_SHARE_HISTORY_SQL = _with("""
 SELECT batch_end, language, repo_count,
        repo_count / sum(repo_count) OVER (PARTITION BY batch_end) AS share
 FROM batch_stats""")
+
+# One row per repository with a language: its latest sighting's values.
+CATALOG_CTE = """
+WITH seen AS (SELECT DISTINCT * FROM repo_sightings WHERE language IS NOT NULL),
+catalog AS (
+  SELECT full_name, language, stars, description, pushed_at, first_seen, observed_at AS last_seen FROM (
+    SELECT *, min(observed_at) OVER (PARTITION BY full_name) AS first_seen,
+           row_number() OVER (PARTITION BY full_name ORDER BY observed_at DESC, pushed_at DESC, seq) AS rn FROM seen)
+  WHERE rn = 1)
+""".strip()
+
+REPOSITORY_CATALOG_SQL = CATALOG_CTE + """
+SELECT * FROM catalog"""
+
+PUSH_FREQUENCY_SQL = CATALOG_CTE + """
+SELECT language, pushes, count(*)::BIGINT AS repositories
+FROM catalog JOIN (SELECT full_name, count(DISTINCT pushed_at)::BIGINT AS pushes FROM seen GROUP BY full_name)
+     USING (full_name)
+GROUP BY language, pushes"""
+
+DISTINCTIVE_WORDS_SQL = CATALOG_CTE + """
+, used AS (
+  SELECT DISTINCT full_name, language, word FROM (
+    SELECT full_name, language,
+           unnest(string_split(regexp_replace(description, '[^a-zA-Z ]', '', 'g'), ' ')) AS word
+    FROM catalog WHERE language IN ('Python', 'Java', 'C#')) WHERE word <> ''),
+sizes AS (SELECT language, count(DISTINCT full_name) AS own FROM used GROUP BY language),
+counted AS (
+  SELECT u.language, u.word, count(*)::BIGINT AS repo_count, any_value(s.own) AS own,
+         (SELECT coalesce(sum(own), 0) FROM sizes o WHERE o.language <> u.language) AS others,
+         (SELECT count(*) FROM used o WHERE o.word = u.word AND o.language <> u.language) AS elsewhere
+  FROM used u JOIN sizes s USING (language) GROUP BY u.language, u.word)
+SELECT language, CAST(rank AS INTEGER) AS rank, word, repo_count, repo_count / own AS share,
+       CASE WHEN others > 0 THEN elsewhere / others ELSE 0.0 END AS other_share
+FROM (SELECT *, row_number() OVER (PARTITION BY language ORDER BY repo_count DESC, word) AS rank
+      FROM counted WHERE repo_count * others >= 3 * elsewhere * own) WHERE rank <= 10"""

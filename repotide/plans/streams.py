@@ -109,6 +109,12 @@ def stream_recently_pushed(spark: SparkSession, folder: str, root: str | None =
                                                  max_files_per_trigger)
 
 
+def repository_catalog(spark: SparkSession, folder: str, root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each repository's latest state and when it was first and last seen, kept current while polls arrive."""
+    return sightings_streams.run_catalog(spark, folder, root or new_work_dir(spark, "catalog"), max_files_per_trigger)
+
+
 def stream_watermarked_batch_counts(spark: SparkSession, folder: str, root: str | None = None,
                                     max_files_per_trigger: int | None = None, delay: str = "10 minutes") -> DataFrame:
     """Records per language and batch on a watermarked stream that drops rows later than `delay`.

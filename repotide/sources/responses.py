@@ -136,3 +136,25 @@ def first_items(items: DataFrame, polls_per_epoch: int = 4) -> DataFrame:
     grouped = (kept.withColumn("_epoch", F.floor(F.col("poll_id") / F.lit(polls_per_epoch)))
                .groupBy("_epoch", F.col("full_name").alias("_name")).agg(best))
     return grouped.select("best.row.*")
+
+
+def missed_updates(responses: DataFrame, block_polls: int = CARRY_BLOCK_POLLS) -> DataFrame:
+    """How each page joins up with the one before it of the same query language.
+
+    An update is a repository with its push time as text. A page without a
+    single update of the page before may have missed some in between.
+    Responses without updates are passed over.
+    """
+    named = F.filter("items", lambda i: i["full_name"].isNotNull())
+    updates = F.array_distinct(F.transform(named, lambda i: F.struct(i["full_name"], i["pushed_at"])))
+    pages = (responses.select("response_id", "query_language", "poll_id", updates.alias("updates"))
+             .where(F.size("updates") > 0))
+    joined = carry_forward(pages, ["query_language"], ["poll_id", "response_id"], F.struct("response_id", "updates"),
+                           F.floor(F.col("poll_id") / F.lit(block_polls)), "before", include_current=False)
+    shared = F.when(F.col("before").isNull(), 0).otherwise(
+        F.size(F.array_intersect("updates", "before.updates"))).cast("bigint")
+    counted = joined.withColumn("shared_updates", shared)
+    return counted.select(
+        "response_id", "query_language", "poll_id", F.col("before.response_id").alias("previous_response_id"),
+        (F.size("updates") - F.col("shared_updates")).alias("new_updates"), "shared_updates",
+        F.when(F.col("before").isNotNull(), F.col("shared_updates") == 0).alias("missed"))

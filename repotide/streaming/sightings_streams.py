@@ -1,4 +1,4 @@
-"""Streams over sightings that need no first-sighting state: recently pushed repositories."""
+"""Streams over sightings that need no first-sighting state: recent pushes and the repository catalog."""
 
 from __future__ import annotations
 
@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.batches import batch_end, batch_start
+from repotide.operators.catalog import repository_catalog
+from repotide.session import delete_folder
 from repotide.sources.tables import read_stream_table
-from repotide.streaming.common import run_available
+from repotide.streaming.common import read_latest, run_available, write_batch
+
+CATALOG_SCHEMA = ("full_name string, language string, stars bigint, description string, pushed_at timestamp, "
+                  "first_seen timestamp, last_seen timestamp")
 
 
 def run_recently_pushed(spark: SparkSession, source_folder: str, root: str,
@@ -35,3 +40,24 @@ def run_recently_pushed(spark: SparkSession, source_folder: str, root: str,
     run_available(q.writeStream.format("parquet").option("path", f"{root}/pushed"), f"{root}/checkpoint")
     keys = spark.read.schema("batch_end timestamp, language string, full_name string").parquet(f"{root}/pushed")
     return keys.groupBy("batch_end", "language").agg(F.count(F.lit(1)).alias("pushed_count"))
+
+
+def run_catalog(spark: SparkSession, source_folder: str, root: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """The repository catalog as stream state, stored anew after every micro-batch.
+
+    A retried micro-batch replaces its own copy. Of the copies stored in this run,
+    the two newest stay, so a reader of the one before is not cut off.
+    """
+    written: list[int] = []
+
+    def store(catalog: DataFrame, batch_id: int) -> None:
+        write_batch(catalog, root, "catalog", batch_id)
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > 2:
+            delete_folder(catalog.sparkSession, f"{root}/catalog/batch_id={written.pop(0)}")
+
+    stream = repository_catalog(read_stream_table(spark, source_folder, "repo_sightings", max_files_per_trigger))
+    run_available(stream.writeStream.outputMode("complete").foreachBatch(store), f"{root}/checkpoint")
+    return read_latest(spark, root, "catalog", CATALOG_SCHEMA)

@@ -8,8 +8,8 @@ import tempfile
 from repotide.__main__ import job_names
 from repotide.sources.tables import SCHEMAS
 
-# Reports with a fixed number of rows: one row of zeros, six panels, seven lines.
-FIXED_ROWS = {"totals_wide": 1, "panel_payload": 6, "run_summary": 7}
+# Reports with a fixed number of rows: one row of zeros, six panels, seven lines, three totals.
+FIXED_ROWS = {"totals_wide": 1, "panel_payload": 6, "run_summary": 7, "responses_to_dashboard": 3}
 
 
 def test_every_job_handles_empty_tables(spark):

@@ -15,6 +15,8 @@ CASES = {
     "ingest_search_responses": (responses.ingest_search_responses, responses_sql.INGEST_SEARCH_RESPONSES_SQL),
     "response_health": (responses.response_health, responses_sql.RESPONSE_HEALTH_SQL),
     "responses_to_wire_lines": (responses.responses_to_wire_lines, responses_sql.RESPONSES_TO_WIRE_LINES_SQL),
+    "missed_updates": (responses.missed_updates, responses_sql.MISSED_UPDATES_SQL),
+    "responses_to_dashboard": (responses.responses_to_dashboard, responses_sql.RESPONSES_TO_DASHBOARD_SQL),
     "parse_lines": (lines.parse_lines, lines_sql.PARSE_LINES_SQL),
     "quarantine_bad_lines": (lines.quarantine_bad_lines, lines_sql.QUARANTINE_BAD_LINES_SQL),
     "line_running_counts": (lines.line_running_counts, lines_sql.LINE_RUNNING_COUNTS_SQL),

@@ -6,6 +6,7 @@ import pytest
 
 from repotide.plans import sightings as job
 from repotide.plans import sightings_sql as sql
+from repotide.plans import streams
 from tests.conftest import duck, duck_rows, scale_folder, spark_rows
 
 CASES = {
@@ -51,6 +52,9 @@ CASES = {
     "top_words_history": (job.top_words_history, sql.TOP_WORDS_HISTORY_SQL),
     "word_trends": (job.word_trends, sql.WORD_TRENDS_SQL),
     "star_movers": (job.star_movers, sql.STAR_MOVERS_SQL),
+    "push_frequency": (job.push_frequency, sql.PUSH_FREQUENCY_SQL),
+    "distinctive_words": (job.distinctive_words, sql.DISTINCTIVE_WORDS_SQL),
+    "repository_catalog": (streams.repository_catalog, sql.REPOSITORY_CATALOG_SQL),
     "language_share_history": (job.language_share_history, sql.LANGUAGE_SHARE_HISTORY_SQL),
 }
 

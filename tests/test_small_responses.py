@@ -102,3 +102,27 @@ def test_page_data(spark, folder):
         ("history", "Python", 1, minute(2), -3.0), ("history", "Java", 2, minute(2), 0.0),
         ("history", "CSharp", 3, minute(2), 0.0),
     }
+
+
+@pytest.mark.parametrize("block_polls", [1, 100])
+def test_pages_that_do_not_join_up(spark, block_polls):
+    from repotide.sources import responses as rs
+
+    moved = J1[:4] + ("2024-01-01T00:02:00Z",)
+    pages = [(1, 0, [J1, P1]), (2, 1, [moved]), (3, 2, None), (4, 3, [moved, moved]), (5, 4, [(None, *J1[1:])])]
+    rows = spark.createDataFrame([(r, p, "Java", minute(p), 200, None, None, False, items) for r, p, items in pages],
+                                 SCHEMAS["search_responses"])
+    got = {(r["response_id"], r["previous_response_id"], r["new_updates"], r["shared_updates"], r["missed"])
+           for r in rs.missed_updates(rows, block_polls).collect()}
+    assert got == {(1, None, 2, 0, None), (2, 1, 1, 0, True), (4, 2, 0, 1, False)}
+
+
+def test_answers_from_responses(spark, folder):
+    got = {tuple(r) for r in responses.responses_to_dashboard(spark, folder).collect()}
+    none = (None, None, None)
+    pushed = {("Python", 1): 1.0, ("Java", 1): 1.0, ("C#", 1): 0.0, ("Python", 2): 0.0, ("Java", 2): 0.0, ("C#", 2): 0.0}
+    assert got == {
+        ("totals", "Python", *none, 1.0), ("totals", "Java", *none, 1.0), ("totals", "C#", *none, 1.0),
+        ("stars", "Python", *none, 4.0), ("stars", "Java", *none, 10.0), ("stars", "C#", *none, 0.0),
+        ("words", "Python", None, 1, "a", 1.0), ("words", "Python", None, 2, "b", 1.0), ("words", "Java", None, 1, "x", 1.0),
+        *{("pushed", language, minute(m), None, None, value) for (language, m), value in pushed.items()}}

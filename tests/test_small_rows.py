@@ -156,3 +156,49 @@ def test_language_shares(spark, folder):
     got = {(r["batch_end"], r["language"]): r["share"] for r in job.language_share_history(spark, folder).collect()}
     assert got == {(minute(1), "C#"): 0.4, (minute(1), "Java"): 0.2, (minute(1), "Python"): 0.4,
                    (minute(2), "Go"): 0.5, (minute(2), "Python"): 0.5, (minute(4), "Java"): 1.0}
+
+
+def test_pushes_per_repository(spark, folder):
+    got = {tuple(r) for r in job.push_frequency(spark, folder).collect()}
+    assert got == {("Java", 2, 1), ("Python", 2, 1), ("Python", 1, 1), ("C#", 1, 2), ("Go", 1, 1)}
+
+
+def test_catalog_entry(spark, folder):
+    from repotide.plans.streams import repository_catalog
+
+    got = {r["full_name"]: tuple(r)[1:] for r in repository_catalog(spark, folder).collect()}
+    assert sorted(got) == ["a/c1", "a/c2", "a/g1", "a/j1", "a/p1", "a/p2"]
+    assert got["a/j1"] == ("Java", 20, "a parser\tlib", minute(3), minute(0), minute(3))
+    # Seen without a language first: that sighting doesn't count.
+    assert got["a/p2"][4] == T0 + dt.timedelta(seconds=15)
+
+
+def test_distinctive_words(spark, folder):
+    got = {tuple(r) for r in job.distinctive_words(spark, folder).collect()}
+    assert got == {("Java", 1, "a", 1, 1.0, 0.0), ("Java", 2, "parserlib", 1, 1.0, 0.0),
+                   ("Python", 1, "The", 1, 0.5, 0.0), ("Python", 2, "caf", 1, 0.5, 0.0),
+                   ("Python", 3, "realtime", 1, 0.5, 0.0), ("Python", 4, "tool", 1, 0.5, 0.0)}
+
+
+def test_three_times_as_common_is_enough(spark):
+    from repotide.operators.catalog import distinctive_words
+
+    # "x" is in 3 of 4 Java and 1 of 4 Python descriptions, "y" in 2 of 4 and 1 of 4.
+    rows = [("Java", "x y"), ("Java", "x y"), ("Java", "x x"), ("Java", "z"),
+            ("Python", "x"), ("Python", "y"), ("Python", "q"), ("Python", "q"), ("Python", "12 3"), ("Go", "x")]
+    got = {tuple(r)[:4] for r in distinctive_words(spark.createDataFrame(rows, "language string, description string")).collect()}
+    assert got == {("Java", 1, "x", 3), ("Java", 2, "z", 1), ("Python", 1, "q", 2)}
+
+
+def test_star_movers(spark, folder):
+    got = {tuple(r)[:6] for r in job.star_movers(spark, folder).collect()}
+    assert got == {("Java", 1, "a/j1", 10, 20, 10), ("Python", 1, "a/p1", 4, 6, 2)}
+
+
+def test_only_rising_words_trend(spark):
+    from repotide.operators.trends import word_trends
+
+    rows = [(minute(1), "Java", "a", 1), (minute(1), "Java", "b", 3), (minute(2), "Java", "a", 2), (minute(2), "Java", "b", 2)]
+    counts = spark.createDataFrame(rows, "batch_end timestamp, language string, word string, word_count bigint")
+    got = [tuple(r) for r in word_trends(counts, recent_batches=1, min_recent=1).collect()]
+    assert got == [("Java", 1, "a", 2, 1, 0.5, 0.25, 0.25)]

@@ -94,6 +94,14 @@ def test_recently_pushed_stream_equals_batch(spark):
     same(got, batch.recently_pushed_counts(spark, scale_folder("sf0.001")))
 
 
+def test_catalog_stream_equals_one_pass(spark):
+    from repotide.operators.catalog import repository_catalog
+    from repotide.sources.tables import read_table
+
+    whole = repository_catalog(read_table(spark, scale_folder("sf0.001"), "repo_sightings"))
+    same(run_in_two_stops(spark, streams.repository_catalog, "repo_sightings"), whole)
+
+
 def test_response_stream_equals_ingest(spark):
     got = run_in_two_stops(spark, streams.stream_search_responses, "search_responses", "sf0.01")
     same(got, response_jobs.ingest_search_responses(spark, scale_folder("sf0.01")))
