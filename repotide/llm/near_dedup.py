@@ -204,9 +204,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     One row per identifier: `n_shingles`, `component_id` (the smallest
     identifier reachable over links) and `kept` (it is that one). Texts
     without words (null, empty, blank) are linked with nothing. Rows without an
-    identifier are left out; rows that repeat one count once, with any of
-    their texts. Two sets at the threshold escape the bands with a chance of about
-    one in a million.
+    identifier are left out; rows that repeat one give one row, whose links are
+    those of all their texts. Two sets with a similarity of 0.85 escape the bands with a
+    chance below one in a million; with one of 0.8, it is below one in ten thousand.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     texts = source.mapInArrow(_describe(words), "id long, n long, d1 long, d2 long, bands array<long>").checkpoint()

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repotide.llm.rows import one_row_per_id
 from repotide.llm.words import Words, scramble, split_words, text_slices, window_hashes
 
 
@@ -163,10 +164,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     joined by one space). `with_text` adds `kept_text` for texts that lost some but
     not all words; it is null where the text stays whole or is empty now.
 
-    Null texts have no words. Identifiers must be whole numbers and unique;
-    rows without one are left out. Other columns are not looked at.
+    Null texts have no words. Identifiers must be whole numbers; of rows that share
+    one, only that with the longest text counts, and rows without one are left out.
+    Other columns are not looked at.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    source = one_row_per_id(source, "id")
     survey = source.mapInArrow(_survey(window), "id long, n_words long, d1 long, d2 long, whole string, "
                                                 "anchors array<long>, twice array<boolean>").checkpoint()
     # Texts that repeat an earlier one as a whole are settled by that.

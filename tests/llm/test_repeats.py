@@ -40,3 +40,9 @@ def test_kept_text_and_empty_table(documents):
     rows = by_id(remove_repeats(documents([passage + " end", "start\n" + passage + " x"]), with_text=True))
     assert rows[0]["kept_text"] in (None, passage + " end") and rows[1]["kept_text"] == "start x"
     assert remove_repeats(documents(["a"]).where("false")).count() == 0
+
+
+def test_rows_that_repeat_an_identifier(documents):
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = remove_repeats(documents([passage, passage + " end", "other " + passage, "short"], ids=[1, 1, 2, 2]))
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in rows.collect()) == [(1, 26, 0), (2, 26, 25)]
