@@ -9,25 +9,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.llm import exact_dedup, near_dedup, packing, quality, secret_scan
 from repotide.llm.jobs import quality_model
+from repotide.llm.rows import one_row_per_id
 from repotide.session import materialize
 
 
-def _one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that repeat a doc_id, keep the one with the longest text."""
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return docs
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    order = Window.partitionBy("doc_id").orderBy(F.char_length("text").desc_nulls_last(), "text")
-    return (rows.withColumn("place", F.row_number().over(order)).where("place = 1 or doc_id is null")
-            .select("row.*"))
-
-
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
@@ -40,14 +30,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group with the same text but for blanks."""
-    docs = _one_row_per_id(docs)
+    docs = one_row_per_id(docs)
     named = docs.where("doc_id is not null")
     return _without(docs, exact_dedup.copy_groups(named).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates (five-word shingles, similarity of 0.8 or more)."""
-    docs = _one_row_per_id(docs)
+    docs = one_row_per_id(docs)
     return _without(docs, near_dedup.near_groups(docs).where("not kept"))
 
 
