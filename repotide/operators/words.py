@@ -73,6 +73,21 @@ def batch_word_counts(records: DataFrame, languages: list[str] | DataFrame = TRA
             .agg(F.count(F.lit(1)).alias("word_count")))
 
 
+def record_and_word_counts(records: DataFrame, languages: list[str] = TRACKED_LANGUAGES) -> DataFrame:
+    """Records and words per batch and language from one pass over the records.
+
+    Returns (batch_end, language, word, n, star_sum). The row without a word counts
+    the records themselves and sums their stars; the others count the words
+    of tracked languages.
+    """
+    found = F.when(F.col("language").isin(languages), F.filter(split_tokens("description"), lambda w: w != ""))
+    nothing = F.array(F.lit(None).cast("string"))
+    rows = with_batches(records).select("batch_end", "language", "stars", F.explode(
+        F.concat(nothing, F.coalesce(found, F.array().cast("array<string>")))).alias("word"))
+    return rows.groupBy("batch_end", "language", "word").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("word").isNull(), F.col("stars"))).alias("star_sum"))
+
+
 def word_order() -> list:
     """Most frequent first, ties by word in binary order."""
     return [F.col("word_count").desc(), F.col("word").asc()]

@@ -275,12 +275,13 @@ def recent_per_language(spark: SparkSession, folder: str, n: int = 50) -> DataFr
 
 
 def panel_payload(spark: SparkSession, folder: str) -> DataFrame:
-    """The six dashboard payloads; records are read for the words and, once, for the figures of each batch."""
-    records = materialize(_records(spark, folder, "observed_at", "stars", "description"), "payload-records")
-    stats = materialize(metrics.batch_stats(records), "payload-batches")
+    """The six dashboard payloads, from one stored table of each batch's record and word counts."""
+    counts = materialize(wd.record_and_word_counts(_records(spark, folder, "observed_at", "stars", "description")),
+                         "payload-counts")
+    stats = counts.where("word is null").select("batch_end", "language", F.col("n").alias("repo_count"), "star_sum")
     totals = stats.groupBy("language").agg(F.sum("repo_count").alias("repo_count"))
-    return panels.panel_payloads(totals, stats,
-                                 wd.top_words(wd.running_word_counts(records)))
+    words = counts.where("word is not null").groupBy("language", "word").agg(F.sum("n").alias("word_count"))
+    return panels.panel_payloads(totals, stats, wd.top_words(words))
 
 
 def line_sink(spark: SparkSession, folder: str) -> DataFrame:
