@@ -18,7 +18,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Estimated number of distinct values of `col` per group, as `approx`."""
-    sketch = F.theta_sketch_agg(col, SKETCH_LOG_SIZE)
+    # Sketches pass over empty strings, so each value gets a character in front.
+    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col(col)), SKETCH_LOG_SIZE)
     return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx"))
 
 

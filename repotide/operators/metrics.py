@@ -8,7 +8,7 @@ the length of the run, never with the number of sightings in a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.batches import BATCH_SECONDS, batch_end, batch_start
@@ -17,6 +17,20 @@ from repotide.functions.batches import BATCH_SECONDS, batch_end, batch_start
 CAPACITY = 150
 
 
+# Type of summed stars: holds the sum of any number of 64-bit values.
+STAR_SUM = "decimal(38,0)"
+
+
+def star_sum(stars: Column | str = "stars") -> Column:
+    """Sum of star counts that can't overflow."""
+    return F.sum((F.col(stars) if isinstance(stars, str) else stars).cast(STAR_SUM)).cast(STAR_SUM)
+
+
+def mean_stars(total: str = "star_sum", n: str = "repo_count") -> Column:
+    """Stars in total over records."""
+    return F.col(total).cast("double") / F.col(n)
+
+
 def with_batches(df: DataFrame, seconds: int = BATCH_SECONDS, ts: str = "observed_at") -> DataFrame:
     """Add batch_start and batch_end of the tumbling batch holding `ts`."""
     return df.withColumn("batch_start", batch_start(ts, seconds)).withColumn(
@@ -27,7 +41,7 @@ def batch_stats(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """(batch_end, language) with record count and star sum, the base of every batch figure."""
     return (with_batches(records.select("observed_at", "language", "stars"), seconds)
             .groupBy("batch_end", "language")
-            .agg(F.count(F.lit(1)).alias("repo_count"), F.sum("stars").alias("star_sum")))
+            .agg(F.count(F.lit(1)).alias("repo_count"), star_sum().alias("star_sum")))
 
 
 def batch_counts(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
@@ -46,7 +60,7 @@ def batch_complement(records: DataFrame, capacity: int = CAPACITY,
 def batch_avg_stars(records: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:
     """Star sum over record count per (batch_end, language)."""
     return batch_stats(records, seconds).select(
-        "batch_end", "language", (F.col("star_sum") / F.col("repo_count")).alias("avg_stars"))
+        "batch_end", "language", mean_stars().alias("avg_stars"))
 
 
 def running_counts(records: DataFrame) -> DataFrame:
@@ -56,8 +70,8 @@ def running_counts(records: DataFrame) -> DataFrame:
 
 def running_avg_stars(records: DataFrame) -> DataFrame:
     """Q3 as described: total stars over total records, never a mean of batch means."""
-    return records.groupBy("language").agg(
-        (F.sum("stars") / F.count(F.lit(1))).alias("avg_stars"))
+    sums = records.groupBy("language").agg(star_sum().alias("star_sum"), F.count(F.lit(1)).alias("repo_count"))
+    return sums.select("language", mean_stars().alias("avg_stars"))
 
 
 def recently_pushed_counts(sightings: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

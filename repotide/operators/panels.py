@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.functions.batches import time_of_day_label
+from repotide.operators.metrics import mean_stars
 
 # Points kept in the dashboard's line chart.
 HISTORY_POINTS = 6
@@ -96,7 +97,7 @@ def batch_language_metrics(stats: DataFrame, pushed: DataFrame, capacity: int) -
     return joined.select(
         "batch_end", "language", "repo_count",
         (F.lit(capacity) - F.col("repo_count")).cast("bigint").alias("complement"),
-        (F.col("star_sum") / F.col("repo_count")).alias("avg_stars"),
+        mean_stars().alias("avg_stars"),
         F.coalesce("pushed_count", F.lit(0)).cast("bigint").alias("pushed_count"))
 
 
@@ -135,7 +136,7 @@ def panel_payloads(totals: DataFrame, batch_stats_df: DataFrame, top: DataFrame,
         time_of_day_label("batch_end").alias("C_time"))
     cha = cha.withColumn("_o", F.struct("count", "language"))
     datacha = _ordered_lists(cha, "_o", {"language": "language", "count": "count", "C_time": "C_time"})
-    star = at_last.select("language", (F.col("star_sum") / F.col("repo_count")).alias("star_average"))
+    star = at_last.select("language", mean_stars().alias("star_average"))
     datastar = _ordered_lists(star, "language", {"language": "language", "star_average": "star_average"})
 
     parts = [data.select(F.lit("data").alias("panel"), "payload"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.functions.text import BLANK, split_tokens
-from repotide.operators.metrics import with_batches
+from repotide.operators.metrics import star_sum, with_batches
 from repotide.operators.ranking import rank_within, top_k
 
 # Languages whose words are counted and shown, as they appear in the data.
@@ -85,7 +85,7 @@ def record_and_word_counts(records: DataFrame, languages: list[str] = TRACKED_LA
     rows = with_batches(records).select("batch_end", "language", "stars", F.explode(
         F.concat(nothing, F.coalesce(found, F.array().cast("array<string>")))).alias("word"))
     return rows.groupBy("batch_end", "language", "word").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("word").isNull(), F.col("stars"))).alias("star_sum"))
+        F.count(F.lit(1)).alias("n"), star_sum(F.when(F.col("word").isNull(), F.col("stars"))).alias("star_sum"))
 
 
 def word_order() -> list:

@@ -66,7 +66,7 @@ def dashboard_batch_panels(spark: SparkSession, folder: str, capacity: int = met
         .withColumn("batch_end", batch_end("received_at"))
     # Per-batch figures feed four panels: store them once.
     figures = materialize(valid.groupBy("batch_end", "language").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("star_sum")), "line-batch-stats")
+        F.count(F.lit(1)).alias("n"), metrics.star_sum().alias("star_sum")), "line-batch-stats")
     first, last = figures.agg(F.min(minute_index("batch_end")), F.max(minute_index("batch_end"))).first()
     if first is None:
         return spark.createDataFrame([], bp.PANEL_SCHEMA)

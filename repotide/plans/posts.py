@@ -33,7 +33,7 @@ def panel_staleness(spark: SparkSession, folder: str) -> DataFrame:
 
 def _usable(posts: DataFrame, panel: str) -> DataFrame:
     """Posts of `panel` whose payload holds its lists at equal lengths, parsed as `p`."""
-    return (posts.where(F.col("panel") == panel)
+    return (posts.where((F.col("panel") == panel) & ps.is_json_object("payload"))
             .withColumn("p", ps.parsed_payload(panel))
             .where(ps.usable(panel)))
 

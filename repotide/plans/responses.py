@@ -116,7 +116,7 @@ def responses_to_dashboard(spark: SparkSession, folder: str, points: int = HISTO
     latest = F.array(*map(F.lit, ends)).cast("array<bigint>")
     recent = items.where(F.array_contains(latest, minute_index(batch_end("observed_at"))))
     pushed = (tracked.withColumn("batch_end", F.explode(F.transform(latest, minute_end)))
-              .join(metrics.recently_pushed_counts(recent), ["language", "batch_end"], "left"))
+              .join(metrics.recently_pushed_counts(recent.where("full_name is not null")), ["language", "batch_end"], "left"))
 
     def answer(section: str, rows: DataFrame, value: Column) -> DataFrame:
         given = {"language": F.col("language"), "section": F.lit(section), "value": value}

@@ -54,7 +54,7 @@ FROM search_responses GROUP BY query_language"""
 RESPONSES_TO_WIRE_LINES_SQL = _with("""
 SELECT row_number() OVER (ORDER BY poll_id, pushed_at DESC NULLS LAST, page_rank, query_language,
                                    response_id, item_index)::BIGINT AS line_no,
-       language || ',' || CAST(stars AS VARCHAR) || ',' || description AS value
+       language || ',' || coalesce(CAST(stars AS VARCHAR), '') || ',' || description AS value
 FROM ingested""")
 
 # Carry-forward: a failed response shows the latest earlier good page of its language.

@@ -207,7 +207,7 @@ SELECT language, CAST(rank AS INTEGER) AS rank, full_name, pushed_at, stars, seq
     FROM s WHERE language IN ('Python', 'Java', 'C#')) WHERE r = 1)
 WHERE rank <= 50""")
 
-LINE_SINK_SQL = _with("SELECT seq, language || ',' || CAST(stars AS VARCHAR) || ',' || description AS value FROM records")
+LINE_SINK_SQL = _with("SELECT seq, language || ',' || coalesce(CAST(stars AS VARCHAR), '') || ',' || description AS value FROM records")
 
 RUN_SUMMARY_SQL = _with("""
 , langs AS (SELECT * FROM (VALUES (0, 'Python', 'Python'), (1, 'Java', 'Java'), (2, 'C#', 'CSharp')) t(i, language, label)),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.operators import panels
+from repotide.operators.metrics import mean_stars
 from repotide.session import new_work_dir
 from repotide.streaming import lines_stream, records_stream, sightings_streams
 from repotide.streaming.common import last_written, read_batches, read_latest
@@ -80,7 +81,7 @@ def stream_batch_metrics(spark: SparkSession, folder: str, root: str | None = No
     b = records_stream.batch_figures(spark, root)
     return b.select("batch_end", "language", "repo_count",
                     (F.lit(capacity) - F.col("repo_count")).cast("bigint").alias("complement"),
-                    (F.col("star_sum") / F.col("repo_count")).alias("avg_stars"))
+                    mean_stars().alias("avg_stars"))
 
 
 def publish_batches(spark: SparkSession, folder: str, root: str | None = None,

@@ -33,7 +33,7 @@ def derived_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         "batch_complements": stats.select(
             "batch_end", "language", (F.lit(metrics.CAPACITY) - F.col("repo_count")).cast("bigint").alias("count")),
         "batch_star_averages": stats.select(
-            "batch_end", "language", (F.col("star_sum") / F.col("repo_count")).alias("star_average")),
+            "batch_end", "language", metrics.mean_stars().alias("star_average")),
         "star_averages": metrics.running_avg_stars(records).select(
             "language", F.col("avg_stars").alias("star_average")),
         "word_counts": wd.running_word_counts(records).select(
@@ -71,7 +71,7 @@ def panel_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {
         "data": placed(totals, "count", "language"),
         "datacha": placed(complements, "count", "language"),
-        "datastar": placed(last.select("language", (F.col("star_sum") / F.col("repo_count")).alias("star_average")),
+        "datastar": placed(last.select("language", metrics.mean_stars().alias("star_average")),
                            "language"),
         **{panel: ranked.where(F.col("language") == language).select(
             F.col("word").alias(column), F.col("word_count").alias("count"), F.col("rank").cast("bigint").alias("position"))

@@ -21,12 +21,20 @@ PANEL_COLUMNS = {
     "data2": {"CSharpwords": T.StringType(), "count": T.LongType()},
     "data3": {"Javawords": T.StringType(), "count": T.LongType()},
 }
+# Options that keep Spark from reading texts in single quotes as JSON.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def is_json_object(payload: Column | str) -> Column:
-    """True when the text parses as a JSON object."""
+    """True when the text is one JSON object and nothing else.
+
+    The parser stops after the first value. Text behind it shows in how many
+    elements the payload makes as part of a list.
+    """
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.json_object_keys(c).isNotNull()
+    elements = lambda tail: F.json_array_length(F.concat(F.lit("["), c, F.lit(tail)))
+    return (F.from_json(c, "map<string,string>", STRICT_JSON).isNotNull()
+            & F.coalesce((elements("]") == 1) & (elements(",0]") == 2), F.lit(False)))
 
 
 def counting_posts(posts: DataFrame) -> DataFrame:
@@ -60,7 +68,7 @@ def parsed_payload(panel: str, payload: Column | str = "payload") -> Column:
     """The payload as a struct of typed lists for `panel`."""
     schema = T.StructType([T.StructField(name, T.ArrayType(t)) for name, t in PANEL_COLUMNS[panel].items()])
     c = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(c, schema)
+    return F.from_json(c, schema, STRICT_JSON)
 
 
 def usable(panel: str, parsed: str = "p") -> Column:

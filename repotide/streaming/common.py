@@ -83,7 +83,8 @@ def read_latest(spark: SparkSession, root: str, table: str, schema: str, before:
 
 def add_up(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Sums of `values` per `keys`, without keys whose records were all taken back."""
-    sums = rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
+    kinds = {v: rows.schema[v].dataType for v in values}
+    sums = rows.groupBy(*keys).agg(*[F.sum(v).cast(kind).alias(v) for v, kind in kinds.items()])
     return sums.where(F.col(values[0]) != 0)
 
 

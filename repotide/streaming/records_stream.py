@@ -78,7 +78,7 @@ def item_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | N
         retention)
 
 
-BATCHES_SCHEMA = "batch_end timestamp, language string, n bigint, star_sum bigint"
+BATCHES_SCHEMA = f"batch_end timestamp, language string, n bigint, star_sum {metrics.STAR_SUM}"
 BATCH_KEYS = ["batch_end", "language"]
 
 
@@ -99,7 +99,7 @@ def _word_changes(changes: DataFrame) -> DataFrame:
 def _batch_changes(changes: DataFrame) -> DataFrame:
     return (changes.withColumn("batch_end", batch_end(F.timestamp_micros("observed_us"))).groupBy(*BATCH_KEYS)
             .agg(F.sum("sign").cast("bigint").alias("n"),
-                 F.sum(F.col("sign") * F.col("stars")).cast("bigint").alias("star_sum")))
+                 metrics.star_sum(F.col("sign") * F.col("stars").cast("decimal(19,0)")).alias("star_sum")))
 
 
 def _write_newest(changes: DataFrame, root: str, batch_id: int) -> None:
@@ -197,7 +197,7 @@ def print_batch(spark: SparkSession, root: str, batch_id: int) -> None:
         "totals": (panels.order_by_count(totals), 20),
         "Q2": (last.select("language", (metrics.CAPACITY - F.col("repo_count")).alias("count"))
                .orderBy("count", "language"), 20),
-        "average stars": (last.select("language", (F.col("star_sum") / F.col("repo_count")).alias("star_average"))
+        "average stars": (last.select("language", metrics.mean_stars().alias("star_average"))
                           .orderBy("language"), 20),
         **{f"{lang} words": (tops.where(F.col("language") == lang).orderBy("rank"), 10)
            for lang in wd.TRACKED_LANGUAGES},

@@ -23,12 +23,14 @@ def test_cli_lists_jobs_and_writes_output(spark):
 def test_cli_deletes_intermediate_copies(spark):
     from repotide.session import checkpoint_root
 
-    copies = os.path.join(checkpoint_root(spark), "repotide", "payload-records")
-    before = set(os.listdir(copies)) if os.path.exists(copies) else set()
+    copies = os.path.join(checkpoint_root(spark), "repotide", "payload-counts")
+    stored = lambda: set(os.listdir(copies)) if os.path.exists(copies) else set()
+    before = stored()
     out = os.path.join(tempfile.mkdtemp(prefix="repotide-cli-"), "payloads")
     assert main(["panel_payload", scale_folder("sf0.001"), "--output", out]) == 0
     assert spark.read.parquet(out).count() == 6
-    assert set(os.listdir(copies)) == before
+    assert os.path.exists(copies)
+    assert stored() == before
 
 
 def test_cli_rejects_an_interval_for_batch_jobs(spark):
