@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.llm import byte_bpe, exact_dedup, near_dedup, packing, quality, repeats, secret_scan, sharding, topk_search
+from repotide.llm import (byte_bpe, decontaminate, exact_dedup, near_dedup, packing, quality, repeats, secret_scan,
+                          sharding, topk_search)
 
 SHARDS = 40
 QUERY_EVERY = 50
@@ -92,3 +93,11 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages of 20 words or more that occur earlier are removed."""
     return repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of ten words or more of benchmark items, and of which items."""
+    found = decontaminate.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
