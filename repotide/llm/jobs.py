@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.llm import (byte_bpe, decontaminate, exact_dedup, near_dedup, packing, quality, repeats, secret_scan,
-                          sharding, topk_search)
+from repotide.llm import (byte_bpe, decontaminate, exact_dedup, filter_audit, near_dedup, packing, quality, repeats,
+                          secret_scan, sharding, topk_search)
 
 SHARDS = 40
 QUERY_EVERY = 50
@@ -101,3 +101,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and what they lose of good and toxic texts."""
+    return filter_audit.audit(filter_audit.find_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
