@@ -9,20 +9,20 @@ or deleted if one of them skips none. So joining integer pairs finds all neighbo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repotide.llm.sql import ascii_lower
 from repotide.session import materialize
 
-# Words are runs of the letters A-Z, a-z and the characters U+00C0 to U+00FF.
-NOT_LETTERS = r"[^A-Za-zÀ-ÿ]+"
+# What separates words, after A-Z are in lower case. Words are runs of a-z and the characters U+00C0 to U+00FF.
+NOT_LETTERS = r"[^a-zÀ-ÿ]+"
 
 
 def count_words(docs: DataFrame, text_col: str = "text", least_length: int = 6, least_count: int = 5) -> DataFrame:
     """Words of all texts, A-Z in lower case, that are long and frequent enough: (word, n)."""
-    words = docs.select(F.explode(F.split(F.col(text_col), NOT_LETTERS)).alias("run"))
-    words = words.where(F.char_length("run") >= least_length).select(ascii_lower(F.col("run")).alias("word"))
+    words = docs.select(F.explode(F.split(ascii_lower(F.col(text_col)), NOT_LETTERS)).alias("word"))
+    words = words.where(F.char_length("word") >= least_length)
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
 
 
@@ -64,8 +64,9 @@ def neighbours(counts: DataFrame) -> DataFrame:
                     F.transform(F.sequence(F.lit(0), last - 1), lambda i: gap(i, 1)))
     pairs = nodes.select("word", "n", F.explode(gaps).alias("g")).select("g.prefix", "g.suffix", F.struct(
         (-F.col("n")).alias("rank"), "word", "g.skips", "g.first").alias("member"))
-    # A pair holds one word as it is at most, and one skipping each letter of the alphabet.
-    met = (pairs.groupBy("prefix", "suffix").agg(F.collect_list("member").alias("members")).where(F.size("members") > 1)
+    # A pair holds one word as it is at most, and one skipping each letter of the alphabet. Most hold a single word.
+    shared = pairs.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("prefix", "suffix"))).where("k > 1")
+    met = (shared.groupBy("prefix", "suffix").agg(F.collect_list("member").alias("members"))
            .select("members", F.explode("members").alias("m")))
     others = F.filter("members", lambda o: (o["word"] != F.col("m.word")) & F.when(
         o["skips"] & F.col("m.skips"), True).otherwise(o["first"] & F.col("m.first")))
