@@ -18,9 +18,8 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(df: DataFrame, keys: list[str], col: str) -> DataFrame:
     """Estimated number of distinct values of `col` per group, as `approx`."""
-    # Sketches pass over empty strings, so each value gets a character in front.
-    sketch = F.theta_sketch_agg(F.concat(F.lit("="), F.col(col)), SKETCH_LOG_SIZE)
-    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("double").alias("approx"))
+    summaries = batch_summaries(df, keys, col)
+    return summaries.select(*keys, F.theta_sketch_estimate("summary").cast("double").alias("approx"))
 
 
 def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str, float],
@@ -36,3 +35,33 @@ def heavy_hitters(word_counts: DataFrame, phi: float = 0.01) -> DataFrame:
     totals = word_counts.groupBy("language").agg(F.sum("word_count").alias("n"))
     return (word_counts.join(totals, "language").where(F.col("word_count") >= F.lit(phi) * F.col("n"))
             .select("language", "word", F.col("word_count").cast("double").alias("est_count")))
+
+
+def batch_summaries(df: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """One small summary of the distinct values of `col` per group, as `summary`, for `distinct_over_span`.
+
+    Sketches pass over empty strings, so each value gets a character in front.
+    """
+    return df.groupBy(*keys).agg(F.theta_sketch_agg(F.concat(F.lit("="), F.col(col)), SKETCH_LOG_SIZE).alias("summary"))
+
+
+def distinct_over_span(summaries: DataFrame, last: int, span: int = 60) -> DataFrame:
+    """After every batch up to number `last`: the distinct values of the `span` batches that end with it, as `approx`.
+
+    `summaries` has batch (its number), language and summary. First whole blocks of batches are merged, then each span
+    is put together from few blocks and single batches, so a summary is not sent out once for every batch of the span.
+    """
+    size = max(1, int(span ** 0.5))
+    block = F.floor(F.col("batch") / size)
+    blocks = summaries.groupBy(block.alias("block"), "language").agg(F.theta_union_agg("summary", SKETCH_LOG_SIZE).alias("summary"))
+    # A block counts whole for the batches whose span covers it; for the others its batches count one by one.
+    whole = (F.col("block") * size + size - 1, F.col("block") * size + span - 1)
+    parts = blocks.select("language", "summary", F.explode(F.sequence(*whole)).alias("end"))
+    start = block * size
+    before = F.when(F.col("batch") <= start + size - 2, F.sequence(F.col("batch"), start + size - 2))
+    after = F.when(F.col("batch") > start, F.sequence(start + span, F.col("batch") + span - 1))
+    none = F.array().cast("array<bigint>")
+    ends = F.concat(F.coalesce(before, none), F.coalesce(after, none))
+    single = summaries.select("language", "summary", F.explode(ends).alias("end"))
+    return (parts.unionByName(single).where(F.col("end") <= last).groupBy("end", "language")
+            .agg(F.theta_sketch_estimate(F.theta_union_agg("summary", SKETCH_LOG_SIZE)).cast("double").alias("approx")))

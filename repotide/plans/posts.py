@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repotide.operators.metrics import CAPACITY
+from repotide.session import materialize
 from repotide.sources import posts as ps
 from repotide.sources.tables import read_table
 
@@ -103,3 +105,38 @@ def serve_dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
     for part in word_parts:
         out = out.unionByName(part)
     return out.unionByName(history)
+
+
+def check_posted_totals(spark: SparkSession, folder: str, capacity: int = CAPACITY) -> DataFrame:
+    """Per batch and language, how far the posted totals grew beyond what the batch itself reported.
+
+    `gap` is 0 where totals add up. A negative one tells of records lost since the
+    batch before, as when a restarted job forgot its running totals.
+    """
+    posts = _posts(spark, folder)
+
+    def counts(panel: str) -> tuple[DataFrame, DataFrame]:
+        """The batches with a usable post, and each language's first count in the newest one."""
+        newest = (_usable(posts, panel).groupBy("batch_id")
+                  .agg(F.max(F.struct("posted_at", "post_id", "batch_end", "p")).alias("b"))
+                  .select("batch_id", "b.batch_end", "b.p"))
+        rows = _rows(newest, {"language": "language", "count": "count"})
+        first = rows.groupBy("batch_id", "language").agg(F.min_by("count", "pos").alias("count"))
+        return materialize(newest.select("batch_id", "batch_end"), f"{panel}-batches"), materialize(first, f"{panel}-counts")
+
+    batches, totals = counts("data")
+    reported, left = counts("datacha")
+    earlier = totals.select((F.col("batch_id") + 1).alias("batch_id"), "language", F.col("count").alias("before"))
+    had_earlier = batches.select((F.col("batch_id") + 1).alias("batch_id"), F.lit(True).alias("had_earlier"))
+    had_report = reported.select("batch_id", F.lit(True).alias("had_report"))
+    # A payload may list a null language, which equals itself inside a struct.
+    keyed = lambda df: df.withColumn("key", F.struct("language")).drop("language")
+    languages = totals.select("batch_id", "language").union(earlier.select("batch_id", "language")).distinct()
+    rows = (keyed(languages).join(batches, "batch_id").join(had_earlier, "batch_id", "left").join(had_report, "batch_id", "left")
+            .join(keyed(totals), ["batch_id", "key"], "left").join(keyed(earlier), ["batch_id", "key"], "left")
+            .join(keyed(left).withColumnRenamed("count", "left"), ["batch_id", "key"], "left"))
+    total = F.coalesce("count", F.lit(0))
+    previous = F.when(F.col("had_earlier"), F.coalesce("before", F.lit(0)))
+    added = F.when(F.col("had_report"), F.when(F.col("left").isNull(), 0).otherwise(capacity - F.col("left")))
+    return rows.select("batch_id", "key.language", "batch_end", total.alias("total"), previous.alias("previous_total"),
+                       added.cast("bigint").alias("added"), (total - previous - added).cast("bigint").alias("gap"))

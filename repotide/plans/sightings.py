@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repotide.functions.batches import time_of_day_label
+from repotide.functions.batches import batch_end, minute_end, minute_index, time_of_day_label
 from repotide.functions.labels import language_label as attach_label
 from repotide.functions.text import clean_description as clean_col
 from repotide.functions.text import default_description as default_col
@@ -326,6 +326,26 @@ def approx_distinct_repos_per_batch(spark: SparkSession, folder: str) -> DataFra
         .withColumnRenamed("approx", "approx_repos")
 
 
+def active_repositories(spark: SparkSession, folder: str, span: int = 60) -> DataFrame:
+    """After every batch, about how many distinct repositories the last `span` batches brought per language.
+
+    One summary per batch and language is stored; every figure comes from merging these.
+    """
+    from repotide.operators.approx import batch_summaries, distinct_over_span
+
+    seen = rec.drop_null_language(_sightings(spark, folder).select("observed_at", "language", "full_name"))
+    seen = seen.withColumn("batch", minute_index(batch_end("observed_at")))
+    summaries = materialize(batch_summaries(seen, ["batch", "language"], "full_name"), "batch-summaries")
+    last = summaries.agg(F.max("batch")).first()[0]
+    return distinct_over_span(summaries, last or 0, span).select(
+        minute_end(F.col("end")).alias("batch_end"), "language", F.col("approx").alias("approx_repos"))
+
+
+def repository_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository's past as dated versions of its language and description."""
+    return catalog.repository_versions(_sightings(spark, folder))
+
+
 def approx_star_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and 90th-percentile stars per language, from rank-accurate sketches."""
     from repotide.operators.approx import approx_quantiles

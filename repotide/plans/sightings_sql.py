@@ -309,3 +309,15 @@ SELECT language, CAST(rank AS INTEGER) AS rank, word, repo_count, repo_count / o
        CASE WHEN others > 0 THEN elsewhere / others ELSE 0.0 END AS other_share
 FROM (SELECT *, row_number() OVER (PARTITION BY language ORDER BY repo_count DESC, word) AS rank
       FROM counted WHERE repo_count * others >= 3 * elsewhere * own) WHERE rank <= 10"""
+
+REPOSITORY_VERSIONS_SQL = """
+WITH s AS (
+  SELECT full_name, observed_at, language, description FROM repo_sightings WHERE language IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY full_name, observed_at ORDER BY pushed_at DESC, seq) = 1),
+c AS (
+  SELECT *, row_number() OVER w = 1 OR language IS DISTINCT FROM lag(language) OVER w
+            OR description IS DISTINCT FROM lag(description) OVER w AS changed
+  FROM s WINDOW w AS (PARTITION BY full_name ORDER BY observed_at))
+SELECT full_name, row_number() OVER w AS version, language, description, observed_at AS valid_from,
+       lead(observed_at) OVER w AS valid_to
+FROM c WHERE changed WINDOW w AS (PARTITION BY full_name ORDER BY observed_at)"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from repotide.operators import panels
 from repotide.operators.metrics import mean_stars
 from repotide.session import new_work_dir
-from repotide.streaming import lines_stream, records_stream, sightings_streams
+from repotide.streaming import lines_stream, live, records_stream, sightings_streams
 from repotide.streaming.common import last_written, read_batches, read_latest
 
 
@@ -162,3 +162,9 @@ def dashboard_stream_job(spark: SparkSession, folder: str, root: str | None = No
     root = root or new_work_dir(spark, "dashboard")
     lines_stream.run_dashboard(spark, folder, root, max_files_per_trigger, interval=interval).awaitTermination()
     return lines_stream.latest_panels(spark, root)
+
+
+def live_application(spark: SparkSession, folder: str, root: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """From landed responses over text lines to every batch's six panels, in two streams."""
+    return live.run_live(spark, folder, root or new_work_dir(spark, "live"), max_files_per_trigger)

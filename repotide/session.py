@@ -111,6 +111,16 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that the caller itself wrote its final name, in one step."""
+    jvm = spark.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    fs = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
 def materialize(df, name: str):
     """Write `df` once below the checkpoint root and return the table read back.
 
