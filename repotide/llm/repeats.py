@@ -109,7 +109,7 @@ def _candidates(own: np.ndarray, window: int, repeated: np.ndarray) -> np.ndarra
 
 
 def _windows(window: int):
-    """Task: hash and place of every full window whose anchor repeats."""
+    """Task: place of every full window whose anchor repeats, with two hashes that make chance matches impossible in practice."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,10 +118,10 @@ def _windows(window: int):
                 own = words.hashes[i:j]
                 at = _candidates(own, window, repeated[row].values.to_numpy().view(np.uint64))
                 if len(at):
-                    hashes = window_hashes(own, window)[at].view(np.int64)
+                    hashes = [pa.array(window_hashes(hashed, window)[at].view(np.int64)) for hashed in (own, scramble(own))]
                     same = pa.array(np.full(len(at), ids[row].as_py()), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(hashes), same, pa.array(at.astype(np.int32))],
-                                                     names=["window", "id", "at"])
+                    yield pa.RecordBatch.from_arrays([*hashes, same, pa.array(at.astype(np.int32))],
+                                                     names=["window", "check", "id", "at"])
 
     return task
 
@@ -185,8 +185,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     repeated = (anchors.select("anchor", "id").join(often, "anchor").groupBy("id")
                 .agg(F.collect_list("anchor").alias("repeated")).join(copies, "id", "left_anti").checkpoint())
     texts = source.join(repeated, "id")
-    windows = texts.mapInArrow(_windows(window), "window long, id long, at int")
-    firsts = (windows.groupBy("window").agg(F.min(F.struct("id", "at")).alias("f"))
+    windows = texts.mapInArrow(_windows(window), "window long, check long, id long, at int")
+    firsts = (windows.groupBy("window", "check").agg(F.min(F.struct("id", "at")).alias("f"))
               .groupBy("f.id").agg(F.collect_list("f.at").alias("firsts")))
     schema = "id long, removed long, digest string" + ", kept_text string" * with_text
     changed = texts.join(firsts, "id", "left").mapInArrow(_remove(window, with_text), schema)

@@ -2,8 +2,9 @@
 
 Words are maximal runs of bytes other than the blanks 0x20 and 0x09-0x0D.
 Every function works on whole Arrow string columns: numpy passes over the
-texts' bytes, no Python loop over words. A word's hash is a polynomial over
-its bytes modulo 2**64, taken from running sums and then scrambled.
+texts' bytes, no Python loop over words. A word's hash joins two polynomials over
+its bytes, modulo two primes, taken from running sums and then scrambled. (Modulo a power
+of two, some regular patterns of two letters would get equal hashes.)
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ import pyarrow as pa
 # Texts are hashed in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2_000_000
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
+# Prime moduli of the two polynomials, each with its base.
+_MODULI = ((2**31 - 1, 1_103_515_245), (2**31 - 19, 1_299_709_337))
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -43,22 +44,35 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
-
-
 class _Powers:
-    """Powers of the hash base and of its inverse, kept as long as the longest slice so far."""
+    """Powers of each base and of its inverse, kept as long as the longest slice so far."""
 
-    up = np.ones(1, dtype=np.uint64)
-    down = np.ones(1, dtype=np.uint64)
+    up = [np.ones(1, dtype=np.uint64) for _ in _MODULI]
+    down = [np.ones(1, dtype=np.uint64) for _ in _MODULI]
 
     @classmethod
     def reach(cls, n: int) -> None:
-        if len(cls.up) < n:
-            for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-                steps = np.full(n, base, dtype=np.uint64)
-                steps[0] = 1
-                setattr(cls, name, np.multiply.accumulate(steps))
+        for i, (prime, base) in enumerate(_MODULI):
+            for powers, factor in ((cls.up, base), (cls.down, pow(base, -1, prime))):
+                while len(powers[i]) < n:
+                    further = powers[i] * np.uint64(pow(factor, len(powers[i]), prime)) % np.uint64(prime)
+                    powers[i] = np.concatenate([powers[i], further])
+
+
+def _hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes in each stretch from `starts` to `ends`."""
+    _Powers.reach(len(data) + 1)
+    codes = data.astype(np.uint64) + np.uint64(1)
+    joined = np.zeros(len(starts), dtype=np.uint64)
+    for (prime, _), up, down in zip(_MODULI, _Powers.up, _Powers.down):
+        terms = codes * up[:len(data)]
+        if len(data) > 2**24:  # sums of more terms could pass 64 bits
+            terms %= np.uint64(prime)
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        value = (sums[ends] - sums[starts]) % np.uint64(prime) * down[starts] % np.uint64(prime)
+        joined = (joined << np.uint64(31)) | value
+    return scramble(joined)
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -90,10 +104,7 @@ def split_words(data: np.ndarray, text_bounds: np.ndarray, lower: bool = False)
     begins[edges] = inside[1:-1][edges]
     stops[edges[1:] - 1] = inside[1:-1][edges[1:] - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    _Powers.reach(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _Powers.up[:n], out=sums[1:])
-    hashes = scramble((sums[ends] - sums[starts]) * _Powers.down[starts])
+    hashes = _hash_stretches(data, starts, ends)
     return Words(hashes, np.searchsorted(starts, text_bounds), starts, ends, data, text_bounds)
 
 

@@ -12,6 +12,12 @@ ODD_TEXTS = [None, "", " \n\t ", "one", "one", "One two", "one  two\n", "a b c",
              " ".join(f"w{i}" for i in range(400)) + " tail", "w1 w2\x0bw3\x0cw4\rw5", "tab\tand\x1cother"]
 
 
+def thue_morse(n):
+    """Two words of 2 ** n letters that hashes modulo a power of two can't tell apart."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2 ** n))
+    return word, word.translate(str.maketrans("ab", "ba"))
+
+
 @pytest.fixture
 def documents(spark):
     """A function that makes a documents table, with extra columns named like the operators' own."""

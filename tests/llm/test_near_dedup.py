@@ -8,7 +8,7 @@ import pytest
 
 from repotide.llm.components import components
 from repotide.llm.near_dedup import near_groups, signatures
-from tests.llm.conftest import by_id
+from tests.llm.conftest import by_id, thue_morse
 
 
 def shingles(text, words):
@@ -69,3 +69,8 @@ def test_components_of_chains_and_rings(spark):
     found = {r.vertex: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 161)}, 5: 5, 7: 5, 9: 5, 50: 20, **{i: 20 for i in range(20, 40)}}
     assert components(spark.createDataFrame([(3, 3)], "a long, b long")).count() == 0
+
+
+def test_regular_words_stay_apart(documents):
+    rows = by_id(near_groups(documents([f"x {word} y" for word in thue_morse(10)]), words=3, percent=85))
+    assert all(r["kept"] for r in rows.values())

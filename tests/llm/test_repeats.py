@@ -7,7 +7,7 @@ import re
 import pytest
 
 from repotide.llm.repeats import remove_repeats
-from tests.llm.conftest import by_id
+from tests.llm.conftest import by_id, thue_morse
 
 
 def expected(texts, window):
@@ -46,3 +46,9 @@ def test_rows_that_repeat_an_identifier(documents):
     passage = " ".join(f"p{i}" for i in range(25))
     rows = remove_repeats(documents([passage, passage + " end", "other " + passage, "short"], ids=[1, 1, 2, 2]))
     assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in rows.collect()) == [(1, 26, 0), (2, 26, 25)]
+
+
+def test_regular_words_stay_apart(documents):
+    around = [f"w{i}" for i in range(19)]
+    texts = [" ".join([*around[:10], word, *around[10:]]) for word in thue_morse(10)]
+    assert [r["n_removed"] for r in remove_repeats(documents(texts)).collect()] == [0, 0]
