@@ -1,8 +1,8 @@
 """Approximate figures for feeds too large to count exactly.
 
 Distinct repositories come from one theta sketch per group, which is exact for
-small groups. Star quantiles use `percentile_approx`. Heavy-hitter words are
-those that make up at least a given share of a language's words.
+small groups. Star quantiles use `percentile_approx`. Heavy-hitter words come from
+one sketch of frequent items per language.
 """
 
 from __future__ import annotations
@@ -30,11 +30,21 @@ def approx_quantiles(df: DataFrame, keys: list[str], col: str, probs: dict[str,
     return out.select(*keys, *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(probs)])
 
 
-def heavy_hitters(word_counts: DataFrame, phi: float = 0.01) -> DataFrame:
-    """Words with at least a `phi` share of their language's words. `word_counts`: (language, word, word_count)."""
-    totals = word_counts.groupBy("language").agg(F.sum("word_count").alias("n"))
-    return (word_counts.join(totals, "language").where(F.col("word_count") >= F.lit(phi) * F.col("n"))
-            .select("language", "word", F.col("word_count").cast("double").alias("est_count")))
+def heavy_hitters(words: DataFrame, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    """The words that make up at least a `phi` share of their language's words, from one sketch per language.
+
+    `words` has a row (language, word) for each occurrence. The sketch tracks a fixed number of words however large
+    the vocabulary is. Counts are off by less than `eps` times the language's words, and no word with a share below
+    `phi - eps` is listed.
+    """
+    # A sketch that tracks this many words is off by at most a quarter of eps.
+    tracked = int(3.5 / (eps / 4))
+    most = int(1 / (phi - eps)) + 1
+    found = words.groupBy("language").agg(F.count(F.lit(1)).alias("n"),
+                                          F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"))
+    return (found.select("language", "n", F.explode("top").alias("t"))
+            .where(F.col("t.count") >= F.lit(phi - eps / 2) * F.col("n"))
+            .select("language", F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_count")))
 
 
 def batch_summaries(df: DataFrame, keys: list[str], col: str) -> DataFrame:

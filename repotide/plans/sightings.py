@@ -354,12 +354,10 @@ def approx_star_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, folder: str, phi: float = 0.01) -> DataFrame:
-    """Heavy-hitter words (at least a phi share of a language's words) with their counts."""
+    """Heavy-hitter words (at least a phi share of a language's words) with about their counts."""
     from repotide.operators.approx import heavy_hitters
 
-    counts = wd.running_word_counts(_records(spark, folder, "description"))
-    # Both the totals and the filter read the counts, which are far smaller than the records.
-    return heavy_hitters(materialize(counts, "heavy-word-counts"), phi)
+    return heavy_hitters(wd.words(_records(spark, folder, "description")), phi)
 
 
 def top_words_history(spark: SparkSession, folder: str, k: int = wd.TOP_WORDS,

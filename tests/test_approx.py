@@ -71,3 +71,14 @@ def test_heavy_hitters_exact_set(spark, scale):
     for k, est in got.items():
         assert counts[k] >= 0.009 * totals[k[0]]
         assert abs(est - counts[k]) <= 0.001 * totals[k[0]]
+
+
+def test_heavy_hitters_among_more_words_than_tracked(spark):
+    """Made-up words: three common ones among 60,000 that occur once."""
+    rows = spark.range(80_000).selectExpr(
+        "'Python' AS language", "CASE WHEN id % 4 > 0 THEN concat('w', id) ELSE element_at(array('a', 'b', 'c'), 1 + int(id / 4) % 3) END AS word")
+    from repotide.operators.approx import heavy_hitters
+
+    got = {r["word"]: r["est_count"] for r in heavy_hitters(rows).collect()}
+    assert set(got) == set("abc")
+    assert all(abs(n - 20_000 / 3) <= 80 for n in got.values())
