@@ -1,6 +1,11 @@
 """First-sighting deduplication held in streaming state.
 
-State is keyed by epoch (a few polls) and a hash bucket of the name, so the
+By default, every name of every epoch is a state entry of its own: a streaming minimum
+over its sightings, which Spark keeps and spreads as it does any aggregate. A micro-batch
+tells the best sightings it touched, and comparing these with the stored records
+gives what changed.
+
+With a retention, old epochs must be forgotten, which a plain aggregate can't do. State is then keyed by epoch (a few polls) and a hash bucket of the name, so the
 newest epoch, to which nearly all new rows belong, is spread over several
 tasks. It holds the best sighting so far of every name in its bucket, as
 column lists. Each micro-batch merges a bucket's new rows with its state in one
@@ -20,8 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from repotide.session import ship_by_value
+from repotide.session import folder_names, ship_by_value
 
+# Epochs whose changes are stored in one folder.
+BLOCK_EPOCHS = 1024
 
 # Hash buckets of names per epoch. A stream keeps the number it was first started with.
 NAME_BUCKETS = 8
@@ -82,6 +89,50 @@ def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
     return fn
 
 
+def best_sightings(stream: DataFrame, epoch_col: str, name_col: str, pref_cols: list[str],
+                   value_cols: list[str]) -> DataFrame:
+    """The best sighting so far of each (epoch, name) that a micro-batch touches, for a stream in update mode."""
+    best = F.min(F.struct(*pref_cols, F.struct(*value_cols).alias("row"))).alias("best")
+    return stream.groupBy(epoch_col, F.col(name_col).alias("_name")).agg(best).select(epoch_col, "best.row.*")
+
+
+def changed_records(best: DataFrame, root: str, schema: str, batch_id: int, epoch_col: str = "epoch",
+                    name_col: str = "full_name") -> DataFrame:
+    """Store and return how micro-batch `batch_id` changes the records, as signed rows.
+
+    `best` holds the best sightings it touched. A record that is replaced is taken back (-1) before the
+    new one is added (+1); one that stays gives no row. Only changes of the same blocks of epochs are read.
+    """
+    spark, path = best.sparkSession, f"{root}/changes"
+    values = [c for c in best.columns if c != epoch_col]
+    block = F.floor(F.col(epoch_col) / BLOCK_EPOCHS)
+    touched = {f"block={r[0]}" for r in best.select(block).distinct().collect()}
+    known = [f"{path}/{name}" for name in folder_names(spark, path) if name in touched]
+    if known:
+        stored = spark.read.schema(f"{schema}, {epoch_col} bigint").option("basePath", path).parquet(*known)
+        added = stored.where((F.col("batch_id") < batch_id) & (F.col("sign") > 0))
+        before = added.groupBy(epoch_col, F.col(name_col).alias("_name")).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("old"))
+    else:
+        before = spark.createDataFrame([], T.StructType([
+            T.StructField(epoch_col, T.LongType()), T.StructField("_name", T.StringType()),
+            T.StructField("old", best.select(F.struct(*values).alias("old")).schema["old"].dataType)]))
+    new = best.select(F.col(epoch_col).alias("_epoch"), F.struct(*values).alias("new"))
+    both = new.join(before, (F.col("_epoch") == F.col(epoch_col)) & F.col(f"new.{name_col}").eqNullSafe(F.col("_name")), "left")
+    rows = F.array_compact(F.array(F.when(F.col("old").isNotNull(), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("r"))),
+                                   F.struct(F.lit(1).alias("sign"), F.col("new").alias("r"))))
+    changes = (both.where(~F.col("new").eqNullSafe(F.col("old"))).select("_epoch", F.explode(rows).alias("c"))
+               .select("c.sign", "c.r.*", F.col("_epoch").alias(epoch_col)))
+    (changes.withColumn("block", block).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id").parquet(path))
+    written = [f"{path}/{name}/batch_id={batch_id}" for name in touched
+               if f"batch_id={batch_id}" in folder_names(spark, f"{path}/{name}")]
+    columns = [c.split()[0] for c in schema.split(", ")]
+    if not written:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*written).select(columns)
+
+
 def _ship_by_value() -> None:
     """Serialize this module's state function by value, so executors need not install the package."""
     ship_by_value(__name__)

@@ -26,7 +26,7 @@ from repotide.sources import responses as rs
 from repotide.sources.tables import read_stream_table
 from repotide.streaming.common import (RunningTable, add_up, for_each_nonempty, read_batches, read_latest,
                                        run_available, write_batch)
-from repotide.streaming.dedup import first_sighting_changes
+from repotide.streaming.dedup import best_sightings, changed_records, first_sighting_changes
 
 RECORD_VALUES = ["seq", "poll_id", "observed_us", "full_name", "language", "stars", "description", "pushed_us"]
 ITEM_VALUES = ["response_id", "item_index", "poll_id", "observed_us", "full_name", "language", "stars",
@@ -54,15 +54,21 @@ def _sighting_candidates(stream: DataFrame, polls_per_epoch: int) -> DataFrame:
         F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"), "observed_at")
 
 
-def sighting_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
-    """Signed record changes of a sightings stream."""
+def _records(candidates: DataFrame, order: list[str], values: list[str], retention: str | None) -> DataFrame:
+    """Best sightings of a stream, or with a retention signed record changes."""
+    if retention is None:
+        return best_sightings(candidates, "epoch", "full_name", order, values)
+    return first_sighting_changes(candidates, "epoch", "full_name", order, values, retention)
+
+
+def sighting_records(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
+    """Records of a sightings stream, see `_records`."""
     cand = _sighting_candidates(stream, polls_per_epoch)
-    return first_sighting_changes(cand, "epoch", "full_name",
-                                  ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES, retention)
+    return _records(cand, ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES, retention)
 
 
-def item_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
-    """Signed record changes of a search-response stream, in merge order."""
+def item_records(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
+    """Records of a search-response stream, in merge order, see `_records`."""
     items = rs.scan_items(stream).where(F.col("language").isNotNull())
     cand = items.select(
         F.floor(F.col("poll_id") / F.lit(polls_per_epoch)).cast("bigint").alias("epoch"),
@@ -72,10 +78,8 @@ def item_changes(stream: DataFrame, polls_per_epoch: int = 4, retention: str | N
         F.col("pushed_at").isNull().cast("int").alias("p_null"),
         F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"),
         rs.page_rank().alias("p_page"), "observed_at")
-    return first_sighting_changes(
-        cand, "epoch", "full_name",
-        ["poll_id", "p_null", "p_push", "p_page", "query_language", "response_id", "item_index"], ITEM_VALUES,
-        retention)
+    return _records(cand, ["poll_id", "p_null", "p_push", "p_page", "query_language", "response_id", "item_index"],
+                    ITEM_VALUES, retention)
 
 
 BATCHES_SCHEMA = f"batch_end timestamp, language string, n bigint, star_sum {metrics.STAR_SUM}"
@@ -153,16 +157,19 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
     """
     stream = read_stream_table(spark, source_folder, table, max_files_per_trigger)
     if table == "repo_sightings":
-        changes = sighting_changes(stream, polls_per_epoch, retention)
+        records, schema = sighting_records(stream, polls_per_epoch, retention), CHANGE_SCHEMAS["seq"]
     else:
-        changes = item_changes(stream, polls_per_epoch, retention)
+        records, schema = item_records(stream, polls_per_epoch, retention), CHANGE_SCHEMAS["response_id"]
 
     totals, words = totals_table(root), words_table(root)
     with_newest = print_results or "snapshots" in outputs
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        write_batch(batch, root, "changes", batch_id)
+        if retention is None:
+            batch = changed_records(batch, root, schema, batch_id)
+        else:
+            write_batch(batch, root, "changes", batch_id)
         if "totals" in outputs:
             totals.add(batch.groupBy("language").agg(F.sum("sign").cast("bigint").alias("n")), batch_id)
         if with_newest or "batches" in outputs:
@@ -178,7 +185,7 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
         if print_results:
             print_batch(session, root, batch_id)
 
-    return run_available(changes.writeStream.foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint",
+    return run_available(records.writeStream.outputMode("update" if retention is None else "append").foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint",
                          interval)
 
 
