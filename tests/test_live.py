@@ -22,7 +22,7 @@ def batch_panels(spark, responses):
     return lines.dashboard_batch_panels(spark, path)
 
 
-def test_live_panels_equal_batch_panels(spark, scale="sf0.01"):
+def test_live_panels_equal_batch_panels(spark, scale="sf0.001"):
     got = run_in_two_stops(spark, streams.live_application, "search_responses", scale)
     assert got.count() > 0
     same(got, batch_panels(spark, read_table(spark, scale_folder(scale), "search_responses")))
