@@ -36,8 +36,10 @@ def repository_catalog(sightings: DataFrame) -> DataFrame:
     Also works on a stream, whose state is then the catalog itself.
     """
     latest = _latest("language", "stars", "description").alias("s")
-    return (drop_null_language(sightings).groupBy("full_name").agg(latest, F.min("observed_at").alias("first_seen"))
-            .select("full_name", F.col("s.v_language").alias("language"), F.col("s.v_stars").alias("stars"),
+    # The key gets a name of its own: a stream's micro-batch can't be stored while it is a column of the source.
+    name = F.col("full_name").alias("name")
+    return (drop_null_language(sightings).groupBy(name).agg(latest, F.min("observed_at").alias("first_seen"))
+            .select(F.col("name").alias("full_name"), F.col("s.v_language").alias("language"), F.col("s.v_stars").alias("stars"),
                     F.col("s.v_description").alias("description"), "s.pushed_at", "first_seen",
                     F.col("s.observed_at").alias("last_seen")))
 

@@ -67,6 +67,13 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files in a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(hpath).getLength()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when `path` names a single file on the cluster's file system."""
     jvm = spark.sparkContext._jvm

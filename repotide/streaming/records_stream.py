@@ -4,7 +4,7 @@ and the running dashboard figures kept beside them.
 Each micro-batch writes, keyed by its batch id:
   changes/   signed record changes from the first-sighting state
   totals/    records per language so far
-  words/     word counts per tracked language so far (only the latest two are kept)
+  words/     word counts per tracked language so far, in layers (see `layers`)
   batches/   signed changes of records and stars per (batch_end, language)
   newest/    records and stars per language of the newest 60-second batch
   top/       the top words after this micro-batch
@@ -27,6 +27,7 @@ from repotide.sources.tables import read_stream_table
 from repotide.streaming.common import (RunningTable, add_up, for_each_nonempty, read_batches, read_latest,
                                        run_available, write_batch)
 from repotide.streaming.dedup import best_sightings, changed_records, first_sighting_changes
+from repotide.streaming.layers import WordCounts
 
 RECORD_VALUES = ["seq", "poll_id", "observed_us", "full_name", "language", "stars", "description", "pushed_us"]
 ITEM_VALUES = ["response_id", "item_index", "poll_id", "observed_us", "full_name", "language", "stars",
@@ -91,13 +92,8 @@ def totals_table(root: str) -> RunningTable:
     return RunningTable(root, "totals", ["language"], ["n"], "language string, n bigint")
 
 
-def words_table(root: str) -> RunningTable:
-    """Latest word counts per tracked language."""
-    return RunningTable(root, "words", ["language", "word"], ["n"], "language string, word string, n bigint", keep=2)
-
-
 def _word_changes(changes: DataFrame) -> DataFrame:
-    return wd.words(changes, keep=("sign",)).groupBy("language", "word").agg(F.sum("sign").cast("bigint").alias("n"))
+    return wd.words(changes, keep=("sign",)).select("language", "word", F.col("sign").cast("bigint").alias("n"))
 
 
 def _batch_changes(changes: DataFrame) -> DataFrame:
@@ -127,7 +123,7 @@ def running_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def running_words(spark: SparkSession, root: str) -> DataFrame:
     """Word occurrences per tracked language after the latest micro-batch."""
-    return words_table(root).current(spark).withColumnRenamed("n", "word_count")
+    return WordCounts(root).current(spark).withColumnRenamed("n", "word_count")
 
 
 def batch_figures(spark: SparkSession, root: str) -> DataFrame:
@@ -161,7 +157,7 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
     else:
         records, schema = item_records(stream, polls_per_epoch, retention), CHANGE_SCHEMAS["response_id"]
 
-    totals, words = totals_table(root), words_table(root)
+    totals, words = totals_table(root), WordCounts(root)
     with_newest = print_results or "snapshots" in outputs
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -175,9 +171,7 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
         if with_newest or "batches" in outputs:
             write_batch(_batch_changes(batch), root, "batches", batch_id)
         if "words" in outputs:
-            counts = words.add(_word_changes(batch), batch_id)
-            top = wd.top_words(counts.withColumnRenamed("n", "word_count"))
-            write_batch(top, root, "top", batch_id)
+            words.add(_word_changes(batch), batch_id)
         if with_newest:
             _write_newest(_batch_changes(batch), root, batch_id)
         if "snapshots" in outputs:
@@ -185,8 +179,8 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
         if print_results:
             print_batch(session, root, batch_id)
 
-    return run_available(records.writeStream.outputMode("update" if retention is None else "append").foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint",
-                         interval)
+    writer = records.writeStream.outputMode("update" if retention is None else "append")
+    return run_available(writer.foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint", interval)
 
 
 def _panel_inputs(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:

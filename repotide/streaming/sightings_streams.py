@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from repotide.functions.batches import batch_end, batch_start
 from repotide.operators.catalog import repository_catalog
-from repotide.session import delete_folder
 from repotide.sources.tables import read_stream_table
-from repotide.streaming.common import read_latest, run_available, write_batch
+from repotide.streaming.common import for_each_nonempty, run_available
+from repotide.streaming.layers import LayeredTable
 
 CATALOG_SCHEMA = ("full_name string, language string, stars bigint, description string, pushed_at timestamp, "
                   "first_seen timestamp, last_seen timestamp")
@@ -42,22 +42,21 @@ def run_recently_pushed(spark: SparkSession, source_folder: str, root: str,
     return keys.groupBy("batch_end", "language").agg(F.count(F.lit(1)).alias("pushed_count"))
 
 
+def newest_entries(rows: DataFrame) -> DataFrame:
+    """Of each repository's catalog rows, the one that the latest micro-batch gave."""
+    values = [c for c in rows.columns if c != "full_name"]
+    return (rows.groupBy("full_name").agg(F.max_by(F.struct(*values), "changed_in").alias("s"))
+            .select("full_name", *[F.col(f"s.{c}").alias(c) for c in values]))
+
+
 def run_catalog(spark: SparkSession, source_folder: str, root: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The repository catalog as stream state, stored anew after every micro-batch.
-
-    A retried micro-batch replaces its own copy. Of the copies stored in this run,
-    the two newest stay, so a reader of the one before is not cut off.
-    """
-    written: list[int] = []
+    """The repository catalog as stream state; every micro-batch stores just the entries it changed."""
+    table = LayeredTable(root, "catalog", f"{CATALOG_SCHEMA}, changed_in bigint", newest_entries)
 
-    def store(catalog: DataFrame, batch_id: int) -> None:
-        write_batch(catalog, root, "catalog", batch_id)
-        if batch_id not in written:
-            written.append(batch_id)
-        while len(written) > 2:
-            delete_folder(catalog.sparkSession, f"{root}/catalog/batch_id={written.pop(0)}")
+    def store(changed: DataFrame, batch_id: int) -> None:
+        table.add(changed.withColumn("changed_in", F.lit(batch_id).cast("bigint")), batch_id)
 
     stream = repository_catalog(read_stream_table(spark, source_folder, "repo_sightings", max_files_per_trigger))
-    run_available(stream.writeStream.outputMode("complete").foreachBatch(store), f"{root}/checkpoint")
-    return read_latest(spark, root, "catalog", CATALOG_SCHEMA)
+    run_available(stream.writeStream.outputMode("update").foreachBatch(for_each_nonempty(store)), f"{root}/checkpoint")
+    return table.rows(spark).drop("changed_in")
