@@ -40,6 +40,18 @@ def _usable(posts: DataFrame, panel: str) -> DataFrame:
             .where(ps.usable(panel)))
 
 
+def _shown_posts(posts: DataFrame) -> DataFrame:
+    """The posts that the page may show, picked in one pass: each panel's newest usable one, for Q2 that of every batch."""
+    fits = F.lit(False)
+    for panel in ps.PANEL_COLUMNS:
+        posts = posts.withColumn(f"p_{panel}", F.when(F.col("panel") == panel, ps.parsed_payload(panel)))
+        fits = fits | F.coalesce(ps.usable(panel, f"p_{panel}"), F.lit(False))
+    newest = F.max(F.struct("batch_end", "posted_at", "post_id", "batch_id", "payload")).alias("b")
+    return (posts.where(ps.is_json_object("payload") & fits)
+            .groupBy("panel", F.when(F.col("panel") == "datacha", F.col("batch_end")).alias("of_batch"))
+            .agg(newest).select("panel", "b.*"))
+
+
 def _rows(df: DataFrame, names: dict[str, str]) -> DataFrame:
     """Explode a parsed payload's lists into rows with a 1-based position `pos`."""
     zipped = F.arrays_zip(*[F.col(f"p.{src}").alias(dst) for dst, src in names.items()])
@@ -56,12 +68,12 @@ def serve_dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
     history: each tracked language's Q2 count, or 0, at the six latest
     batch ends with a usable Q2 post.
     """
-    posts = _posts(spark, folder)
+    posts = materialize(_shown_posts(_posts(spark, folder)), "shown-posts")
     langs = (read_table(spark, folder, "query_languages").where(F.col("tracked"))
              .select("language", "label", F.col("display_order").cast("int").alias("position")))
 
     def current(panel: str) -> DataFrame:
-        return ps.current_posts(_usable(posts, panel).drop("p")).withColumn("p", ps.parsed_payload(panel))
+        return posts.where(F.col("panel") == panel).withColumn("p", ps.parsed_payload(panel))
 
     totals_rows = _rows(current("data"), {"language": "language", "count": "count"})
     totals_first = totals_rows.groupBy("language").agg(F.min_by("count", "pos").alias("count"))
@@ -85,10 +97,7 @@ def serve_dashboard_page(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(None).cast("timestamp").alias("batch_end"), F.col("word").alias("name"),
             F.col("count").cast("double").alias("value")))
 
-    cha = _usable(posts, "datacha")
-    per_batch = (cha.groupBy("batch_end")
-                 .agg(F.max(F.struct("posted_at", "post_id", "payload")).alias("b"))
-                 .select("batch_end", F.col("b.payload").alias("payload")))
+    per_batch = posts.where(F.col("panel") == "datacha").select("batch_end", "payload")
     latest = per_batch.orderBy(F.col("batch_end").desc()).limit(PAGE_HISTORY).select(F.unix_micros("batch_end"))
     ends = F.array(*[F.timestamp_micros(F.lit(r[0])) for r in latest.collect()]).cast("array<timestamp>")
     recent = per_batch.where(F.array_contains(ends, F.col("batch_end")))
