@@ -5,6 +5,9 @@ backwards, with numbered nodes. At each position a word is a pair of nodes, what
 before it and what comes after. Skipping one letter gives another pair. Words that
 meet in a pair differ by exactly that letter: replaced if both skip one there, inserted
 or deleted if one of them skips none. So joining integer pairs finds all neighbours.
+
+Every table here grows with the vocabulary. Stored as files such a table looks small enough to be
+sent to all tasks, but unpacked it may not fit into memory, so all joins are merge joins.
 """
 
 from __future__ import annotations
@@ -40,7 +43,7 @@ def _nodes(words: DataFrame, part, name: str) -> DataFrame:
     places = places.withColumn("part", part(F.col("word"), F.col("at")))
     inner = places.where("part != ''")
     numbers = materialize(inner.select("part").distinct().withColumn("node", F.monotonically_increasing_id() + 1), f"{name}-nodes")
-    numbered = inner.join(numbers, "part").select("word", "at", "node").union(
+    numbered = inner.join(numbers.hint("merge"), "part").select("word", "at", "node").union(
         places.where("part = ''").select("word", "at", F.lit(0).cast("long")))
     # One list per word, in order of position.
     return numbered.groupBy("word").agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "node"))),
@@ -53,7 +56,8 @@ def neighbours(counts: DataFrame) -> DataFrame:
     Neighbours are words that differ by one inserted, deleted or replaced character. Of
     equally frequent ones, the first in code-point order is the best.
     """
-    nodes = counts.join(_nodes(counts, _before, "prefix"), "word").join(_nodes(counts, _after, "suffix"), "word")
+    nodes = (counts.join(_nodes(counts, _before, "prefix").hint("merge"), "word")
+             .join(_nodes(counts, _after, "suffix").hint("merge"), "word"))
     # Skipping either of two equal letters in a row gives the same rest: only the first one may meet a shorter word.
     letter = lambda i: F.substring("word", i + 1, F.lit(1))
     gap = lambda i, skipped: F.struct(
@@ -82,7 +86,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     reached = materialize(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), "spelling-forms")
     while not reached.where("moved").isEmpty():
         onward = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        reached = materialize(reached.join(onward, "root", "left").select(
+        reached = materialize(reached.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "spelling-roots")
     return reached.select("word", "root")
 
@@ -101,8 +105,8 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", least_length: int
         raise ValueError("ratio must be 2 or more, so that forms never lead in a circle")
     counts = materialize(count_words(docs, text_col, least_length, least_count), "vocabulary")
     leads = F.col("best.n") >= ratio * F.col("n")
-    found = materialize(counts.join(neighbours(counts), "word", "left").select(
+    found = materialize(counts.join(neighbours(counts).hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(leads, F.col("best.word")).alias("form"),
         F.when(leads, F.col("best.n")).alias("form_n")), "spelling-neighbours")
     roots = _roots(found.where("form is not null"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from repotide.llm.spelling import spelling_variants
+from repotide.llm.spelling import neighbours, spelling_variants
 
 
 def near(a, b):
@@ -63,3 +63,10 @@ def test_no_words(documents):
     assert found(documents([None, "", "short"])) == {}
     with pytest.raises(ValueError):
         spelling_variants(documents([]), ratio=1)
+
+
+def test_vocabulary_is_never_sent_to_all_tasks(spark, documents):
+    counts = spark.createDataFrame([("letter", 9), ("leter", 1)], "word string, n long")
+    for result in (neighbours(counts), spelling_variants(documents(["letter leter"]))):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
