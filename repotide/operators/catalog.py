@@ -15,12 +15,8 @@ from pyspark.sql import functions as F
 from repotide.functions.text import clean_description, split_tokens
 from repotide.operators.ranking import top_k
 from repotide.operators.records import drop_null_language
-from repotide.operators.scan import carry_forward, running_sum
 from repotide.operators.words import TRACKED_LANGUAGES
-from repotide.session import materialize
 
-# Days per block of the scans over a repository's sightings.
-BLOCK_DAYS = 1
 # How many times more common a distinctive word is than in the other languages.
 TIMES_AS_COMMON = 3
 
@@ -48,21 +44,26 @@ def repository_versions(sightings: DataFrame) -> DataFrame:
     """Each repository's language and description over time, as numbered versions with the times they were valid.
 
     A version lasts while successive sightings agree in both, compared as they came. Of
-    sightings at one time only the one with the latest push, then the lowest seq, counts. A repository seen
-    in every poll is scanned in blocks of days, so no task holds its whole past.
+    sightings at one time only the one with the latest push, then the lowest seq, counts. Sightings are
+    sent once, by repository and day, and reduced there to those that differ from the one before. Only these
+    are then gathered per repository, so no task holds every sighting of one seen in every poll.
     """
-    at_once = (drop_null_language(sightings).groupBy("full_name", "observed_at")
-               .agg(_latest("language", "description").alias("s"))
-               .select("full_name", "observed_at", F.struct(F.col("s.v_language").alias("language"),
-                                                            F.col("s.v_description").alias("description")).alias("state")))
-    day = F.floor(F.unix_seconds("observed_at") / (86400 * BLOCK_DAYS))
-    seen = carry_forward(at_once, ["full_name"], ["observed_at"], F.col("state"), day, "before", include_current=False)
-    changes = seen.where(F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("state")))
-    versions = materialize(running_sum(changes, ["full_name"], "observed_at", F.lit(1), day, "version").select(
-        "full_name", F.col("version").cast("bigint").alias("version"), "state.language", "state.description",
-        F.col("observed_at").alias("valid_from")), "repository-versions")
-    following = versions.select("full_name", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
-    return versions.join(following, ["full_name", "version"], "left")
+    day = F.floor(F.unix_seconds("observed_at") / 86400)
+    placed = (drop_null_language(sightings)
+              .select("full_name", day.alias("day"), "observed_at", "pushed_at", "seq", "language", "description")
+              .repartition("full_name", "day"))
+    at_once = (placed.groupBy("full_name", "day", "observed_at").agg(_latest("language", "description").alias("s"))
+               .select("full_name", "day", "observed_at", F.struct(F.col("s.v_language").alias("language"),
+                                                                   F.col("s.v_description").alias("description")).alias("state")))
+
+    def changes(seen: DataFrame, *keys: str) -> DataFrame:
+        before = F.lag("state").over(Window.partitionBy(*keys).orderBy("observed_at"))
+        return seen.withColumn("before", before).where(~F.col("before").eqNullSafe(F.col("state"))).drop("before")
+
+    past = Window.partitionBy("full_name").orderBy("observed_at")
+    return changes(changes(at_once, "full_name", "day"), "full_name").select(
+        "full_name", F.row_number().over(past).cast("bigint").alias("version"), "state.language", "state.description",
+        F.col("observed_at").alias("valid_from"), F.lead("observed_at").over(past).alias("valid_to"))
 
 
 def push_frequency(sightings: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def test_versions_equal_sql(spark, scale):
     assert rows == duck_rows(duck(scale_folder(scale)), sightings_sql.REPOSITORY_VERSIONS_SQL, columns)
 
 
+def test_versions_send_each_sighting_once(spark):
+    plan = sightings.repository_versions(spark, scale_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_active_repositories_runs_to_the_last_batch(spark):
     folder = tempfile.mkdtemp(prefix="repotide-active-")
     at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
