@@ -5,89 +5,25 @@ over its sightings, which Spark keeps and spreads as it does any aggregate. A mi
 tells the best sightings it touched, and comparing these with the stored records
 gives what changed.
 
-With a retention, old epochs must be forgotten, which a plain aggregate can't do. State is then keyed by epoch (a few polls) and a hash bucket of the name, so the
-newest epoch, to which nearly all new rows belong, is spread over several
-tasks. It holds the best sighting so far of every name in its bucket, as
-column lists. Each micro-batch merges a bucket's new rows with its state in one
-vectorized pandas step. A name whose best sighting changes emits a
-retraction (-1) of the old record and an addition (+1) of the new one, so
-rows that land late still win their epoch and downstream running figures stay
-exact. Repeated deliveries compare equal to the state and emit nothing.
+With a retention, rows that come too late are left out, and no state is kept but the time of the newest row:
+what a micro-batch brings is compared with the stored records of its epochs. Late rows within the
+retention still win their epoch, and repeated deliveries change nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from repotide.session import folder_names, ship_by_value
+from repotide.session import folder_names, materialize
+from repotide.streaming.common import read_latest, write_batch
 
 # Epochs whose changes are stored in one folder.
 BLOCK_EPOCHS = 1024
 
-# Hash buckets of names per epoch. A stream keeps the number it was first started with.
-NAME_BUCKETS = 8
-
-
-def _as_lists(df: pd.DataFrame, cols: list[str]) -> tuple:
-    """The columns as plain Python lists, missing values as None, for the state row."""
-    return tuple(df[c].astype(object).where(df[c].notna(), None).tolist() for c in cols)
-
-
-def _best_state_fn(name_col: str, pref_cols: list[str], value_cols: list[str],
-                   time_col: str | None = None, retention_ms: int | None = None):
-    cols = list(dict.fromkeys([*pref_cols, *value_cols]))
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            # The epoch is older than the retention: forget it.
-            state.remove()
-            return
-        new = pd.concat([p[cols] for p in pdfs], ignore_index=True)
-        if not state.exists:
-            # First rows of this epoch and bucket: every name's best row is new.
-            ranked = new.sort_values(pref_cols, kind="mergesort")
-            best = ranked.assign(_name=ranked[name_col].fillna("\0null"), _isnull=ranked[name_col].isna()) \
-                .drop_duplicates(["_name", "_isnull"], keep="first")
-            if retention_ms is not None:
-                state.setTimeoutTimestamp(max(int(new[time_col].max()) // 1000, state.getCurrentWatermarkMs())
-                                          + retention_ms)
-            state.update(_as_lists(best, cols))
-            yield best[value_cols].assign(sign=1)[["sign", *value_cols]]
-            return
-        old = pd.DataFrame({c: list(v) for c, v in zip(cols, state.get)}, columns=cols)
-        old = old.astype({c: new[c].dtype for c in cols}, errors="ignore")
-        old["_old"] = True
-        new["_old"] = False
-        both = pd.concat([old, new], ignore_index=True)
-        both["_name"] = both[name_col].fillna("\0null")
-        both["_isnull"] = both[name_col].isna()
-        # Old state first on ties, so an equal repeat never replaces it.
-        ranked = both.sort_values([*pref_cols, "_old"], ascending=[True] * len(pref_cols) + [False],
-                                  kind="mergesort")
-        best = ranked.drop_duplicates(["_name", "_isnull"], keep="first")
-        changed = best[~best["_old"]]
-        if retention_ms is not None:
-            newest_ms = int(both[time_col].max()) // 1000
-            state.setTimeoutTimestamp(max(newest_ms, state.getCurrentWatermarkMs()) + retention_ms)
-        if changed.empty:
-            if retention_ms is not None and state.exists:
-                state.update(state.get)
-            return
-        replaced = old.assign(_name=old[name_col].fillna("\0null"), _isnull=old[name_col].isna())
-        replaced = replaced.merge(changed[["_name", "_isnull"]], on=["_name", "_isnull"], how="inner")
-        out = pd.concat([replaced[value_cols].assign(sign=-1), changed[value_cols].assign(sign=1)],
-                        ignore_index=True)
-        state.update(_as_lists(best, cols))
-        yield out[["sign", *value_cols]]
-
-    return fn
-
 
 def best_sightings(stream: DataFrame, epoch_col: str, name_col: str, pref_cols: list[str],
                    value_cols: list[str]) -> DataFrame:
@@ -97,11 +33,12 @@ def best_sightings(stream: DataFrame, epoch_col: str, name_col: str, pref_cols:
 
 
 def changed_records(best: DataFrame, root: str, schema: str, batch_id: int, epoch_col: str = "epoch",
-                    name_col: str = "full_name") -> DataFrame:
+                    name_col: str = "full_name", order: Callable[[str], Column] | None = None) -> DataFrame:
     """Store and return how micro-batch `batch_id` changes the records, as signed rows.
 
     `best` holds the best sightings it touched. A record that is replaced is taken back (-1) before the
     new one is added (+1); one that stays gives no row. Only changes of the same blocks of epochs are read.
+    If `best` knows this micro-batch alone, `order` gives the preference of a record (the name of a struct), least first.
     """
     spark, path = best.sparkSession, f"{root}/changes"
     values = [c for c in best.columns if c != epoch_col]
@@ -121,6 +58,8 @@ def changed_records(best: DataFrame, root: str, schema: str, batch_id: int, epoc
     both = new.join(before, (F.col("_epoch") == F.col(epoch_col)) & F.col(f"new.{name_col}").eqNullSafe(F.col("_name")), "left")
     rows = F.array_compact(F.array(F.when(F.col("old").isNotNull(), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("r"))),
                                    F.struct(F.lit(1).alias("sign"), F.col("new").alias("r"))))
+    if order is not None:
+        both = both.where(F.col("old").isNull() | (order("new") < order("old")))
     changes = (both.where(~F.col("new").eqNullSafe(F.col("old"))).select("_epoch", F.explode(rows).alias("c"))
                .select("c.sign", "c.r.*", F.col("_epoch").alias(epoch_col)))
     (changes.withColumn("block", block).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
@@ -133,42 +72,23 @@ def changed_records(best: DataFrame, root: str, schema: str, batch_id: int, epoc
     return spark.read.schema(schema).parquet(*written).select(columns)
 
 
-def _ship_by_value() -> None:
-    """Serialize this module's state function by value, so executors need not install the package."""
-    ship_by_value(__name__)
-
-
-def first_sighting_changes(stream: DataFrame, epoch_col: str, name_col: str, pref_cols: list[str],
-                           value_cols: list[str], retention: str | None = None,
-                           event_time: str = "observed_at", event_us: str = "observed_us",
-                           buckets: int = NAME_BUCKETS) -> DataFrame:
-    """Signed record changes from a stream of candidate rows, deduplicated per (epoch, name).
+def timely_sightings(batch: DataFrame, root: str, batch_id: int, retention: str, epoch_col: str, name_col: str,
+                     pref_cols: list[str], value_cols: list[str], time_col: str = "observed_us") -> DataFrame:
+    """The best sighting of each (epoch, name) in one micro-batch, without rows that come too late.
 
-    `pref_cols` must be non-null and ordered so the smallest tuple wins;
-    `value_cols` are the record's columns (timestamps as microsecond longs)
-    and must include `name_col`.
-
-    With `retention` (such as "2 hours") the stream is watermarked on
-    `event_time` and an epoch's state is dropped once the watermark passes its
-    newest row by the retention; rows later than that are dropped as late.
-    Without it, every epoch is kept, and late rows of any age still compete.
+    The watermark is the newest time (`time_col`, in microseconds) of the micro-batches before, less
+    `retention` (such as "2 hours"). Rows that are not newer than it are dropped.
     """
-    _ship_by_value()
-    timeout = GroupStateTimeout.NoTimeout
-    retention_ms = None
-    if retention is not None:
-        stream = stream.withWatermark(event_time, retention)
-        timeout = GroupStateTimeout.EventTimeTimeout
-        retention_ms = _interval_ms(stream, retention)
-    fields = {f.name: f.dataType for f in stream.schema.fields}
-    cols = list(dict.fromkeys([*pref_cols, *value_cols]))
-    state_schema = T.StructType([T.StructField(c, T.ArrayType(fields[c])) for c in cols])
-    out_schema = T.StructType([T.StructField("sign", T.IntegerType())] +
-                              [T.StructField(c, fields[c]) for c in value_cols])
-    bucketed = stream.withColumn("name_bucket", F.pmod(F.hash(name_col), F.lit(buckets)))
-    return bucketed.groupBy(epoch_col, "name_bucket").applyInPandasWithState(
-        _best_state_fn(name_col, pref_cols, value_cols, event_us, retention_ms), out_schema, state_schema,
-        "append", timeout)
+    spark = batch.sparkSession
+    before = read_latest(spark, root, "newest-time", "newest bigint", batch_id)
+    newest = before.agg(F.max("newest")).first()[0]
+    if newest is not None:
+        batch = batch.where(F.col(time_col) > newest - 1000 * _interval_ms(batch, retention))
+    best = F.min(F.struct(*pref_cols, F.struct(*value_cols).alias("row"))).alias("best")
+    found = materialize(batch.groupBy(epoch_col, F.col(name_col).alias("_name")).agg(best, F.max(time_col).alias("newest"))
+                        .select(epoch_col, "best.row.*", "newest"), "timely-sightings")
+    write_batch(before.union(found.select("newest")).agg(F.max("newest").alias("newest")), root, "newest-time", batch_id)
+    return found.drop("newest")
 
 
 def _interval_ms(df: DataFrame, interval: str) -> int:

@@ -15,7 +15,7 @@ micro-batch replaces its own folder and nothing is counted twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repotide.functions.batches import batch_end, minute_index
@@ -26,13 +26,17 @@ from repotide.sources import responses as rs
 from repotide.sources.tables import read_stream_table
 from repotide.streaming.common import (RunningTable, add_up, for_each_nonempty, read_batches, read_latest,
                                        run_available, write_batch)
-from repotide.streaming.dedup import best_sightings, changed_records, first_sighting_changes
+from repotide.streaming.dedup import best_sightings, changed_records, timely_sightings
 from repotide.streaming.layers import WordCounts
 
 RECORD_VALUES = ["seq", "poll_id", "observed_us", "full_name", "language", "stars", "description", "pushed_us"]
 ITEM_VALUES = ["response_id", "item_index", "poll_id", "observed_us", "full_name", "language", "stars",
                "description", "pushed_us", "query_language"]
 
+# What makes a sighting the best of its epoch and name, least first.
+SIGHTING_ORDER = ["poll_id", "p_null", "p_push", "seq"]
+ITEM_ORDER = ["poll_id", "p_null", "p_push", "p_page", "query_language", "response_id", "item_index"]
+
 OUTPUTS_ALL = ("totals", "words", "batches", "snapshots")
 # Schemas of the signed change tables, for reading them before any batch wrote one.
 CHANGE_SCHEMAS = {
@@ -55,23 +59,19 @@ def _sighting_candidates(stream: DataFrame, polls_per_epoch: int) -> DataFrame:
         F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"), "observed_at")
 
 
-def _records(candidates: DataFrame, order: list[str], values: list[str], retention: str | None) -> DataFrame:
-    """Best sightings of a stream, or with a retention signed record changes."""
-    if retention is None:
-        return best_sightings(candidates, "epoch", "full_name", order, values)
-    return first_sighting_changes(candidates, "epoch", "full_name", order, values, retention)
-
+def _preference(order: list[str]):
+    """The values of `order` for a stored record, given the name of a struct that holds it."""
+    def of(record: str) -> Column:
+        pushed = F.col(f"{record}.pushed_us")
+        derived = {"p_null": lambda: pushed.isNull().cast("int"), "p_push": lambda: F.coalesce(-pushed, F.lit(0)),
+                   "p_page": lambda: rs.page_rank(f"{record}.query_language")}
+        return F.struct(*[(derived[c]() if c in derived else F.col(f"{record}.{c}")).alias(c) for c in order])
+    return of
 
-def sighting_records(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
-    """Records of a sightings stream, see `_records`."""
-    cand = _sighting_candidates(stream, polls_per_epoch)
-    return _records(cand, ["poll_id", "p_null", "p_push", "seq"], RECORD_VALUES, retention)
 
-
-def item_records(stream: DataFrame, polls_per_epoch: int = 4, retention: str | None = None) -> DataFrame:
-    """Records of a search-response stream, in merge order, see `_records`."""
+def _item_candidates(stream: DataFrame, polls_per_epoch: int) -> DataFrame:
     items = rs.scan_items(stream).where(F.col("language").isNotNull())
-    cand = items.select(
+    return items.select(
         F.floor(F.col("poll_id") / F.lit(polls_per_epoch)).cast("bigint").alias("epoch"),
         "response_id", "item_index", "poll_id", F.unix_micros("observed_at").alias("observed_us"),
         "full_name", "language", "stars", wire_description("description").alias("description"),
@@ -79,8 +79,6 @@ def item_records(stream: DataFrame, polls_per_epoch: int = 4, retention: str | N
         F.col("pushed_at").isNull().cast("int").alias("p_null"),
         F.coalesce(-F.unix_micros("pushed_at"), F.lit(0)).alias("p_push"),
         rs.page_rank().alias("p_page"), "observed_at")
-    return _records(cand, ["poll_id", "p_null", "p_push", "p_page", "query_language", "response_id", "item_index"],
-                    ITEM_VALUES, retention)
 
 
 BATCHES_SCHEMA = f"batch_end timestamp, language string, n bigint, star_sum {metrics.STAR_SUM}"
@@ -148,14 +146,18 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
 
     By default everything available is processed and the call returns; with
     `interval` (such as "60 seconds", the dashboard's batch length) the stream
-    keeps running and the started query is returned. `retention` bounds the
-    first-sighting state (see `first_sighting_changes`).
+    keeps running and the started query is returned. With `retention`
+    rows that come later than that are dropped, and no first-sighting state is kept (see `timely_sightings`).
     """
     stream = read_stream_table(spark, source_folder, table, max_files_per_trigger)
     if table == "repo_sightings":
-        records, schema = sighting_records(stream, polls_per_epoch, retention), CHANGE_SCHEMAS["seq"]
+        records, schema = _sighting_candidates(stream, polls_per_epoch), CHANGE_SCHEMAS["seq"]
+        order, values = SIGHTING_ORDER, RECORD_VALUES
     else:
-        records, schema = item_records(stream, polls_per_epoch, retention), CHANGE_SCHEMAS["response_id"]
+        records, schema = _item_candidates(stream, polls_per_epoch), CHANGE_SCHEMAS["response_id"]
+        order, values = ITEM_ORDER, ITEM_VALUES
+    if retention is None:
+        records = best_sightings(records, "epoch", "full_name", order, values)
 
     totals, words = totals_table(root), WordCounts(root)
     with_newest = print_results or "snapshots" in outputs
@@ -165,7 +167,8 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
         if retention is None:
             batch = changed_records(batch, root, schema, batch_id)
         else:
-            write_batch(batch, root, "changes", batch_id)
+            best = timely_sightings(batch, root, batch_id, retention, "epoch", "full_name", order, values)
+            batch = changed_records(best, root, schema, batch_id, order=_preference(order))
         if "totals" in outputs:
             totals.add(batch.groupBy("language").agg(F.sum("sign").cast("bigint").alias("n")), batch_id)
         if with_newest or "batches" in outputs:
@@ -180,7 +183,7 @@ def run_records_stream(spark: SparkSession, source_folder: str, root: str, table
             print_batch(session, root, batch_id)
 
     writer = records.writeStream.outputMode("update" if retention is None else "append")
-    return run_available(writer.foreachBatch(for_each_nonempty(handle)), f"{root}/checkpoint", interval)
+    return run_available(writer.foreachBatch(for_each_nonempty(handle, persist=retention is None)), f"{root}/checkpoint", interval)
 
 
 def _panel_inputs(spark: SparkSession, root: str, batch_id: int) -> tuple[DataFrame, DataFrame, DataFrame]:

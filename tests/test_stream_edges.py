@@ -61,6 +61,20 @@ def test_watermark_drops_late_rows(spark):
     }
 
 
+def test_late_sighting_within_the_delay_replaces_its_record(spark):
+    landing, root = (tempfile.mkdtemp(prefix=f"repotide-wm-{kind}-") for kind in ("late", "late-run"))
+    table = os.path.join(landing, "repo_sightings.parquet")
+    os.makedirs(table)
+    named = lambda row: (*row[:3], "o/same", *row[4:])
+    first, better, worse = (named(_row(*r)) for r in [(1, 2, m(3), "Java"), (2, 1, m(2), "Python"), (3, 3, m(4), "Go")])
+    for i, (row, kept) in enumerate([(first, (4, "Java")), (better, (3, "Python")), (worse, (3, "Python")), (better, (3, "Python"))]):
+        _file(os.path.join(table, f"part-{i:05d}.parquet"), [row])
+        got = streams.stream_watermarked_batch_counts(spark, landing, root=root, max_files_per_trigger=1)
+        assert [tuple(r) for r in got.collect()] == [(T0.replace(tzinfo=None) + m(kept[0]), kept[1], 1)]
+    # Nothing else is remembered: no state store grows with the names seen.
+    assert not os.path.exists(os.path.join(root, "checkpoint", "state", "0"))
+
+
 def test_console_prints_banners(spark, capsys):
     landing, parts = land_parts("repo_sightings")
     for part in parts:
