@@ -32,3 +32,11 @@ def test_no_responses(spark):
     folder = tempfile.mkdtemp(prefix="repotide-live-none-")
     spark.createDataFrame([], SCHEMAS["search_responses"]).write.parquet(os.path.join(folder, "search_responses.parquet"))
     assert streams.live_application(spark, folder).count() == 0
+
+
+def test_text_lines_share_a_folder_for_each_batch(spark):
+    root = tempfile.mkdtemp(prefix="repotide-live-folders-")
+    panels = streams.live_application(spark, scale_folder("sf0.001"), root=root)
+    folders = [name for _, names, _ in os.walk(os.path.join(root, "sender")) for name in names if name.startswith(RECEIVED)]
+    assert folders and all(int(name.partition("=")[2]) % 60_000_000 == 0 for name in folders)
+    assert len(folders) <= panels.select("batch_end").distinct().count() + 1
