@@ -11,23 +11,26 @@ piece of each length goes.
 from __future__ import annotations
 
 import json
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEQUENCE_TOKENS = 2048
 PIECES_PER_BLOCK = 200_000
 LEAST_BLOCKS = 32
-# Each task remembers the token ids of this many words before it starts afresh.
-CACHED_WORDS = 600_000
-# Words with such characters are left to the tokenizer whole: it may lower-case, compose or class them in its own way.
-BEYOND_LATIN = re.compile("[^\x00-\u024f]").search
+# About so many bytes of text are encoded at a time, to bound a task's memory.
+TEXT_BYTES = 1 << 25
+MATCHES_AT_ONCE = 10_000
+# Empty words, and those with characters beyond Latin, blanks beyond ASCII or a dotted capital I, are left to the
+# tokenizer whole: it may lower-case, compose or class them in its own way.
+LEFT_WHOLE = "^$|[^\x00-\x84\x86-\x9f\xa1-\u012f\u0131-\u024f]"
 
 
 class RoomTree:
@@ -88,71 +91,88 @@ def plan_packing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> pd.
     return pd.DataFrame(plan, columns=["length", "first", "sequence", "each", "offset"], dtype="int64")
 
 
-class WordIds(dict):
-    """Token ids (little-endian 32-bit) of blank-free stretches of text, encoded when first asked for.
+class TextIds:
+    """Token ids of many texts at a time.
 
     For vocabularies that drop blanks, lower-case, split by a pattern and mark
-    the end of each match in its last token. New stretches are split here, and
-    their distinct matches are encoded many at a time.
+    the end of each match in its last token. Texts are taken apart in Arrow,
+    into words and then into matches, so that what occurs many times is
+    encoded once.
     """
 
     def __init__(self, tokenizer_json: bytes) -> None:
-        import regex
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # strings that look like special tokens are ordinary text
         parts = json.loads(tokenizer_json)
-        self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        vocabulary = self.tokenizer.get_vocab()
+        self.pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # The same vocabulary for matches that are lower-cased and split already.
+        self.matches = Tokenizer(self.tokenizer.model)
+        self.matches.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), self.tokenizer.pre_tokenizer[1]])
+        vocabulary = parts["model"]["vocab"]
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith(parts["model"]["end_of_word_suffix"])]] = True
 
-    def encode(self, text: str) -> bytes:
-        if BEYOND_LATIN(text):
-            words = [w if BEYOND_LATIN(w) else w.lower() for w in text.replace("\n", " ").split(" ")]
-        else:
-            words = text.lower().replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self]
-        if new:
-            if len(self) > CACHED_WORDS:
-                self.clear()
-                new = list(set(words))
-            self._learn(new)
-        return b"".join(map(self.__getitem__, words))
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if not BEYOND_LATIN(w)]
-        for word in set(words).difference(plain):
-            self[word] = self._encode_whole(word)
-        matches = [self.split(w) for w in plain]
-        distinct = list({m for found in matches for m in found})
-        ids: dict[str, bytes] = {}
-        for at in range(0, len(distinct), 200):
-            some = distinct[at:at + 200]
-            joined = self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids
-            tokens = np.array(joined, dtype="<u4")
-            stops = (np.flatnonzero(self.ends[tokens]) + 1) * 4
-            if len(stops) == len(some):
-                raw = tokens.tobytes()
-                ids.update(zip(some, map(raw.__getitem__, map(slice, [0, *stops[:-1].tolist()], stops.tolist()))))
-            else:
-                ids.update((match, self._encode_whole(match)) for match in some)
-        for word, found in zip(plain, matches):
-            self[word] = b"".join(map(ids.__getitem__, found))
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, as little-endian 32-bit integers; null counts as empty."""
+        texts = texts.fill_null("")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="int64") // TEXT_BYTES
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for start, stop in zip(starts, starts[1:]):
+            words = pc.ascii_split_whitespace(texts[start:stop])
+            ids = _join(self._encode_words, words)
+            tokens, at = ids.values.to_numpy(), ids.offsets.to_pylist()
+            yield from (tokens[first:last].tobytes() for first, last in zip(at, at[1:]))
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        split = pc.replace_substring_regex(pc.utf8_lower(words), self.pattern, r"\0 ")
+        whole = pc.match_substring_regex(words, LEFT_WHOLE)
+        return _join(self._encode_matches, pc.split_pattern(pc.if_else(whole, words, split), " "))
+
+    def _encode_matches(self, matches: pa.Array) -> pa.ListArray:
+        whole = pc.match_substring_regex(matches, LEFT_WHOLE).to_numpy(zero_copy_only=False)
+        order = np.argsort(whole, kind="stable")
+        texts, plain = matches.take(pa.array(order)).to_pylist(), len(whole) - int(whole.sum())
+        found = [self._encode_joined(texts[at:min(at + MATCHES_AT_ONCE, plain)])
+                 for at in range(0, plain, MATCHES_AT_ONCE)]
+        tokens, lengths = map(np.concatenate, zip(*found, self._encode_each(texts[plain:])))
+        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(tokens))
+        return ids.take(pa.array(np.argsort(order)))
+
+    def _encode_joined(self, matches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all matches in a row, and how many each has."""
+        (encoded,) = self.matches.encode_batch_fast([" ".join(matches)], add_special_tokens=False)
+        tokens = np.array(encoded.ids, dtype="<u4")
+        lengths = np.diff(np.flatnonzero(self.ends[tokens]), prepend=-1)
+        return (tokens, lengths) if len(lengths) == len(matches) else self._encode_each(matches)
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return np.array([i for some in ids for i in some], dtype="<u4"), np.array([*map(len, ids)], dtype="int64")
+
+
+def _join(encode: Callable[[pa.Array], pa.ListArray], lists: pa.ListArray) -> pa.ListArray:
+    """The ids of each list of strings in a row; `encode` gets every distinct string once."""
+    strings = lists.values.dictionary_encode()
+    ids = encode(strings.dictionary).take(strings.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+
+
+@lru_cache(maxsize=1)
+def _text_ids(tokenizer_json: bytes) -> TextIds:
+    """Read the vocabulary once per Python worker, not in every task."""
+    return TextIds(tokenizer_json)
 
 
 def _cut(tokenizer_json, capacity: int, end_id: int, with_ids: bool):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = WordIds(tokenizer_json.value), np.array([end_id], dtype="<u4").tobytes()
+        encoder, end = _text_ids(tokenizer_json.value), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows, pieces = [], []
-            for row, text in enumerate(batch.column("text")):
-                ids = cache.encode(text.as_py() or "") + end
+            for row, ids in enumerate(encoder.encode(batch.column("text"))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append((row, piece, at // 4, len(part) // 4, zlib.crc32(part)))

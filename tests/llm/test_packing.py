@@ -5,12 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from repotide.llm.packing import pack, plan_packing, token_pieces
+from repotide.llm import packing
+from repotide.llm.packing import TextIds, pack, plan_packing, token_pieces
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +76,32 @@ def test_empty_table_and_ids(documents, vocabulary):
     assert pack(token_pieces(documents(["a"]).where("false"), vocabulary)).count() == 0
     (row,) = token_pieces(documents([None]), vocabulary, with_ids=True).collect()
     assert row.ids == [0] and row.length == 1
+
+
+def test_each_match_is_encoded_once(vocabulary):
+    with open(vocabulary, "rb") as file:
+        encoder = TextIds(file.read())
+    tokenizer, seen = encoder.matches, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(word for text in texts for word in text.split())
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.matches = Recorder()
+    list(encoder.encode(pa.array(["The cat.", "the cat, (cat)", "CAT the."])))
+    assert sorted(seen) == sorted(["the", "cat", ".", ",", "(", ")"])
+
+
+def test_ids_do_not_depend_on_how_texts_are_divided(vocabulary, odd_texts, monkeypatch):
+    # Made up: characters that libraries lower-case, compose or take for blanks in different ways.
+    texts = odd_texts + ["İstanbul ΟΔΟΣ ȺȾ",
+                         "a\u00a0b\x85c\u3000d", "e\u0301te\u0301 ½ª²", "we'll 'S ''s \x00 don\u2019t"]
+    with open(vocabulary, "rb") as file:
+        encoder = TextIds(file.read())
+    plain = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    want = [np.array(ids, dtype="<u4").tobytes() for ids in plain]
+    for size in (1, 50, 1 << 25):
+        monkeypatch.setattr(packing, "TEXT_BYTES", size)
+        assert list(encoder.encode(pa.array(texts))) == want
+    assert list(encoder.encode(pa.array([], pa.string()))) == []
