@@ -8,20 +8,25 @@ At the half length it is enough to follow anchors: in each full window, the
 half window with the least hash. Equal full windows have equal anchors, so a
 full window can only repeat if its anchor does, and about one position in six
 is an anchor. Texts that repeat an earlier one word for word are settled before either level.
+
+Most of what is stored on the way is hashes, which don't compress, so rows carry
+as few of them as they can, and texts are compressed before they are sent.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repotide.llm.rows import one_row_per_id
-from repotide.llm.words import Words, scramble, split_words, text_slices, window_hashes
+from repotide.llm.words import SLICE_BYTES, Words, scramble, split_words, text_slices, window_hashes
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -33,10 +38,9 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[:len(out) - (width - size)], out[width - size:]) if width > size else out
 
 
-def _anchors(words: np.ndarray, window: int) -> np.ndarray:
-    """The anchor of each full window of one text: the least hash of its half windows."""
-    half = window // 2
-    return _slide(window_hashes(words, half), window - half + 1, np.minimum)
+def _anchors(halves: np.ndarray, window: int) -> np.ndarray:
+    """The anchor of each full window of one text: the least of its half windows' hashes."""
+    return _slide(halves, window - window // 2 + 1, np.minimum)
 
 
 def _each_text(column: pa.Array) -> Iterator[tuple[int, Words, int, int]]:
@@ -46,12 +50,34 @@ def _each_text(column: pa.Array) -> Iterator[tuple[int, Words, int, int]]:
             yield row, words, *words.bounds[row - first:row - first + 2].tolist()
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: compress each text."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        texts = batch.column("text").fill_null("")
+        packed = [codec.compress(text.as_buffer(), asbytes=True) for text in texts]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), pc.binary_length(texts).cast(pa.int64()), pa.array(packed, pa.binary())],
+            names=["id", "size", "packed"])
+
+
+def _each_packed(batch: pa.RecordBatch) -> Iterator[tuple[int, Words, int, int]]:
+    """As `_each_text`, for compressed texts; only a slice of them is unpacked at once."""
+    codec = pa.Codec("zstd")
+    sizes, packed = batch.column("size").to_numpy(), batch.column("packed")
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    for first, end in pairwise([0, *cuts.tolist(), len(sizes)]):
+        texts = [codec.decompress(packed[row].as_buffer(), int(sizes[row]), asbytes=True) for row in range(first, end)]
+        for row, *found in _each_text(pa.array(texts, pa.large_binary())):
+            yield first + row, *found
+
+
 def _survey(window: int):
     """Task: size and digest of each text's word sequence, its anchors, and the digest of its words if all stay."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, whole, anchors, repeated = [], [], [], [], []
+            sizes, digests, whole, anchors = [], [], [], []
             for _, words, i, j in _each_text(batch.column("text")):
                 own = words.hashes[i:j]
                 at = scramble(own + scramble(np.arange(len(own), dtype=np.uint64)))
@@ -60,22 +86,20 @@ def _survey(window: int):
                 whole.append(_digest(words, i, j, None))
                 if j - i < window:
                     anchors.append(np.empty(0, dtype=np.int64))
-                    repeated.append(np.empty(0, dtype=bool))
                     continue
-                # Anchors that the text itself has at more than one place repeat already.
-                lows = _anchors(own, window)
-                halves, counts = np.unique(window_hashes(own, window // 2), return_counts=True)
-                distinct = np.unique(lows)
-                anchors.append(distinct.view(np.int64))
-                repeated.append(counts[np.searchsorted(halves, distinct)] > 1)
+                # Anchors that the text itself has at more than one place are listed twice.
+                halves = window_hashes(own, window // 2)
+                distinct = np.unique(_anchors(halves, window))
+                halves.sort()
+                twice = distinct[np.searchsorted(halves, distinct, "right") - np.searchsorted(halves, distinct) > 1]
+                anchors.append(np.concatenate([distinct, twice]).view(np.int64))
             offsets = pa.array(np.cumsum([0, *map(len, anchors)]), pa.int32())
             pairs = np.array(digests, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            join = lambda parts, kind: pa.array(np.concatenate([np.empty(0, kind), *parts]).astype(kind))
+            joined = pa.array(np.concatenate([np.empty(0, dtype=np.int64), *anchors]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(pairs[:, 0].copy()), pa.array(pairs[:, 1].copy()),
-                 pa.array(whole, pa.string()), pa.ListArray.from_arrays(offsets, join(anchors, np.int64)),
-                 pa.ListArray.from_arrays(offsets, join(repeated, bool))],
-                names=["id", "n_words", "d1", "d2", "whole", "anchors", "twice"])
+                 pa.array(whole, pa.string()), pa.ListArray.from_arrays(offsets, joined)],
+                names=["id", "n_words", "d1", "d2", "whole", "anchors"])
 
     return task
 
@@ -94,8 +118,8 @@ def _kept_text(words: Words, i: int, j: int, removed: np.ndarray | None) -> byte
     stay = np.ones(j - i, dtype=bool) if removed is None else ~removed
     # Mark each word's bytes and one blank after it.
     edges = np.zeros(len(raw) + 2, dtype=np.int8)
-    np.add.at(edges, words.starts[i:j][stay] - base, 1)
-    np.add.at(edges, words.ends[i:j][stay] - base + 1, -1)
+    edges[words.starts[i:j][stay] - base] += 1
+    edges[words.ends[i:j][stay] - base + 1] -= 1
     mask = np.cumsum(edges[:-1], dtype=np.int8) > 0
     padded = np.append(raw, np.uint8(0x20))
     padded[(words.ends[i:j] - base)] = 0x20
@@ -105,23 +129,24 @@ def _kept_text(words: Words, i: int, j: int, removed: np.ndarray | None) -> byte
 
 def _candidates(own: np.ndarray, window: int, repeated: np.ndarray) -> np.ndarray:
     """Starts of the full windows whose anchor repeats."""
-    return np.flatnonzero(np.isin(_anchors(own, window), repeated)) if len(own) >= window else np.empty(0, dtype=np.int64)
+    if len(own) < window:
+        return np.empty(0, dtype=np.int64)
+    return np.flatnonzero(np.isin(_anchors(window_hashes(own, window // 2), window), repeated))
 
 
 def _windows(window: int):
-    """Task: place of every full window whose anchor repeats, with two hashes that make chance matches impossible in practice."""
+    """Task: every full window whose anchor repeats, as two hashes that make chance matches impossible in practice."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, repeated = batch.column("id"), batch.column("repeated")
-            for row, words, i, j in _each_text(batch.column("text")):
+            for row, words, i, j in _each_packed(batch):
                 own = words.hashes[i:j]
                 at = _candidates(own, window, repeated[row].values.to_numpy().view(np.uint64))
                 if len(at):
                     hashes = [pa.array(window_hashes(hashed, window)[at].view(np.int64)) for hashed in (own, scramble(own))]
                     same = pa.array(np.full(len(at), ids[row].as_py()), pa.int64())
-                    yield pa.RecordBatch.from_arrays([*hashes, same, pa.array(at.astype(np.int32))],
-                                                     names=["window", "check", "id", "at"])
+                    yield pa.RecordBatch.from_arrays([*hashes, same], names=["window", "check", "id"])
 
     return task
 
@@ -133,14 +158,16 @@ def _remove(window: int, with_text: bool):
         for batch in batches:
             removed_words, digests, texts = [], [], []
             repeated, firsts = batch.column("repeated"), batch.column("firsts")
-            for row, words, i, j in _each_text(batch.column("text")):
+            for row, words, i, j in _each_packed(batch):
                 own = words.hashes[i:j]
                 at = _candidates(own, window, repeated[row].values.to_numpy().view(np.uint64))
                 if firsts[row].is_valid:
-                    at = np.setdiff1d(at, firsts[row].values.to_numpy(), assume_unique=True)
+                    # Of windows that no earlier text has, the first place in this text stays.
+                    own_windows, places = np.unique(window_hashes(own, window)[at], return_index=True)
+                    at = np.delete(at, places[np.isin(own_windows, firsts[row].values.to_numpy().view(np.uint64))])
                 edges = np.zeros(len(own) + 1, dtype=np.int64)
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + window, -1)
+                edges[at] += 1
+                edges[at + window] -= 1
                 removed = np.cumsum(edges[:-1]) > 0
                 kept = _kept_text(words, i, j, removed)
                 removed_words.append(int(removed.sum()))
@@ -171,23 +198,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     source = one_row_per_id(source, "id")
     survey = source.mapInArrow(_survey(window), "id long, n_words long, d1 long, d2 long, whole string, "
-                                                "anchors array<long>, twice array<boolean>").checkpoint()
+                                                "anchors array<long>").checkpoint()
     # Texts that repeat an earlier one as a whole are settled by that.
     same, long = ["n_words", "d1", "d2"], survey.where(F.col("n_words") >= window)
-    groups = long.groupBy(same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
+    groups = (long.groupBy(same).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts"))
+              .where("texts > 1").checkpoint())
     copies = long.select("id", *same).join(groups, same).where("id != first").select("id").checkpoint()
-    anchors = long.select("id", "d1", F.explode(F.arrays_zip("anchors", "twice")).alias("a")).select(
-        "id", "d1", F.col("a.anchors").alias("anchor"), F.col("a.twice").alias("twice"))
-    # An anchor repeats if a text has it twice or if two different texts have it; whole copies don't count.
-    often = (anchors.groupBy("anchor")
-             .agg(F.min("d1").alias("least"), F.max("d1").alias("most"), F.max("twice").alias("twice"))
-             .where("least != most or twice").select("anchor").checkpoint())
-    repeated = (anchors.select("anchor", "id").join(often, "anchor").groupBy("id")
+    anchors = long.select("id", F.explode("anchors").alias("anchor"))
+    # An anchor repeats if a text has it twice or if two different texts have it. All copies of a text
+    # have its anchors, so one that is listed no more often than there are copies is in no other text.
+    often = (anchors.groupBy("anchor").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("listed")).where("listed > 1")
+             .join(groups.select("first", "texts"), "first", "left")
+             .where("listed > coalesce(texts, 1)").select("anchor").checkpoint())
+    repeated = (anchors.join(often, "anchor").groupBy("id")
                 .agg(F.collect_list("anchor").alias("repeated")).join(copies, "id", "left_anti").checkpoint())
-    texts = source.join(repeated, "id")
-    windows = texts.mapInArrow(_windows(window), "window long, check long, id long, at int")
-    firsts = (windows.groupBy("window", "check").agg(F.min(F.struct("id", "at")).alias("f"))
-              .groupBy("f.id").agg(F.collect_list("f.at").alias("firsts")))
+    texts = source.mapInArrow(_pack, "id long, size long, packed binary").join(repeated, "id")
+    windows = texts.mapInArrow(_windows(window), "window long, check long, id long")
+    firsts = (windows.groupBy("window", "check").agg(F.min("id").alias("id"))
+              .groupBy("id").agg(F.collect_list("window").alias("firsts")))
     schema = "id long, removed long, digest string" + ", kept_text string" * with_text
     changed = texts.join(firsts, "id", "left").mapInArrow(_remove(window, with_text), schema)
     found = survey.select("id", "n_words", "whole").join(copies.withColumn("copy", F.lit(True)), "id", "left")
