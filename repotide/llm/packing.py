@@ -121,8 +121,7 @@ class TextIds:
         part = np.cumsum(pc.binary_length(texts).to_numpy(), dtype="int64") // TEXT_BYTES
         starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
         for start, stop in zip(starts, starts[1:]):
-            words = pc.ascii_split_whitespace(texts[start:stop])
-            ids = _join(self._encode_words, words)
+            ids = _join(self._encode_words, pc.ascii_split_whitespace(texts[start:stop]))
             tokens, at = ids.values.to_numpy(), ids.offsets.to_pylist()
             yield from (tokens[first:last].tobytes() for first, last in zip(at, at[1:]))
 
@@ -155,9 +154,10 @@ class TextIds:
 
 def _join(encode: Callable[[pa.Array], pa.ListArray], lists: pa.ListArray) -> pa.ListArray:
     """The ids of each list of strings in a row; `encode` gets every distinct string once."""
-    strings = lists.values.dictionary_encode()
+    bounds, strings = lists.offsets, lists.values.dictionary_encode()
+    del lists  # the strings take far more memory than their numbers in the dictionary
     ids = encode(strings.dictionary).take(strings.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
+    return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
 
 @lru_cache(maxsize=1)
@@ -186,6 +186,8 @@ def _cut(tokenizer_json, capacity: int, end_id: int, with_ids: bool):
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(
                 [c.cast(pa.int32()) if n == "piece" else c for c, n in zip(columns, names)], names=names)
+            # Arrow would keep what encoding took, and the worker goes on to other tasks.
+            pa.default_memory_pool().release_unused()
 
     return task
 

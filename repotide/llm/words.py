@@ -17,6 +17,8 @@ import pyarrow as pa
 
 # Texts are hashed in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 2_000_000
+# Words are hashed in runs of about this many bytes: each byte takes several 64-bit numbers on the way.
+HASHED_BYTES = 250_000
 
 # Prime moduli of the two polynomials, each with its base.
 _MODULI = ((2**31 - 1, 1_103_515_245), (2**31 - 19, 1_299_709_337))
@@ -45,7 +47,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of each base and of its inverse, kept as long as the longest slice so far."""
+    """Powers of each base and of its inverse, kept as long as the longest run so far."""
 
     up = [np.ones(1, dtype=np.uint64) for _ in _MODULI]
     down = [np.ones(1, dtype=np.uint64) for _ in _MODULI]
@@ -60,7 +62,17 @@ class _Powers:
 
 
 def _hash_stretches(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes in each stretch from `starts` to `ends`."""
+    """A hash of the bytes in each stretch from `starts` to `ends`; stretches are in order and don't overlap."""
+    hashes, first = np.empty(len(starts), dtype=np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        end = max(int(np.searchsorted(ends, begin + HASHED_BYTES, side="right")), first + 1)
+        hashes[first:end] = _hash_run(data[begin:ends[end - 1]], starts[first:end] - begin, ends[first:end] - begin)
+        first = end
+    return hashes
+
+
+def _hash_run(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     _Powers.reach(len(data) + 1)
     codes = data.astype(np.uint64) + np.uint64(1)
     joined = np.zeros(len(starts), dtype=np.uint64)

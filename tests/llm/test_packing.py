@@ -105,3 +105,17 @@ def test_ids_do_not_depend_on_how_texts_are_divided(vocabulary, odd_texts, monke
         monkeypatch.setattr(packing, "TEXT_BYTES", size)
         assert list(encoder.encode(pa.array(texts))) == want
     assert list(encoder.encode(pa.array([], pa.string()))) == []
+
+
+def test_encoding_lets_go_of_words_early(vocabulary):
+    with open(vocabulary, "rb") as file:
+        encoder = TextIds(file.read())
+    texts = pa.array(["some longish words of one text " * 60] * 1000)
+    usual = pa.default_memory_pool()
+    pool = pa.proxy_memory_pool(usual)
+    pa.set_memory_pool(pool)
+    try:
+        assert sum(map(len, encoder.encode(texts))) > 1_000_000
+    finally:
+        pa.set_memory_pool(usual)
+    assert pool.max_memory() < 4 * texts.nbytes
